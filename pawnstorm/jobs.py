@@ -1,0 +1,401 @@
+"""Runnable jobs over a folder of named Parquet tables.
+
+Each function takes a session and a folder holding ``archive_files.parquet``
+(the archive folder as a binary file listing), ``game_messages.parquet`` (the
+two game topics as recorded messages) and ``landed_games.parquet`` (the games
+table as earlier runs left it), and returns its result as a DataFrame. Jobs
+that write (aggregate tables, topics, the games table, stream checkpoints)
+write into a fresh folder under the session's ``spark.checkpoint.dir``.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pawnstorm.functions import pgn
+from pawnstorm.functions.features import family_name as family_label
+from pawnstorm.functions.features import game_phase as phase_label
+from pawnstorm.functions.features import opening_family as family_of
+from pawnstorm.functions.messages import encode_game
+from pawnstorm.operators import aggregates, ingest, profile, report
+from pawnstorm.plans import aggregates_job, ingest_job
+from pawnstorm.plans.workspace import new_workspace
+from pawnstorm.schemas import GAME_FIELDS, GAMES_TABLE_SCHEMA, MESSAGE_FIELDS, PARSED_FIELDS
+from pawnstorm.sources import archive
+from pawnstorm.sources.games_table import read_games
+from pawnstorm.sources.topics import TopicTransport, recorded_messages_stream
+from pawnstorm.streaming import consumer, live_report
+
+ARCHIVE_FOLDER = "file:/srv/chess/raw/"
+PROFILED_COLUMNS = ["opening", "eco", "termination"]
+TOP_VALUE_COLUMNS = ["opening", "eco"]
+
+
+def _table(tables_dir: str, name: str) -> str:
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def _games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_games(spark, _table(tables_dir, "landed_games"))
+
+
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(_table(tables_dir, "game_messages"))
+
+
+def _files(spark: SparkSession, tables_dir: str, folder: str = ARCHIVE_FOLDER) -> DataFrame:
+    listing = spark.read.parquet(_table(tables_dir, "archive_files"))
+    return archive.listed_files(listing, folder).select("path", "file_name", "content")
+
+
+# ---- the games table: batch aggregates -------------------------------------
+
+def total_games(spark, tables_dir):
+    """Number of games in the games table."""
+    return aggregates.total_games(_games(spark, tables_dir))
+
+
+def opening_stats(spark, tables_dir):
+    """Games and mean length per (cohort, opening code), NULL groups kept."""
+    return aggregates.opening_stats(_games(spark, tables_dir))
+
+
+def openings_ranked(spark, tables_dir):
+    """Opening statistics numbered by games, across cohorts."""
+    return aggregates.openings_ranked(aggregates.opening_stats(_games(spark, tables_dir)))
+
+
+def phase_stats(spark, tables_dir):
+    """Games per (cohort, phase), NULL cohort kept."""
+    return aggregates.phase_stats(_games(spark, tables_dir))
+
+
+def comparison_metrics(spark, tables_dir):
+    """Games, mean length and exact distinct codes per cohort, NULL cohort kept."""
+    return aggregates.comparison_metrics(_games(spark, tables_dir))
+
+
+def game_lengths(spark, tables_dir):
+    """Cohort and length of every game."""
+    return aggregates.game_lengths(_games(spark, tables_dir))
+
+
+def publish_aggregates(spark, tables_dir):
+    """Replace the four aggregate tables; return the comparison table written."""
+    out = new_workspace(spark, "aggregates")
+    wrote = aggregates_job.publish_aggregates(_games(spark, tables_dir), out)
+    if not wrote:
+        return aggregates.comparison_metrics(spark.createDataFrame([], GAMES_TABLE_SCHEMA))
+    return spark.read.parquet(f"{out}/comparison_metrics")
+
+
+# ---- labels ------------------------------------------------------------------
+
+def opening_family(spark, tables_dir):
+    """Opening family of each distinct opening code."""
+    codes = _games(spark, tables_dir).select("eco").distinct()
+    return codes.select("eco", family_of("eco").alias("opening_family"))
+
+
+def game_phase(spark, tables_dir):
+    """Phase of each distinct game length."""
+    lengths = _games(spark, tables_dir).select("num_moves").distinct()
+    return lengths.select("num_moves", phase_label("num_moves").alias("game_phase"))
+
+
+def family_name(spark, tables_dir):
+    """Display name of each distinct opening family."""
+    families = _games(spark, tables_dir).select(family_of("eco").alias("opening_family")).distinct()
+    return families.select("opening_family", family_label("opening_family").alias("family_name"))
+
+
+# ---- the report --------------------------------------------------------------
+
+def report_comparison(spark, tables_dir):
+    """Per cohort: games with a code, mean length, distinct codes; NULL cohort dropped."""
+    return report.report_comparison(_games(spark, tables_dir))
+
+
+def report_openings(spark, tables_dir):
+    """Labelled game counts per (cohort, code), every group kept."""
+    return report.report_openings(_games(spark, tables_dir))
+
+
+def report_phases(spark, tables_dir):
+    """Games per (cohort, phase), NULL cohort dropped."""
+    return report.report_phases(_games(spark, tables_dir))
+
+
+def family_counts(spark, tables_dir):
+    """Games per (cohort, family name)."""
+    return report.family_counts(report.report_openings(_games(spark, tables_dir)))
+
+
+def length_histogram(spark, tables_dir):
+    """Length distribution per cohort on shared bins."""
+    return report.length_histogram(_games(spark, tables_dir))
+
+
+def cohort_kpis(spark, tables_dir):
+    """The report's headline figures."""
+    return report.cohort_kpis(report.report_comparison(_games(spark, tables_dir)))
+
+
+def phase_share(spark, tables_dir):
+    """Percent of each cohort's games in each phase."""
+    return report.phase_share(report.report_phases(_games(spark, tables_dir)))
+
+
+def family_share(spark, tables_dir):
+    """Percent of each cohort's games in each opening family."""
+    return report.family_share(report.family_counts(report.report_openings(_games(spark, tables_dir))))
+
+
+def endgame_rate(spark, tables_dir):
+    """Each cohort's percent of games that reach the endgame."""
+    return report.endgame_rate(report.phase_share(report.report_phases(_games(spark, tables_dir))))
+
+
+def top_openings(spark, tables_dir):
+    """Ten most played codes of each of the two cohorts."""
+    return report.top_openings(report.report_openings(_games(spark, tables_dir)))
+
+
+def cohort_slice(spark, tables_dir):
+    """The professional games, all columns."""
+    return report.cohort_slice(_games(spark, tables_dir), "professional")
+
+
+# ---- profile -----------------------------------------------------------------
+
+def column_profile(spark, tables_dir):
+    """Presence, NULLs and distinct values of opening, eco and termination."""
+    return profile.column_profile(_games(spark, tables_dir), PROFILED_COLUMNS)
+
+
+def cohort_counts(spark, tables_dir):
+    """Games per cohort, largest first."""
+    return profile.cohort_counts(_games(spark, tables_dir))
+
+
+def top_values(spark, tables_dir):
+    """Five most frequent openings and opening codes."""
+    return profile.top_values(_games(spark, tables_dir), TOP_VALUE_COLUMNS, 5)
+
+
+def preview(spark, tables_dir):
+    """First three rows of the games table."""
+    return profile.preview(_games(spark, tables_dir), 3)
+
+
+def approx_unique_ecos(spark, tables_dir):
+    """Estimated distinct codes per cohort beside exact game counts."""
+    return profile.approx_unique_ecos(_games(spark, tables_dir))
+
+
+def length_quantiles(spark, tables_dir):
+    """Approximate median and 90th percentile length per cohort."""
+    return profile.length_quantiles(_games(spark, tables_dir))
+
+
+def games_scan(spark, tables_dir):
+    """The games table with its declared schema."""
+    return _games(spark, tables_dir)
+
+
+# ---- archives ----------------------------------------------------------------
+
+def archive_listing(spark, tables_dir):
+    """Regular files directly inside the archive folder."""
+    listing = spark.read.parquet(_table(tables_dir, "archive_files"))
+    return archive.listed_files(listing, ARCHIVE_FOLDER).select("path", "file_name")
+
+
+def classify_source(spark, tables_dir):
+    """Source, cohort and topic of each listed file."""
+    return ingest.classify_files(_files(spark, tables_dir)).select("file_name", "source", "game_type", "topic")
+
+
+def pgn_scan(spark, tables_dir):
+    """Every game of every listed file, with the parser's thirteen fields."""
+    return archive.scan_archives(_files(spark, tables_dir))
+
+
+def pgn_scan_zstd(spark, tables_dir):
+    """Games of the listed files whose bytes are zstd, whatever their names."""
+    files = _files(spark, tables_dir)
+    return archive.scan_archives(files.filter(archive.is_zstd("content")))
+
+
+def pgn_scan_tolerant(spark, tables_dir):
+    """Games of damaged files: bad UTF-8 bytes or a cut zstd stream."""
+    decoded = archive.decode_archives(_files(spark, tables_dir))
+    damaged = decoded.filter(~F.col("valid_utf8") | ~F.col("complete"))
+    return archive.parse_games(archive.game_records(damaged))
+
+
+def pgn_headers(spark, tables_dir):
+    """The eleven header tags of every archive game."""
+    return archive.scan_archives(_files(spark, tables_dir)).select("file_name", "game_no", *PARSED_FIELDS[:11])
+
+
+def pgn_mainline(spark, tables_dir):
+    """Mainline moves of every archive game as an ordered list."""
+    records = archive.game_records(archive.decode_archives(_files(spark, tables_dir)))
+    _, movetext = pgn.split_header(F.col("record"))
+    return records.select("file_name", "game_no", pgn.mainline(movetext).alias("moves"))
+
+
+def move_summary(spark, tables_dir):
+    """Mainline joined into one string, and its number of plies."""
+    return archive.scan_archives(_files(spark, tables_dir)).select("file_name", "game_no", "moves", "num_moves")
+
+
+def route_games(spark, tables_dir):
+    """Games of routable files stamped with source, cohort and topic."""
+    return ingest.route_games(_files(spark, tables_dir))
+
+
+def ingest_counts(spark, tables_dir):
+    """Games per routed file, and the total."""
+    return ingest.ingest_counts(_files(spark, tables_dir))
+
+
+def json_encode(spark, tables_dir):
+    """JSON message body of every routed game, with its topic."""
+    return ingest.encode_messages(ingest.route_games(_files(spark, tables_dir)))
+
+
+def topic_publish(spark, tables_dir):
+    """Publish every routed game to its topic; return the messages written."""
+    work = new_workspace(spark, "publish")
+    transport = TopicTransport("parquet", f"{work}/topics")
+    messages = ingest.encode_messages(ingest.route_games(_files(spark, tables_dir)))
+    transport.publish(messages.withColumn("key", F.lit(None).cast("binary")))
+    return transport.read(spark).select("topic", "key", "value")
+
+
+def ingest_archives(spark, tables_dir):
+    """Whole ingest job; returns the games published."""
+    work = new_workspace(spark, "ingest")
+    transport = TopicTransport("parquet", f"{work}/topics")
+    result = ingest_job.ingest_archives(spark, _files(spark, tables_dir), transport, f"{work}/parsed")
+    return result.games
+
+
+def archives_to_games(spark, tables_dir):
+    """Games table built straight from the archives."""
+    path = f"{new_workspace(spark, 'archive-games')}/games"
+    ingest_job.archives_to_games(_files(spark, tables_dir), path)
+    return read_games(spark, path, GAMES_TABLE_SCHEMA)
+
+
+# ---- topics and the stream ---------------------------------------------------
+
+def json_decode(spark, tables_dir):
+    """The twelve decoded fields of every message, with topic, partition, offset."""
+    return consumer.decode_messages(_messages(spark, tables_dir), ("topic", "partition", "offset"))
+
+
+def enrich_games(spark, tables_dir):
+    """Decoded messages with opening family and game phase."""
+    return consumer.games_rows(_messages(spark, tables_dir))
+
+
+def union_feeds(spark, tables_dir):
+    """Landed games plus games decoded from both topics, duplicates kept."""
+    decoded = consumer.decode_messages(_messages(spark, tables_dir))
+    return _games(spark, tables_dir).unionByName(decoded)
+
+
+def replay_topics(spark, tables_dir):
+    """Rebuild the games table in one batch from all recorded messages."""
+    path = f"{new_workspace(spark, 'replay')}/games"
+    consumer.games_rows(_messages(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return read_games(spark, path, GAMES_TABLE_SCHEMA)
+
+
+def topic_subscribe(spark, tables_dir):
+    """Both topics read as a stream from the earliest offset, drained to a table."""
+    work = new_workspace(spark, "subscribe")
+    stream = recorded_messages_stream(spark, _table(tables_dir, "game_messages"))
+    q = (stream.select("topic", "partition", "offset", "value").writeStream.format("parquet")
+         .option("path", f"{work}/messages").option("checkpointLocation", f"{work}/checkpoint")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema("topic string, partition int, offset long, value binary").parquet(f"{work}/messages")
+
+
+def stream_to_parquet(spark, tables_dir):
+    """Run the stream job over all recorded messages; return the games table."""
+    work = new_workspace(spark, "stream")
+    stream = recorded_messages_stream(spark, _table(tables_dir, "game_messages"))
+    q = consumer.stream_to_parquet(stream, f"{work}/games", f"{work}/checkpoint", trigger="availableNow")
+    q.awaitTermination()
+    return read_games(spark, f"{work}/games", GAMES_TABLE_SCHEMA)
+
+
+def stream_resume(spark, tables_dir):
+    """Run the stream job in stop-and-restart rounds from one checkpoint until drained."""
+    work = new_workspace(spark, "resume")
+    stream = recorded_messages_stream(spark, _table(tables_dir, "game_messages"), max_files_per_trigger=1)
+    consumer.run_until_drained(stream, f"{work}/games", f"{work}/checkpoint")
+    return read_games(spark, f"{work}/games", GAMES_TABLE_SCHEMA)
+
+
+def _live(spark, tables_dir, name):
+    work = new_workspace(spark, "live")
+    stream = recorded_messages_stream(spark, _table(tables_dir, "game_messages"))
+    q = live_report.start_live_report(stream, f"{work}/report", f"{work}/checkpoint", trigger="availableNow")
+    q.awaitTermination()
+    table = live_report.read_report_table(spark, f"{work}/report", name)
+    if table is None:
+        empty = spark.createDataFrame([], GAMES_TABLE_SCHEMA)
+        table = report.report_tables(empty)[name]
+    return table
+
+
+def live_report_comparison(spark, tables_dir):
+    """Live comparison frame after all recorded messages."""
+    return _live(spark, tables_dir, "report_comparison")
+
+
+def live_cohort_kpis(spark, tables_dir):
+    """Live headline figures after all recorded messages."""
+    return _live(spark, tables_dir, "cohort_kpis")
+
+
+def live_phase_share(spark, tables_dir):
+    """Live phase shares after all recorded messages."""
+    return _live(spark, tables_dir, "phase_share")
+
+
+def live_top_openings(spark, tables_dir):
+    """Live top openings after all recorded messages."""
+    return _live(spark, tables_dir, "top_openings")
+
+
+def live_family_share(spark, tables_dir):
+    """Live family shares after all recorded messages."""
+    return _live(spark, tables_dir, "family_share")
+
+
+def live_length_histogram(spark, tables_dir):
+    """Live length histogram after all recorded messages."""
+    return _live(spark, tables_dir, "length_histogram")
+
+
+def live_endgame_rate(spark, tables_dir):
+    """Live endgame rates after all recorded messages."""
+    return _live(spark, tables_dir, "endgame_rate")
+
+
+def live_openings(spark, tables_dir):
+    """Live labelled opening counts after all recorded messages."""
+    return _live(spark, tables_dir, "report_openings")
+
+
+def live_family_counts(spark, tables_dir):
+    """Live family counts after all recorded messages."""
+    return _live(spark, tables_dir, "family_counts")

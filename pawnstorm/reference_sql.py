@@ -1,0 +1,144 @@
+"""Reference SQL for the queries over the games table, in DuckDB's dialect.
+
+Each statement states what the query of the same name returns, over views
+named after the tables (``landed_games``, ``game_messages``). Tests compare
+the Spark jobs with these.
+"""
+
+_FAMILY = "CASE WHEN length(eco) > 0 THEN substr(eco, 1, 1) ELSE 'Unknown' END"
+_PHASE = ("CASE WHEN num_moves IS NULL OR num_moves = 0 THEN 'Unknown' WHEN num_moves < 15 THEN 'Opening' "
+          "WHEN num_moves < 40 THEN 'Middlegame' ELSE 'Endgame' END")
+_FAMILY_NAME = ("CASE {f} WHEN 'A' THEN 'A: Flank Openings' WHEN 'B' THEN 'B: Semi-Open Games' "
+                "WHEN 'C' THEN 'C: Open Games' WHEN 'D' THEN 'D: Closed Games' "
+                "WHEN 'E' THEN 'E: Indian Defenses' ELSE 'Unknown' END")
+
+TOTAL_GAMES = "SELECT count(*)::BIGINT AS total_games FROM landed_games"
+
+OPENING_STATS = f"""
+SELECT game_type, eco, {_FAMILY} AS opening_family, count(*)::BIGINT AS count, avg(num_moves)::DOUBLE AS avg_moves
+FROM landed_games GROUP BY game_type, eco"""
+
+PHASE_STATS = f"""
+SELECT game_type, {_PHASE} AS game_phase, count(*)::BIGINT AS count
+FROM landed_games GROUP BY ALL"""
+
+COMPARISON_METRICS = """
+SELECT game_type, count(*)::BIGINT AS total_games, avg(num_moves)::DOUBLE AS avg_moves,
+       count(DISTINCT eco)::BIGINT AS unique_ecos
+FROM landed_games GROUP BY game_type"""
+
+GAME_LENGTHS = "SELECT game_type, num_moves::INTEGER AS num_moves FROM landed_games"
+
+OPENINGS_RANKED = f"""
+SELECT row_number() OVER (ORDER BY count DESC, game_type ASC NULLS LAST, eco ASC NULLS LAST)::BIGINT AS position, *
+FROM ({OPENING_STATS}) s"""
+
+OPENING_FAMILY = f"SELECT DISTINCT eco, {_FAMILY} AS opening_family FROM landed_games"
+
+GAME_PHASE = f"SELECT DISTINCT num_moves::INTEGER AS num_moves, {_PHASE} AS game_phase FROM landed_games"
+
+FAMILY_NAME = f"""
+SELECT opening_family, {_FAMILY_NAME.format(f='opening_family')} AS family_name
+FROM (SELECT DISTINCT {_FAMILY} AS opening_family FROM landed_games)"""
+
+REPORT_COMPARISON = """
+SELECT game_type, count(eco)::BIGINT AS total_games, avg(num_moves)::DOUBLE AS avg_moves,
+       count(DISTINCT eco)::BIGINT AS unique_ecos
+FROM landed_games WHERE game_type IS NOT NULL GROUP BY game_type"""
+
+REPORT_OPENINGS = f"""
+SELECT game_type, eco, {_FAMILY} AS opening_family, count(*)::BIGINT AS count,
+       {_FAMILY_NAME.format(f=_FAMILY)} AS family_name
+FROM landed_games WHERE game_type IS NOT NULL AND eco IS NOT NULL GROUP BY game_type, eco"""
+
+REPORT_PHASES = f"""
+SELECT game_type, {_PHASE} AS game_phase, count(*)::BIGINT AS count
+FROM landed_games WHERE game_type IS NOT NULL GROUP BY ALL"""
+
+FAMILY_COUNTS = f"""
+SELECT game_type, family_name, sum(count)::BIGINT AS count FROM ({REPORT_OPENINGS}) o GROUP BY ALL"""
+
+_SHARE = """
+SELECT game_type, {key}, count,
+       round_even(count::DOUBLE / sum(count) OVER (PARTITION BY game_type) * 100 * 10, 0) / 10 AS percentage
+FROM ({src}) s"""
+
+PHASE_SHARE = _SHARE.format(key="game_phase", src=REPORT_PHASES)
+FAMILY_SHARE = _SHARE.format(key="family_name", src=FAMILY_COUNTS)
+ENDGAME_RATE = f"SELECT * FROM ({PHASE_SHARE}) p WHERE game_phase = 'Endgame'"
+
+TOP_OPENINGS = f"""
+SELECT game_type, eco, opening_family, count, family_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY game_type ORDER BY count DESC, eco ASC) AS r
+  FROM ({REPORT_OPENINGS}) o WHERE game_type IN ('casual', 'professional')) t
+WHERE r <= 10"""
+
+LENGTH_HISTOGRAM = """
+WITH g AS (SELECT game_type, num_moves FROM landed_games WHERE game_type IS NOT NULL AND num_moves IS NOT NULL),
+b AS (SELECT min(num_moves)::BIGINT AS lo, max(num_moves)::BIGINT AS hi,
+             ceil((max(num_moves) - min(num_moves) + 1) / 50.0)::BIGINT AS width FROM g)
+SELECT game_type, (lo + floor((num_moves - lo) / width) * width)::INTEGER AS bin_start,
+       (lo + floor((num_moves - lo) / width) * width + width)::INTEGER AS bin_end, count(*)::BIGINT AS count
+FROM g, b GROUP BY ALL"""
+
+COHORT_KPIS = f"""
+WITH c AS ({REPORT_COMPARISON})
+SELECT (coalesce(max(total_games) FILTER (game_type = 'casual'), 0)
+        + coalesce(max(total_games) FILTER (game_type = 'professional'), 0))::BIGINT AS total_games,
+       coalesce(max(avg_moves) FILTER (game_type = 'professional'), 0)::DOUBLE AS pro_avg_moves,
+       (coalesce(max(avg_moves) FILTER (game_type = 'professional'), 0)
+        - coalesce(max(avg_moves) FILTER (game_type = 'casual'), 0))::DOUBLE AS avg_moves_delta,
+       coalesce(max(unique_ecos) FILTER (game_type = 'professional'), 0)::BIGINT AS pro_unique_ecos,
+       (coalesce(max(unique_ecos) FILTER (game_type = 'professional'), 0)
+        - coalesce(max(unique_ecos) FILTER (game_type = 'casual'), 0))::BIGINT AS unique_ecos_delta
+FROM c"""
+
+COHORT_SLICE = "SELECT * FROM landed_games WHERE game_type = 'professional'"
+
+COHORT_COUNTS = """
+SELECT row_number() OVER (ORDER BY count(*) DESC, game_type)::BIGINT AS position, game_type, count(*)::BIGINT AS count
+FROM landed_games WHERE game_type IS NOT NULL GROUP BY game_type"""
+
+TOP_VALUES = """
+WITH v AS (SELECT 'opening' AS column_name, opening AS value FROM landed_games
+           UNION ALL SELECT 'eco', eco FROM landed_games),
+c AS (SELECT column_name, value, count(*)::BIGINT AS count FROM v WHERE value IS NOT NULL GROUP BY ALL)
+SELECT column_name, position, value, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY count DESC, value)::BIGINT AS position FROM c) t
+WHERE position <= 5"""
+
+COLUMN_PROFILE = """
+SELECT 'opening' AS column_name, true AS present, count_if(opening IS NULL)::BIGINT AS null_count,
+       count(DISTINCT opening)::BIGINT AS distinct_count FROM landed_games
+UNION ALL SELECT 'eco', true, count_if(eco IS NULL)::BIGINT, count(DISTINCT eco)::BIGINT FROM landed_games
+UNION ALL SELECT 'termination', false, NULL::BIGINT, NULL::BIGINT"""
+
+GAMES_SCAN = "SELECT * FROM landed_games"
+
+QUERIES = {
+    "total_games": TOTAL_GAMES,
+    "opening_stats": OPENING_STATS,
+    "phase_stats": PHASE_STATS,
+    "comparison_metrics": COMPARISON_METRICS,
+    "publish_aggregates": COMPARISON_METRICS,
+    "game_lengths": GAME_LENGTHS,
+    "openings_ranked": OPENINGS_RANKED,
+    "opening_family": OPENING_FAMILY,
+    "game_phase": GAME_PHASE,
+    "family_name": FAMILY_NAME,
+    "report_comparison": REPORT_COMPARISON,
+    "report_openings": REPORT_OPENINGS,
+    "report_phases": REPORT_PHASES,
+    "family_counts": FAMILY_COUNTS,
+    "phase_share": PHASE_SHARE,
+    "family_share": FAMILY_SHARE,
+    "endgame_rate": ENDGAME_RATE,
+    "top_openings": TOP_OPENINGS,
+    "length_histogram": LENGTH_HISTOGRAM,
+    "cohort_kpis": COHORT_KPIS,
+    "cohort_slice": COHORT_SLICE,
+    "cohort_counts": COHORT_COUNTS,
+    "top_values": TOP_VALUES,
+    "column_profile": COLUMN_PROFILE,
+    "games_scan": GAMES_SCAN,
+}

@@ -1,0 +1,61 @@
+"""zstd decompression for archive files, run on executors in Arrow batches.
+
+The module is shipped to executors by value with each task, so the codec
+works whether or not the package is installed on the workers.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+ZSTD_MAGIC = bytes.fromhex("28B52FFD")
+_STEP = 1 << 16
+
+DECODED = T.StructType([
+    T.StructField("data", T.BinaryType()),
+    T.StructField("complete", T.BooleanType()),
+])
+
+
+def decompress_frames(blob: bytes | None) -> tuple[bytes, bool]:
+    """Decompress every zstd frame of ``blob``; stop quietly at damage.
+
+    Returns the bytes decoded so far and whether the stream ended cleanly.
+    Input is fed in small steps so a cut stream still yields its prefix.
+    """
+    import zstandard
+
+    if blob is None:
+        return b"", True
+    out = []
+    rest = memoryview(blob)
+    while len(rest):
+        dec = zstandard.ZstdDecompressor().decompressobj()
+        pos = 0
+        try:
+            while pos < len(rest) and not dec.eof:
+                out.append(dec.decompress(bytes(rest[pos:pos + _STEP])))
+                pos += _STEP
+        except zstandard.ZstdError:
+            return b"".join(out), False
+        if not dec.eof:
+            return b"".join(out), False
+        rest = rest[min(pos, len(rest)) - len(dec.unused_data):]
+        if len(rest) and bytes(rest[:4]) != ZSTD_MAGIC:
+            break
+    return b"".join(out), True
+
+
+@F.pandas_udf(DECODED)
+def zstd_decompress(content: pd.Series) -> pd.DataFrame:
+    """struct<data, complete> of zstd content; ``complete`` is false on damage."""
+    rows = [decompress_frames(b) for b in content]
+    return pd.DataFrame({"data": [r[0] for r in rows], "complete": [r[1] for r in rows]})
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
