@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pawnstorm.functions import pgn
 from pawnstorm.sources.zstd_codec import ZSTD_MAGIC, zstd_decompress
 
-# A game starts at a tag line that follows a blank line.
-GAME_SEPARATOR = r"\n[ \t]*\n(?=[ \t]*\[)"
+# A game starts at a tag line that follows a line that is not a tag line: a
+# blank line or movetext. The split consumes the line breaks before it; a
+# line that ends in '"]' is a tag line.
+GAME_SEPARATOR = r'(?<!"\][ \t]{0,64})\n(?:[ \t]*\n)*(?=[ \t]*\[[A-Za-z0-9][A-Za-z0-9_+#=:-]*[ \t]+")'
 
 def _folder(folder: str) -> str:
     return folder if folder.endswith("/") else folder + "/"
