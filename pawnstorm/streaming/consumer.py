@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,18 +55,23 @@ def stream_to_parquet(messages: DataFrame, games_path: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def run_until_drained(messages: DataFrame, games_path: str, checkpoint: str) -> int:
+def run_until_drained(messages: DataFrame, games_path: str, checkpoint: str,
+                      poll_seconds: float = 0.1) -> int:
     """Run the stream job in stop-and-restart rounds until a round finds nothing new.
 
-    Each round starts from the checkpoint, processes what is available and
-    stops; the number of rounds that wrote data is returned. Rate limits set
-    on the source (files or offsets per trigger) decide the batch sizes.
+    Each round starts from the checkpoint and is stopped as soon as it has
+    processed input, possibly in the middle of its next batch; that batch is
+    redone by the next round and the sink's commit log keeps it from landing
+    twice. Rate limits on the source (files or offsets per trigger) decide how
+    much a batch takes. Returns the number of rounds that processed input.
     """
     rounds = 0
     while True:
-        q = stream_to_parquet(messages, games_path, checkpoint, trigger="once")
+        q = stream_to_parquet(messages, games_path, checkpoint, trigger="availableNow")
+        while q.isActive and not any(p["numInputRows"] > 0 for p in q.recentProgress):
+            time.sleep(poll_seconds)
+        q.stop()
         q.awaitTermination()
-        progress = q.lastProgress
-        if not progress or progress.get("numInputRows", 0) == 0:
+        if not any(p["numInputRows"] > 0 for p in q.recentProgress):
             return rounds
         rounds += 1
