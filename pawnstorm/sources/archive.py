@@ -21,8 +21,9 @@ from pawnstorm.sources.zstd_codec import ZSTD_MAGIC, zstd_decompress
 
 # A game starts at a tag line that follows a line that is not a tag line: a
 # blank line or movetext. The split consumes the line breaks before it; a
-# line that ends in '"]' is a tag line.
-GAME_SEPARATOR = r'(?<!"\][ \t]{0,64})\n(?:[ \t]*\n)*(?=[ \t]*\[[A-Za-z0-9][A-Za-z0-9_+#=:-]*[ \t]+")'
+# line that ends in '"]' is a tag line. The look-behind comes after the line
+# break so that it is only tried at line breaks.
+GAME_SEPARATOR = r'\n(?<!"\][ \t]{0,64}\n)(?:[ \t]*\n)*(?=[ \t]*\[[A-Za-z0-9][A-Za-z0-9_+#=:-]*[ \t]+")'
 
 def _folder(folder: str) -> str:
     return folder if folder.endswith("/") else folder + "/"
@@ -96,6 +97,10 @@ def game_records(decoded: DataFrame) -> DataFrame:
     Blank stretches between games are not games. The records are then hash
     partitioned on (file_name, game_no), so that one very large file is parsed
     by many tasks rather than by the one that read it.
+
+    Splitting happens in the task that decoded the file: the text of one file
+    must fit in one task. The numbering needs no shuffle, since a file's games
+    are split in order in one place.
     """
     parts = F.filter(F.split(F.col("text"), GAME_SEPARATOR), lambda r: r.rlike(r"\S"))
     exploded = decoded.select(
@@ -105,10 +110,21 @@ def game_records(decoded: DataFrame) -> DataFrame:
     return (
         exploded.withColumn("game_no", (F.col("pos") + 1).cast("int"))
         .drop("pos")
-        .repartition("file_name", "game_no")
+        .repartition(parse_partitions(decoded.sparkSession), "file_name", "game_no")
     )
 
 
+def parse_partitions(spark: SparkSession) -> int:
+    """Tasks for parsing game records: the shuffle width the session is sized for.
+
+    The count is given explicitly so that adaptive execution keeps the parse
+    spread out even when the text is small in bytes: parsing costs CPU per
+    game, not per byte shuffled.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, configured)
+
+
 def parse_games(records: DataFrame, keep: tuple[str, ...] = ("file_name", "game_no")) -> DataFrame:
     """The parser's thirteen fields for each game record, after the ``keep`` columns."""
     staged = records.select(*keep, *pgn.record_parts("record"))
