@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pawnstorm.operators import aggregates
+from pawnstorm.plans.writes import write_tables
 
 AGGREGATE_TABLES = ("opening_stats", "game_length_stats", "phase_stats", "comparison_metrics")
 
@@ -23,11 +25,12 @@ def publish_aggregates(games: DataFrame, out_dir: str) -> bool:
         return False
     slim = slim.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        ranked = aggregates.opening_stats(slim).orderBy("count", ascending=False)
-        ranked.write.mode("overwrite").parquet(f"{out_dir}/opening_stats")
-        aggregates.game_lengths(slim).write.mode("overwrite").parquet(f"{out_dir}/game_length_stats")
-        aggregates.phase_stats(slim).write.mode("overwrite").parquet(f"{out_dir}/phase_stats")
-        aggregates.comparison_metrics(slim).write.mode("overwrite").parquet(f"{out_dir}/comparison_metrics")
+        write_tables({
+            f"{out_dir}/opening_stats": aggregates.opening_stats(slim).orderBy(F.col("count").desc()),
+            f"{out_dir}/game_length_stats": aggregates.game_lengths(slim),
+            f"{out_dir}/phase_stats": aggregates.phase_stats(slim),
+            f"{out_dir}/comparison_metrics": aggregates.comparison_metrics(slim),
+        })
     finally:
         slim.unpersist()
     return True

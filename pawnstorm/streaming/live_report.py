@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pawnstorm.operators import report
+from pawnstorm.plans.writes import write_tables
 from pawnstorm.streaming.consumer import _trigger, decode_messages
 
 SNAPSHOT_PREFIX = "batch="
@@ -26,9 +27,10 @@ def write_snapshot(keyed: DataFrame, out_dir: str, batch_id: int) -> None:
     """Write every report table computed from keyed counts under ``batch=<id>``."""
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        keyed.count()
         base = f"{out_dir}/{SNAPSHOT_PREFIX}{batch_id}"
-        for name, table in report.report_tables(keyed, weight="weight").items():
-            table.write.mode("overwrite").parquet(f"{base}/{name}")
+        tables = report.report_tables(keyed, weight="weight")
+        write_tables({f"{base}/{name}": table for name, table in tables.items()})
         spark = keyed.sparkSession
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
             f"{base}/{DONE_MARKER}")
