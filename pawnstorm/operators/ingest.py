@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawnstorm.functions.messages import encode_game
@@ -49,8 +49,8 @@ def games_from_routed(routed: DataFrame) -> DataFrame:
 def counts_per_file(routed: DataFrame, games: DataFrame) -> DataFrame:
     """Games of each routed file (0 if none) beside the total over all files.
 
-    The per-file table has one row per file; the total is a one-row aggregate
-    joined back by broadcast.
+    The per-file table has one row per file, so the total is a whole-table
+    window over it rather than a second pass over the games.
     """
     per_file = games.groupBy("file_name").agg(F.count(F.lit(1)).alias("games"))
     counted = (
@@ -58,12 +58,8 @@ def counts_per_file(routed: DataFrame, games: DataFrame) -> DataFrame:
         .join(per_file, "file_name", "left")
         .withColumn("games", F.coalesce(F.col("games"), F.lit(0)).cast("long"))
     )
-    total = counted.agg(F.sum("games").cast("long").alias("total_games"))
-    return (
-        counted.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-        .select("file_name", "topic", "games", "total_games")
-    )
+    total = F.sum("games").over(Window.partitionBy()).cast("long")
+    return counted.select("file_name", "topic", "games", total.alias("total_games"))
 
 
 def ingest_counts(files: DataFrame) -> DataFrame:
@@ -72,5 +68,5 @@ def ingest_counts(files: DataFrame) -> DataFrame:
     Counting needs only the split into game records, not the parse.
     """
     routed = routed_files(files)
-    records = archive.game_records(archive.decode_archives(routed, ("file_name",)))
+    records = archive.split_records(archive.decode_archives(routed, ("file_name",)))
     return counts_per_file(routed, records)

@@ -111,24 +111,24 @@ def length_histogram(games: DataFrame, weight: str | None = None, bins: int = HI
 
     lo and hi span every cohort; width = ceil((hi - lo + 1) / bins); a game
     falls in bin lo + floor((n - lo) / width) * width; empty bins are omitted.
-    Lengths are first counted per (cohort, length), a table bounded by the
-    range of lengths, and the one-row bounds are joined to it by broadcast.
+    Games are first counted per (cohort, length), map-side combined; that
+    table is bounded by the number of distinct lengths, not by games, so the
+    shared bounds are taken over it with one whole-table window, in one scan.
     """
     per_length = (
         games.filter(F.col("game_type").isNotNull() & F.col("num_moves").isNotNull())
         .groupBy("game_type", "num_moves")
         .agg(_games(weight).alias("n"))
     )
-    bounds = per_length.agg(
-        F.min("num_moves").cast("long").alias("lo"), F.max("num_moves").cast("long").alias("hi")
-    ).withColumn("width", F.ceil((F.col("hi") - F.col("lo") + 1) / F.lit(bins)).cast("long"))
-    joined = per_length.withColumn("_one", F.lit(1)).join(
-        F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one"
-    )
+    everything = Window.partitionBy()
+    lo = F.min("num_moves").over(everything).cast("long")
+    hi = F.max("num_moves").over(everything).cast("long")
+    bounded = per_length.select("game_type", "num_moves", "n", lo.alias("lo"),
+                                F.ceil((hi - lo + 1) / F.lit(bins)).cast("long").alias("width"))
     start = F.col("lo") + F.floor((F.col("num_moves") - F.col("lo")) / F.col("width")) * F.col("width")
     return (
-        joined.groupBy("game_type", start.cast("int").alias("bin_start"),
-                       (start + F.col("width")).cast("int").alias("bin_end"))
+        bounded.groupBy("game_type", start.cast("int").alias("bin_start"),
+                        (start + F.col("width")).cast("int").alias("bin_end"))
         .agg(F.sum("n").cast("long").alias("count"))
     )
 

@@ -91,27 +91,29 @@ def decode_archives(files: DataFrame, keep: tuple[str, ...] = ("file_name",)) ->
     )
 
 
-def game_records(decoded: DataFrame) -> DataFrame:
-    """One row per game: file_name, game_no (from 1 in file order), record text.
-
-    Blank stretches between games are not games. The records are then hash
-    partitioned on (file_name, game_no), so that one very large file is parsed
-    by many tasks rather than by the one that read it.
+def split_records(decoded: DataFrame) -> DataFrame:
+    """One row per game, in the task that decoded its file: game_no and record text.
 
-    Splitting happens in the task that decoded the file: the text of one file
-    must fit in one task. The numbering needs no shuffle, since a file's games
-    are split in order in one place.
+    Blank stretches between games are not games. A file's games are split in
+    order in one place, so the numbering needs no shuffle; the text of one
+    file must fit in one task.
     """
     parts = F.filter(F.split(F.col("text"), GAME_SEPARATOR), lambda r: r.rlike(r"\S"))
     exploded = decoded.select(
         *[c for c in decoded.columns if c != "text"],
         F.posexplode(parts).alias("pos", "record"),
     )
-    return (
-        exploded.withColumn("game_no", (F.col("pos") + 1).cast("int"))
-        .drop("pos")
-        .repartition(parse_partitions(decoded.sparkSession), "file_name", "game_no")
-    )
+    return exploded.withColumn("game_no", (F.col("pos") + 1).cast("int")).drop("pos")
+
+
+def game_records(decoded: DataFrame) -> DataFrame:
+    """split_records, hash partitioned on (file_name, game_no) for parsing.
+
+    One very large file is then parsed by many tasks rather than by the one
+    that read it.
+    """
+    records = split_records(decoded)
+    return records.repartition(parse_partitions(decoded.sparkSession), "file_name", "game_no")
 
 
 def parse_partitions(spark: SparkSession) -> int:
