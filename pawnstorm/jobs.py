@@ -17,11 +17,10 @@ from pawnstorm.functions import pgn
 from pawnstorm.functions.features import family_name as family_label
 from pawnstorm.functions.features import game_phase as phase_label
 from pawnstorm.functions.features import opening_family as family_of
-from pawnstorm.functions.messages import encode_game
 from pawnstorm.operators import aggregates, ingest, profile, report
 from pawnstorm.plans import aggregates_job, ingest_job
 from pawnstorm.plans.workspace import new_workspace
-from pawnstorm.schemas import GAME_FIELDS, GAMES_TABLE_SCHEMA, MESSAGE_FIELDS, PARSED_FIELDS
+from pawnstorm.schemas import GAMES_TABLE_SCHEMA, PARSED_FIELDS
 from pawnstorm.sources import archive
 from pawnstorm.sources.games_table import read_games
 from pawnstorm.sources.topics import TopicTransport, recorded_messages_stream
