@@ -37,8 +37,19 @@ _TAG = r'(?m)^[ \t]*\[([A-Za-z0-9][A-Za-z0-9_+#=:-]*)[ \t]+"(.*)"[ \t]*\][ \t]*$
 _COMMENTS = r"(?m)\{[^}]*\}?|;[^\n]*|^%[^\n]*"
 _NAG = r"\$[0-9]+"
 _TOKEN = r"\(|\)|[^\s()]+"
-_MOVE_NUMBER = r"^[0-9]+\.+"
-_SUFFIX = r"[!?]+$"
+# Token-anchored rewrites applied to the whole movetext at once: a token is a
+# run of characters other than whitespace and parentheses.
+_AT_START = r"(?<![^\s()])"
+_AT_END = r"(?![^\s()])"
+_MOVE_NUMBER = _AT_START + r"[0-9]+\.+"
+_SUFFIX = r"[!?]+" + _AT_END
+_LONG_CASTLE = _AT_START + "0-0-0"
+_SHORT_CASTLE = _AT_START + "0-0"
+# An innermost variation: parentheses with no parentheses inside.
+_INNER_VARIATION = r"\([^()]*\)"
+# Whole-string passes that remove innermost variations; each pass peels one
+# level of nesting. Deeper or unbalanced text falls back to the exact fold.
+VARIATION_PASSES = 3
 
 
 def split_header(record) -> tuple[Column, Column]:
@@ -66,17 +77,28 @@ def tag_value(tags: Column, tag: str) -> Column:
 
 
 def movetext_tokens(movetext) -> Column:
-    """Top-level tokens of a movetext: comments and NAGs gone, parentheses split out."""
+    """Tokens of a movetext, parentheses split out.
+
+    Comments and NAGs are removed; move numbers and '!'/'?' suffixes are cut
+    from the tokens, castling written with zeros is written with 'O', and
+    variations nested up to VARIATION_PASSES deep are removed. Each rewrite
+    is one pass over the whole movetext.
+    """
     mt = F.col(movetext) if isinstance(movetext, str) else movetext
-    clean = F.regexp_replace(F.regexp_replace(mt, _COMMENTS, " "), _NAG, " ")
+    clean = F.regexp_replace(mt, _COMMENTS + "|" + _NAG, " ")
+    clean = F.regexp_replace(clean, _MOVE_NUMBER + "|" + _SUFFIX, "")
+    clean = F.regexp_replace(F.regexp_replace(clean, _LONG_CASTLE, "O-O-O"), _SHORT_CASTLE, "O-O")
+    for _ in range(VARIATION_PASSES):
+        clean = F.regexp_replace(clean, _INNER_VARIATION, " ")
     return F.regexp_extract_all(clean, F.lit(_TOKEN), 0)
 
 
 def drop_variations(tokens: Column) -> Column:
     """Tokens outside every parenthesised variation, at any nesting depth.
 
-    A depth counter is folded over the tokens; only games that contain a
-    variation pay for the fold.
+    Variations are normally gone already (see movetext_tokens); the rows that
+    still hold a parenthesis, from deeper nesting or unbalanced text, get an
+    exact depth-counting fold. A ')' with no open variation is dropped.
     """
     init = F.struct(F.lit(0).alias("d"), F.array().cast("array<string>").alias("out"))
 
@@ -89,7 +111,8 @@ def drop_variations(tokens: Column) -> Column:
         )
 
     folded = F.aggregate(tokens, init, step, lambda acc: acc["out"])
-    return F.when(F.array_contains(tokens, "("), folded).otherwise(tokens)
+    has_paren = F.array_contains(tokens, "(") | F.array_contains(tokens, ")")
+    return F.when(has_paren, folded).otherwise(tokens)
 
 
 def closing_result(mainline_tokens: Column) -> Column:
@@ -99,15 +122,8 @@ def closing_result(mainline_tokens: Column) -> Column:
 
 
 def san_moves(mainline_tokens: Column) -> Column:
-    """Mainline SAN moves: move numbers, suffixes and results removed, castling with O."""
-    def clean(t):
-        t = F.regexp_replace(t, _MOVE_NUMBER, "")
-        t = F.regexp_replace(t, _SUFFIX, "")
-        t = F.regexp_replace(t, "^0-0-0", "O-O-O")
-        return F.regexp_replace(t, "^0-0", "O-O")
-
-    cleaned = F.transform(mainline_tokens, clean)
-    return F.filter(cleaned, lambda t: (t != "") & ~t.isin(*RESULTS))
+    """Mainline SAN moves: the tokens without the termination marker."""
+    return F.filter(mainline_tokens, lambda t: ~t.isin(*RESULTS))
 
 
 def mainline(movetext) -> Column:
