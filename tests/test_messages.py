@@ -5,7 +5,7 @@ import json
 import pandas as pd
 import pytest
 
-from pawnstorm import jobs
+from pawnstorm.jobs import archives, games, topics
 from pawnstorm.functions.messages import decode_game
 from pawnstorm.schemas import GAME_FIELDS
 from tests.helpers import rows
@@ -39,7 +39,7 @@ def test_decode_matches_brute_force(spark, data_root, sf):
     msgs = pd.read_parquet(f"{data_root}/{sf}/game_messages.parquet")
     expected = rows([t, p, o, *_brute_decode(v)] for t, p, o, v in
                     zip(msgs.topic, msgs.partition, msgs.offset, msgs.value))
-    got = jobs.json_decode(spark, f"{data_root}/{sf}")
+    got = topics.json_decode(spark, f"{data_root}/{sf}")
     assert got.columns == ["topic", "partition", "offset"] + GAME_FIELDS
     assert rows(got.collect()) == expected
 
@@ -58,9 +58,9 @@ def test_decode_cases(spark):
 
 def test_encode_round_trip(spark, data_root):
     sf = f"{data_root}/sf0.01"
-    routed = {(r.topic, r.event, r.white, r.moves, r.num_moves) for r in jobs.route_games(spark, sf).collect()}
-    enc = jobs.json_encode(spark, sf).collect()
-    assert len(enc) == jobs.route_games(spark, sf).count()
+    routed = {(r.topic, r.event, r.white, r.moves, r.num_moves) for r in archives.route_games(spark, sf).collect()}
+    enc = archives.json_encode(spark, sf).collect()
+    assert len(enc) == archives.route_games(spark, sf).count()
     for r in enc:
         obj = json.loads(bytes(r.value).decode("utf-8"))
         assert set(obj) == {"event", "white", "black", "result", "eco", "opening", "time_control", "date",
@@ -72,6 +72,6 @@ def test_encode_round_trip(spark, data_root):
 
 def test_union_feeds_keeps_every_row(spark, data_root):
     sf = f"{data_root}/sf0.01"
-    n = jobs.union_feeds(spark, sf).count()
-    assert n == jobs.games_scan(spark, sf).count() + jobs.json_decode(spark, sf).count()
-    assert jobs.union_feeds(spark, sf).columns == GAME_FIELDS
+    n = topics.union_feeds(spark, sf).count()
+    assert n == games.games_scan(spark, sf).count() + topics.json_decode(spark, sf).count()
+    assert topics.union_feeds(spark, sf).columns == GAME_FIELDS

@@ -5,7 +5,7 @@ import os
 import pandas as pd
 import pytest
 
-from pawnstorm import jobs
+from pawnstorm.jobs import archives
 from tests import pgn_oracle
 
 FOLDERS = ["sf0.01", "odd"]
@@ -28,7 +28,7 @@ def test_scan_matches_character_reader(spark, data_root, sf):
         pytest.skip(f"no {sf} tables")
     files = _listed(data_root, sf)
     expected = _by_key(pgn_oracle.scan(zip(files.file_name, files.content)))
-    got = _by_key(r.asDict() for r in jobs.pgn_scan(spark, f"{data_root}/{sf}").collect())
+    got = _by_key(r.asDict() for r in archives.pgn_scan(spark, f"{data_root}/{sf}").collect())
     assert set(got) == set(expected)
     diff = [k for k in expected if expected[k] != got[k]]
     assert diff == []
@@ -39,26 +39,26 @@ def test_scan_subsets(spark, data_root):
     files = _listed(data_root, "sf0.01")
     zstd = files[files.content.map(lambda b: b[:4] == pgn_oracle.MAGIC)]
     expected = _by_key(pgn_oracle.scan(zip(zstd.file_name, zstd.content)))
-    got = _by_key(r.asDict() for r in jobs.pgn_scan_zstd(spark, sf).collect())
+    got = _by_key(r.asDict() for r in archives.pgn_scan_zstd(spark, sf).collect())
     assert got == expected
-    names = {r.file_name for r in jobs.pgn_scan_zstd(spark, sf).select("file_name").distinct().collect()}
+    names = {r.file_name for r in archives.pgn_scan_zstd(spark, sf).select("file_name").distinct().collect()}
     assert "twic_bundle_08_p000.zst" not in names
     assert "lichess_archive_07_p000.pgn" in names
-    tolerant = {r.file_name for r in jobs.pgn_scan_tolerant(spark, sf).select("file_name").distinct().collect()}
+    tolerant = {r.file_name for r in archives.pgn_scan_tolerant(spark, sf).select("file_name").distinct().collect()}
     assert "twic1403_p000.pgn" in tolerant
     assert "ChessCom_export_03_p000.pgn" not in tolerant
 
 
 def test_headers_mainline_and_summary_agree_with_scan(spark, data_root):
     sf = f"{data_root}/sf0.01"
-    scan = {(r.file_name, r.game_no): r for r in jobs.pgn_scan(spark, sf).collect()}
-    for r in jobs.pgn_mainline(spark, sf).collect():
+    scan = {(r.file_name, r.game_no): r for r in archives.pgn_scan(spark, sf).collect()}
+    for r in archives.pgn_mainline(spark, sf).collect():
         s = scan[(r.file_name, r.game_no)]
         assert " ".join(r.moves) == s.moves and len(r.moves) == s.num_moves
-    for r in jobs.move_summary(spark, sf).collect():
+    for r in archives.move_summary(spark, sf).collect():
         s = scan[(r.file_name, r.game_no)]
         assert (r.moves, r.num_moves) == (s.moves, s.num_moves)
-    hdr = jobs.pgn_headers(spark, sf)
+    hdr = archives.pgn_headers(spark, sf)
     assert hdr.columns[2:] == ["event", "white", "black", "result", "eco", "opening", "time_control",
                                "date", "white_elo", "black_elo", "termination"]
     assert hdr.count() == len(scan)

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from pawnstorm import jobs, reference_sql
+from pawnstorm.jobs import games
 from tests.helpers import rows
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
@@ -28,12 +28,12 @@ def duck(data_root):
 
 
 @pytest.mark.parametrize("sf", FOLDERS)
-@pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
+@pytest.mark.parametrize("name", sorted(games.REFERENCE_SQL))
 def test_matches_reference_sql(spark, data_root, duck, sf, name):
     if sf not in duck:
         pytest.skip(f"no {sf} tables")
-    sql = reference_sql.QUERIES[name]
-    df = getattr(jobs, name)(spark, f"{data_root}/{sf}")
+    sql = games.REFERENCE_SQL[name]
+    df = getattr(games, name)(spark, f"{data_root}/{sf}")
     cur = duck[sf].execute(sql)
     expected = rows(cur.fetchall())
     cols = [d[0] for d in cur.description]

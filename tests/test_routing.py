@@ -2,7 +2,7 @@
 
 import pandas as pd
 
-from pawnstorm import jobs
+from pawnstorm.jobs import archives
 from pawnstorm.functions.routing import classify_source
 from pawnstorm.sources import archive
 
@@ -36,8 +36,8 @@ def test_listing_leaves_out_dot_files_and_subfolders(spark):
 
 def test_ingest_counts_match_scan(spark, data_root):
     sf = f"{data_root}/sf0.01"
-    counts = {r.file_name: (r.topic, r.games, r.total_games) for r in jobs.ingest_counts(spark, sf).collect()}
-    routed = jobs.route_games(spark, sf).groupBy("file_name").count().collect()
+    counts = {r.file_name: (r.topic, r.games, r.total_games) for r in archives.ingest_counts(spark, sf).collect()}
+    routed = archives.route_games(spark, sf).groupBy("file_name").count().collect()
     per_file = {r.file_name: r["count"] for r in routed}
     total = sum(per_file.values())
     files = pd.read_parquet(f"{sf}/archive_files.parquet")
@@ -50,9 +50,9 @@ def test_ingest_counts_match_scan(spark, data_root):
 
 def test_ingest_job_publishes_every_routed_game(spark, data_root):
     sf = f"{data_root}/sf0.01"
-    published = jobs.topic_publish(spark, sf)
-    assert published.count() == jobs.route_games(spark, sf).count()
+    published = archives.topic_publish(spark, sf)
+    assert published.count() == archives.route_games(spark, sf).count()
     assert published.filter("key is not null").count() == 0
-    ingested = jobs.ingest_archives(spark, sf)
-    assert ingested.count() == jobs.route_games(spark, sf).count()
-    assert jobs.archives_to_games(spark, sf).count() == ingested.count()
+    ingested = archives.ingest_archives(spark, sf)
+    assert ingested.count() == archives.route_games(spark, sf).count()
+    assert archives.archives_to_games(spark, sf).count() == ingested.count()

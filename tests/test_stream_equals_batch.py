@@ -2,7 +2,7 @@
 
 import pytest
 
-from pawnstorm import jobs
+from pawnstorm.jobs import topics
 from pawnstorm.operators import report
 from tests.helpers import rows
 
@@ -21,26 +21,26 @@ LIVE = {
 
 @pytest.fixture(scope="module")
 def batch_tables(spark, data_root):
-    games = jobs.enrich_games(spark, f"{data_root}/sf0.01")
+    games = topics.enrich_games(spark, f"{data_root}/sf0.01")
     return {k: rows(v.collect()) for k, v in report.report_tables(games).items()}
 
 
 @pytest.mark.parametrize("query", sorted(LIVE))
 def test_live_equals_batch(spark, data_root, batch_tables, query):
-    got = getattr(jobs, query)(spark, f"{data_root}/sf0.01")
+    got = getattr(topics, query)(spark, f"{data_root}/sf0.01")
     assert rows(got.collect()) == batch_tables[LIVE[query]]
 
 
 def test_stream_tables_equal_replay(spark, data_root):
     sf = f"{data_root}/sf0.01"
-    replay = rows(jobs.replay_topics(spark, sf).collect())
-    assert rows(jobs.enrich_games(spark, sf).collect()) == replay
-    assert rows(jobs.stream_to_parquet(spark, sf).collect()) == replay
-    assert rows(jobs.stream_resume(spark, sf).collect()) == replay
+    replay = rows(topics.replay_topics(spark, sf).collect())
+    assert rows(topics.enrich_games(spark, sf).collect()) == replay
+    assert rows(topics.stream_to_parquet(spark, sf).collect()) == replay
+    assert rows(topics.stream_resume(spark, sf).collect()) == replay
 
 
 def test_subscribe_reads_every_message_once(spark, data_root):
     sf = f"{data_root}/sf0.01"
-    got = jobs.topic_subscribe(spark, sf)
+    got = topics.topic_subscribe(spark, sf)
     expected = spark.read.parquet(f"{sf}/game_messages.parquet").select("topic", "partition", "offset", "value")
     assert rows(got.collect()) == rows(expected.collect())
