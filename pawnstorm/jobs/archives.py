@@ -87,7 +87,7 @@ def ingest_archives(spark, tables_dir):
     """Whole ingest job; returns the games published."""
     work = new_workspace(spark, "ingest")
     transport = TopicTransport("parquet", f"{work}/topics")
-    result = ingest_job.ingest_archives(spark, tables.archive_files(spark, tables_dir), transport, f"{work}/parsed")
+    result = ingest_job.ingest_archives(spark, tables.archive_files(spark, tables_dir), transport, work)
     return result.games
 
 

@@ -36,6 +36,13 @@ def route_games(files: DataFrame) -> DataFrame:
     return games.select("file_name", "game_no", "topic", *PARSED_FIELDS, "source", "game_type")
 
 
+def route_parsed(parsed: DataFrame) -> DataFrame:
+    """Stamp parsed games (file_name, game_no, thirteen fields) with their file's
+    route and drop the games of unroutable files; the route_games layout."""
+    routed = classify_files(parsed).filter(F.col("topic").isNotNull())
+    return routed.select("file_name", "game_no", "topic", *PARSED_FIELDS, "source", "game_type")
+
+
 def encode_messages(routed: DataFrame) -> DataFrame:
     """topic and UTF-8 JSON value of each routed game, with its source and cohort."""
     return routed.select("topic", encode_game(MESSAGE_FIELDS).alias("value"))

@@ -154,18 +154,40 @@ def plain_records(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, lis
     return records.select("path", "game_no", F.replace("record", F.lit("\r\n"), F.lit("\n")).alias("record")), packed
 
 
-def read_pgn_folder(spark: SparkSession, folder: str) -> DataFrame:
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Regular files directly in ``folder``: path, file_name, length, modification_time.
+
+    The listing is file-system metadata, one entry per file, taken the way
+    Spark's own file index takes it; empty files are listed, and dot files and
+    subfolders are left out.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    entries = []
+    if fs.exists(root):
+        for st in fs.listStatus(root):
+            if not st.isFile():
+                continue
+            path = st.getPath()
+            entries.append((path.toString(), path.getName(), st.getLen(), st.getModificationTime()))
+    schema = "path string, file_name string, length long, modification_ms long"
+    listing = spark.createDataFrame(entries, schema).withColumn(
+        "modification_time", F.timestamp_millis("modification_ms")).drop("modification_ms")
+    return listing.filter(~F.col("file_name").startswith("."))
+
+
+def read_pgn_folder(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
     """Game records of every regular file directly in ``folder``: file_name, game_no, record.
 
-    Files whose names end in a zstd suffix, and plain-named files that turn out
-    to be zstd, are read whole through the binary file source and decoded by
+    ``listing`` (path, file_name), when given, restricts the read to those
+    files, so that files a job does not need are never opened. Files whose
+    names end in a zstd suffix, and plain-named files that turn out to be
+    zstd, are read whole through the binary file source and decoded by
     content; every other file is read split by split.
     """
-    folder = _qualified(spark, folder)
-    listing = spark.read.format("binaryFile").load(folder).select("path")
-    listing = listing.withColumn("file_name", _name_from_path(F.col("path")))
-    listing = archive.listed_files(listing, folder)
-    paths = [r.path for r in listing.collect()]
+    listing = list_folder(spark, folder) if listing is None else listing
+    paths = [r.path for r in listing.select("path").collect()]
     named_packed = [p for p in paths if p.lower().endswith(COMPRESSED_SUFFIXES)]
     plain = [p for p in paths if p not in set(named_packed)]
     parts, misnamed = [], []
@@ -181,8 +203,8 @@ def read_pgn_folder(spark: SparkSession, folder: str) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], "file_name string, game_no int, record string")
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 

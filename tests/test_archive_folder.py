@@ -35,3 +35,23 @@ def test_folder_reader_matches_table_reader(spark, data_root, scratch, split_byt
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == expected
+
+
+def test_folder_ingest_matches_table_ingest(spark, data_root, scratch):
+    from pawnstorm.plans import ingest_job
+    from pawnstorm.sources.topics import TopicTransport
+
+    folder = os.path.join(scratch, "raw")
+    _write_folder(data_root, "sf0.01", folder)
+    table = spark.read.parquet(f"{data_root}/sf0.01/archive_files.parquet")
+    files = archive.listed_files(table, ROOT_FOLDER)
+    by_table = ingest_job.ingest_archives(spark, files, TopicTransport("parquet", f"{scratch}/t1"), f"{scratch}/w1")
+    by_folder = ingest_job.ingest_folder(spark, folder, TopicTransport("parquet", f"{scratch}/t2"), f"{scratch}/w2")
+    assert rows(by_folder.games.collect()) == rows(by_table.games.collect())
+    assert rows(by_folder.counts.collect()) == rows(by_table.counts.collect())
+    sent = spark.read.parquet(f"{scratch}/t2").count()
+    assert sent == by_table.games.count()
+    ingest_job.folder_to_games(spark, folder, f"{scratch}/games")
+    ingest_job.archives_to_games(files, f"{scratch}/games_from_table")
+    assert rows(spark.read.parquet(f"{scratch}/games").collect()) == rows(
+        spark.read.parquet(f"{scratch}/games_from_table").collect())
