@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 
 from pawnstorm.jobs import archives
-from tests import pgn_oracle
+from tests import pgn_slow_reader
 
 FOLDERS = ["sf0.01", "odd"]
 ROOT_FOLDER = "file:/srv/chess/raw/"
@@ -27,7 +27,7 @@ def test_scan_matches_character_reader(spark, data_root, sf):
     if not os.path.exists(f"{data_root}/{sf}/archive_files.parquet"):
         pytest.skip(f"no {sf} tables")
     files = _listed(data_root, sf)
-    expected = _by_key(pgn_oracle.scan(zip(files.file_name, files.content)))
+    expected = _by_key(pgn_slow_reader.scan(zip(files.file_name, files.content)))
     got = _by_key(r.asDict() for r in archives.pgn_scan(spark, f"{data_root}/{sf}").collect())
     assert set(got) == set(expected)
     diff = [k for k in expected if expected[k] != got[k]]
@@ -37,8 +37,8 @@ def test_scan_matches_character_reader(spark, data_root, sf):
 def test_scan_subsets(spark, data_root):
     sf = f"{data_root}/sf0.01"
     files = _listed(data_root, "sf0.01")
-    zstd = files[files.content.map(lambda b: b[:4] == pgn_oracle.MAGIC)]
-    expected = _by_key(pgn_oracle.scan(zip(zstd.file_name, zstd.content)))
+    zstd = files[files.content.map(lambda b: b[:4] == pgn_slow_reader.MAGIC)]
+    expected = _by_key(pgn_slow_reader.scan(zip(zstd.file_name, zstd.content)))
     got = _by_key(r.asDict() for r in archives.pgn_scan_zstd(spark, sf).collect())
     assert got == expected
     names = {r.file_name for r in archives.pgn_scan_zstd(spark, sf).select("file_name").distinct().collect()}
