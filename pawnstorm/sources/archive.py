@@ -24,23 +24,32 @@ from pawnstorm.sources.zstd_codec import ZSTD_MAGIC, zstd_decompress
 # line that ends in '"]' is a tag line. The look-behind comes after the line
 # break so that it is only tried at line breaks.
 GAME_SEPARATOR = r'\n(?<!"\][ \t]{0,64}\n)(?:[ \t]*\n)*(?=[ \t]*\[[A-Za-z0-9][A-Za-z0-9_+#=:-]*[ \t]+")'
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def _folder(folder: str) -> str:
     return folder if folder.endswith("/") else folder + "/"
 
 
+def file_name_of(path) -> Column:
+    """Last segment of a file URI, percent-decoded ('+' stays '+')."""
+    p = F.col(path) if isinstance(path, str) else path
+    return F.url_decode(F.replace(F.element_at(F.split(p, "/"), -1), F.lit("+"), F.lit("%2B")))
+
+
 def read_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """List a folder with the ``binaryFile`` source: path, file_name, length, content.
+    """Read a folder with the ``binaryFile`` source: path, file_name, length, content.
 
-    Names are percent-decoded from the path. Subfolders are not descended into.
+    Subfolders are not descended into. Spark's file scan skips empty files,
+    which hold no games; list a folder with ``archive_folder.list_folder``
+    when empty files must appear.
     """
     df = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "false")
         .load(folder)
     )
-    name = F.url_decode(F.replace(F.element_at(F.split(F.col("path"), "/"), -1), F.lit("+"), F.lit("%2B")))
-    return df.select("path", name.alias("file_name"), "modificationTime", "length", "content")
+    return df.select("path", file_name_of("path").alias("file_name"), "modificationTime", "length", "content")
 
 
 def listed_files(listing: DataFrame, folder: str) -> DataFrame:
@@ -83,7 +92,7 @@ def decode_archives(files: DataFrame, keep: tuple[str, ...] = ("file_name",)) ->
         )
     )
     raw = F.col("data").cast("string")
-    text = F.replace(F.regexp_replace(F.make_valid_utf8(raw), "^﻿", ""), F.lit("\r\n"), F.lit("\n"))
+    text = F.replace(F.regexp_replace(F.make_valid_utf8(raw), "^" + BYTE_ORDER_MARK, ""), F.lit("\r\n"), F.lit("\n"))
     return plain.unionByName(packed).select(
         *keep, "compressed", "complete",
         F.is_valid_utf8(raw).alias("valid_utf8"),

@@ -34,11 +34,6 @@ COMPRESSED_SUFFIXES = (".zst", ".zstd")
 BROADCAST_MAX_SPLITS = 200_000
 
 
-def _name_from_path(path):
-    """Percent-decoded last segment of a file URI."""
-    return F.url_decode(F.replace(F.element_at(F.split(path, "/"), -1), F.lit("+"), F.lit("%2B")))
-
-
 def _qualified(spark: SparkSession, folder: str) -> str:
     """The folder as the file sources write paths: scheme included, no trailing slash."""
     jvm = spark.sparkContext._jvm
@@ -61,15 +56,24 @@ def read_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
+def _restored(raw):
+    """(text of a file's first piece, text of any later piece): the later ones
+    lost the '[' that the cut consumed; a file's first piece may start with a
+    byte-order mark."""
+    as_first = F.regexp_replace(F.make_valid_utf8(raw), "^" + archive.BYTE_ORDER_MARK, "")
+    as_later = F.concat(F.lit("["), F.make_valid_utf8(raw))
+    return as_first, as_later
+
+
 def _marked(pieces: DataFrame) -> DataFrame:
     """Pieces with their text restored and flags for where games open.
 
     The flags are computed before the window from the raw piece, so that a
-    pass needing only the flags never carries the text through the shuffle.
+    pass that drops ``piece`` and ``text`` carries only flags through the
+    shuffle.
     """
     raw = F.col("piece")
-    as_first = F.regexp_replace(F.make_valid_utf8(raw), "^\ufeff", "")
-    as_later = F.concat(F.lit("["), F.make_valid_utf8(raw))
+    as_first, as_later = _restored(raw)
     flagged = pieces.select(
         "path", "block", "seq", "piece",
         as_first.rlike(TAG_START).alias("tag_if_first"),
@@ -91,7 +95,9 @@ def _marked(pieces: DataFrame) -> DataFrame:
         .otherwise(F.col("starts_tag") & F.lag("ends_context").over(w))
     )
     marked = marked.withColumn("opens", opens)
-    return marked.withColumn("local", F.sum(F.col("opens").cast("int")).over(w))
+    marked = marked.withColumn("local", F.sum(F.col("opens").cast("int")).over(w))
+    first, later = _restored(F.col("piece"))
+    return marked.withColumn("text", F.when(F.col("file_start"), first).otherwise(later))
 
 
 def _splits(marked: DataFrame) -> DataFrame:
@@ -129,14 +135,9 @@ def plain_records(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, lis
     """Game records of plain text files (path, game_no, record), and the paths
     that turned out to be zstd, whose rows are left out."""
     marked = _marked(read_pieces(spark, paths))
-    splits = _splits(marked.drop("piece")).persist()
+    splits = _splits(marked.drop("piece", "text")).persist()
     packed = [r.path for r in splits.filter("magic").select("path").distinct().collect()]
-    text = F.when(F.col("file_start"), F.regexp_replace(F.make_valid_utf8("piece"), "^\ufeff", "")).otherwise(
-        F.concat(F.lit("["), F.make_valid_utf8("piece")))
-    frags = (
-        marked.withColumn("text", text)
-        .groupBy("path", "block", "local").agg(_join_texts("seq").alias("text"))
-    )
+    frags = marked.groupBy("path", "block", "local").agg(_join_texts("seq").alias("text"))
     if packed:
         frags = frags.filter(~F.col("path").isin(packed))
     numbered = frags.join(_sized_broadcast(splits), ["path", "block"]).withColumn(
@@ -151,7 +152,8 @@ def plain_records(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, lis
         .agg(_join_texts("block").alias("record"))
     )
     records = whole.unionByName(joined).filter((F.col("game_no") > 0) & F.col("record").rlike(r"\S"))
-    return records.select("path", "game_no", F.replace("record", F.lit("\r\n"), F.lit("\n")).alias("record")), packed
+    lf = F.replace("record", F.lit("\r\n"), F.lit("\n")).alias("record")
+    return records.select("path", "game_no", lf), packed
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,11 +195,11 @@ def read_pgn_folder(spark: SparkSession, folder: str, listing: DataFrame | None
     parts, misnamed = [], []
     if plain:
         recs, misnamed = plain_records(spark, plain)
-        parts.append(recs.select(_name_from_path(F.col("path")).alias("file_name"), "game_no", "record"))
+        parts.append(recs.select(archive.file_name_of("path").alias("file_name"), "game_no", "record"))
     whole = named_packed + misnamed
     if whole:
         files = spark.read.format("binaryFile").load(whole).select(
-            _name_from_path(F.col("path")).alias("file_name"), "content")
+            archive.file_name_of("path").alias("file_name"), "content")
         recs = archive.game_records(archive.decode_archives(files))
         parts.append(recs.select("file_name", "game_no", "record"))
     if not parts:
