@@ -2,8 +2,10 @@
 
 A game record is the text of one game: tag lines ``[Name "value"]``, a blank
 line, then movetext. Everything here is lexical and runs inside the JVM:
-regular expressions split the header from the movetext and extract tags, and
-a higher-order ``aggregate`` drops side variations at any nesting depth.
+regular expressions split the header from the movetext, extract tags, strip
+comments, NAGs, move numbers and suffixes, and peel off nested variations; a
+higher-order ``aggregate`` that counts depth handles whatever nesting is
+left, so variations are dropped at any depth.
 """
 
 from pyspark.sql import Column
