@@ -40,7 +40,13 @@ def write_snapshot(keyed: DataFrame, out_dir: str, batch_id: int) -> None:
 
 def start_live_report(messages: DataFrame, out_dir: str, checkpoint: str,
                       trigger: str | None = None) -> StreamingQuery:
-    """Start the live report over a message stream."""
+    """Start the live report over a message stream.
+
+    The keyed counts are kept in ``spark.sql.shuffle.partitions`` state
+    partitions, fixed by the checkpoint when the query first starts. The
+    state is bounded by the key space, so start it with a modest partition
+    count rather than the width used for shuffling whole tables.
+    """
     keyed = (
         decode_messages(messages)
         .groupBy("game_type", "eco", "num_moves")
