@@ -34,7 +34,7 @@ def decode(content: bytes) -> str:
             pass
         content = out.getvalue()
     text = content.decode("utf-8", errors="replace")
-    if text.startswith("﻿"):
+    if text.startswith("\ufeff"):
         text = text[1:]
     return text.replace("\r\n", "\n")
 

@@ -55,3 +55,12 @@ def test_folder_ingest_matches_table_ingest(spark, data_root, scratch):
     ingest_job.archives_to_games(files, f"{scratch}/games_from_table")
     assert rows(spark.read.parquet(f"{scratch}/games").collect()) == rows(
         spark.read.parquet(f"{scratch}/games_from_table").collect())
+
+
+def test_read_listing_feeds_the_file_reader(spark, data_root, scratch):
+    folder = os.path.join(scratch, "raw")
+    _write_folder(data_root, "sf0.001", folder)
+    listing = archive.listed_files(archive.read_listing(spark, folder), "file:" + folder)
+    got = rows(archive.scan_archives(listing).collect())
+    table = spark.read.parquet(f"{data_root}/sf0.001/archive_files.parquet")
+    assert got == rows(archive.scan_archives(archive.listed_files(table, ROOT_FOLDER)).collect())

@@ -56,7 +56,7 @@ def test_plain_text(spark):
 
 
 def test_crlf_and_byte_order_mark(spark):
-    data = "﻿".encode() + TEXT.replace("\n", "\r\n").encode()
+    data = "\ufeff".encode() + TEXT.replace("\n", "\r\n").encode()
     assert _scan(spark, [("b.pgn", data)]) == _expect("b.pgn")
 
 
