@@ -4,16 +4,15 @@ Plain files are read with the ``text`` source cut at every ``"\\n["``, so a
 single multi-gigabyte archive is read by as many tasks as it has splits. The
 pieces are turned back into games without ever gathering a whole file:
 
-1. One shuffle clusters the pieces by (file, split). Within a split, a window
+1. A shuffle clusters the pieces by (file, split). Within a split, a window
    marks the pieces that open a game (a tag line after a non-tag line) and
-   groups them into fragments: whole games, plus at most a head (the pieces
-   before the first opening, which may continue the previous split's last
-   game) and a tail (the last game, which may continue into the next split).
-2. A table with one row per split, far smaller than the data, tells whether
-   each head opens a game or continues one, and gives each split the number
-   of games before it, so every fragment gets its game number.
-3. Only heads and tails take a second, small shuffle to be joined into whole
-   games; the rest are already whole.
+   counts the openings so far. The pieces before a split's first opening
+   (its head) may continue the previous split's last game.
+2. A table with one row per split, far smaller than the data and built from
+   the flags alone, tells whether each head opens a game or continues one,
+   and gives each split the number of games before it; joined back by
+   broadcast when its size allows, it gives every piece its game number.
+3. A second shuffle groups the pieces by (file, game) and joins them in order.
 
 Files that are zstd, whatever their names, are decompressed one file per task
 (a zstd frame is sequential) and split like the table path. The rules for
@@ -126,32 +125,30 @@ def _sized_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_MAX_SPLITS else df
 
 
-def _join_texts(order: str):
-    ordered = F.array_sort(F.collect_list(F.struct(order, "text")))
-    return F.array_join(F.transform(ordered, lambda s: s["text"]), "\n")
-
-
 def plain_records(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, list[str]]:
     """Game records of plain text files (path, game_no, record), and the paths
-    that turned out to be zstd, whose rows are left out."""
+    that turned out to be zstd, whose rows are left out.
+
+    The text crosses two shuffles: by split, for the window that finds where
+    games open, and by game, to join a game's pieces in order.
+    """
     marked = _marked(read_pieces(spark, paths))
     splits = _splits(marked.drop("piece", "text")).persist()
     packed = [r.path for r in splits.filter("magic").select("path").distinct().collect()]
-    frags = marked.groupBy("path", "block", "local").agg(_join_texts("seq").alias("text"))
+    pieces = marked.select("path", "block", "seq", "local", "text")
     if packed:
-        frags = frags.filter(~F.col("path").isin(packed))
-    numbered = frags.join(_sized_broadcast(splits), ["path", "block"]).withColumn(
-        "game_no",
-        (F.col("before") + F.col("local") + F.col("head_opens").cast("int")).cast("int"),
-    )
-    boundary = (F.col("local") == 0) | (F.col("local") == F.col("games"))
-    whole = numbered.filter(~boundary).select("path", "game_no", F.col("text").alias("record"))
-    joined = (
-        numbered.filter(boundary)
+        pieces = pieces.filter(~F.col("path").isin(packed))
+    numbered = pieces.join(_sized_broadcast(splits.select("path", "block", "before", "head_opens")),
+                           ["path", "block"])
+    game_no = (F.col("before") + F.col("local") + F.col("head_opens").cast("int")).cast("int")
+    ordered = F.array_sort(F.collect_list(F.struct("block", "seq", "text")))
+    records = (
+        numbered.withColumn("game_no", game_no)
+        .filter(F.col("game_no") > 0)
         .groupBy("path", "game_no")
-        .agg(_join_texts("block").alias("record"))
+        .agg(F.array_join(F.transform(ordered, lambda s: s["text"]), "\n").alias("record"))
+        .filter(F.col("record").rlike(r"\S"))
     )
-    records = whole.unionByName(joined).filter((F.col("game_no") > 0) & F.col("record").rlike(r"\S"))
     lf = F.replace("record", F.lit("\r\n"), F.lit("\n")).alias("record")
     return records.select("path", "game_no", lf), packed
 
