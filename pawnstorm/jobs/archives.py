@@ -16,7 +16,7 @@ from pawnstorm.sources.topics import TopicTransport
 def archive_listing(spark, tables_dir):
     """Regular files directly inside the archive folder."""
     listing = spark.read.parquet(tables.table_path(tables_dir, "archive_files"))
-    return archive.listed_files(listing, tables.ARCHIVE_FOLDER).select("path", "file_name")
+    return archive.listed_files(listing, tables.archive_folder(spark)).select("path", "file_name")
 
 
 def classify_source(spark, tables_dir):
