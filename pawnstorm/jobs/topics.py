@@ -60,10 +60,15 @@ def stream_resume(spark, tables_dir):
     return read_games(spark, f"{work}/games", GAMES_TABLE_SCHEMA)
 
 
-def _live(spark, tables_dir, name):
+def _live(spark, tables_dir, name, every_table=False):
+    """Run the live report over all recorded messages and read one table of its
+    last snapshot. The whole report is kept only for the comparison frame; the
+    other queries keep just the table they return."""
     work = new_workspace(spark, "live")
     stream = recorded_messages_stream(spark, tables.table_path(tables_dir, "game_messages"))
-    q = live_report.start_live_report(stream, f"{work}/report", f"{work}/checkpoint", trigger="availableNow")
+    names = None if every_table else [name]
+    q = live_report.start_live_report(stream, f"{work}/report", f"{work}/checkpoint", trigger="availableNow",
+                                      tables=names)
     q.awaitTermination()
     table = live_report.read_report_table(spark, f"{work}/report", name)
     if table is None:
@@ -74,7 +79,7 @@ def _live(spark, tables_dir, name):
 
 def live_report_comparison(spark, tables_dir):
     """Live comparison frame after all recorded messages."""
-    return _live(spark, tables_dir, "report_comparison")
+    return _live(spark, tables_dir, "report_comparison", every_table=True)
 
 
 def live_cohort_kpis(spark, tables_dir):

@@ -23,14 +23,17 @@ SNAPSHOT_PREFIX = "batch="
 DONE_MARKER = "_COMPLETE"
 
 
-def write_snapshot(keyed: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Write every report table computed from keyed counts under ``batch=<id>``."""
+def write_snapshot(keyed: DataFrame, out_dir: str, batch_id: int,
+                   names: list[str] | None = None) -> None:
+    """Write the report tables ``names`` (all by default), computed from keyed
+    counts, under ``batch=<id>``."""
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         keyed.count()
         base = f"{out_dir}/{SNAPSHOT_PREFIX}{batch_id}"
         tables = report.report_tables(keyed, weight="weight")
-        write_tables({f"{base}/{name}": table for name, table in tables.items()})
+        chosen = tables if names is None else {n: tables[n] for n in names}
+        write_tables({f"{base}/{name}": table for name, table in chosen.items()})
         spark = keyed.sparkSession
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
             f"{base}/{DONE_MARKER}")
@@ -39,13 +42,14 @@ def write_snapshot(keyed: DataFrame, out_dir: str, batch_id: int) -> None:
 
 
 def start_live_report(messages: DataFrame, out_dir: str, checkpoint: str,
-                      trigger: str | None = None) -> StreamingQuery:
+                      trigger: str | None = None, tables: list[str] | None = None) -> StreamingQuery:
     """Start the live report over a message stream.
 
     The keyed counts are kept in ``spark.sql.shuffle.partitions`` state
     partitions, fixed by the checkpoint when the query first starts. The
     state is bounded by the key space, so start it with a modest partition
-    count rather than the width used for shuffling whole tables.
+    count rather than the width used for shuffling whole tables. ``tables``
+    names the report tables to keep current (all of them by default).
     """
     keyed = (
         decode_messages(messages)
@@ -55,7 +59,7 @@ def start_live_report(messages: DataFrame, out_dir: str, checkpoint: str,
     writer = (
         keyed.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_snapshot(df, out_dir, batch_id))
+        .foreachBatch(lambda df, batch_id: write_snapshot(df, out_dir, batch_id, tables))
     )
     return _trigger(writer, trigger).start()
 
