@@ -2,17 +2,20 @@
 
 Plain files are read with the ``text`` source cut at every ``"\\n["``, so a
 single multi-gigabyte archive is read by as many tasks as it has splits. The
-pieces are turned back into games without ever gathering a whole file:
-
-1. A shuffle clusters the pieces by (file, split). Within a split, a window
-   marks the pieces that open a game (a tag line after a non-tag line) and
-   counts the openings so far. The pieces before a split's first opening
-   (its head) may continue the previous split's last game.
-2. A table with one row per split, far smaller than the data and built from
-   the flags alone, tells whether each head opens a game or continues one,
-   and gives each split the number of games before it; joined back by
-   broadcast when its size allows, it gives every piece its game number.
-3. A second shuffle groups the pieces by (file, game) and joins them in order.
+pieces are turned back into games without ever gathering a whole file, and
+without shuffling the text that lies inside a split:
+
+1. Each scan task walks its pieces in file order (Arrow batches through
+   ``mapInArrow``; the tag-line tests run in the JVM before that) and joins
+   the pieces of every game it holds. A split's head (the pieces before its
+   first opening) and its last game may continue across the split boundary,
+   so those two are marked as edges.
+2. A table with one row per split, far smaller than the data and built by the
+   same walk without the text, tells whether each head opens a game or
+   continues one, and gives each split the number of games before it; joined
+   back by broadcast when its size allows, it gives every game its number.
+3. Only the edges, at most two records per split, are shuffled, to join the
+   parts of games that straddle a boundary.
 
 Files that are zstd, whatever their names, are decompressed one file per task
 (a zstd frame is sequential) and split like the table path. The rules for
@@ -22,6 +25,9 @@ readers give the same games.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +38,13 @@ TAG_START = r'^[ \t]*\[[A-Za-z0-9][A-Za-z0-9_+#=:-]*[ \t]+"'
 COMPRESSED_SUFFIXES = (".zst", ".zstd")
 BROADCAST_MAX_SPLITS = 200_000
 
+GROUP_SCHEMA = "path string, block long, local int, edge boolean, text string"
+SPLIT_SCHEMA = "path string, block long, games int, head_tag boolean, last_ends_context boolean, magic boolean"
+_GROUP_ARROW = pa.schema([("path", pa.string()), ("block", pa.int64()), ("local", pa.int32()),
+                          ("edge", pa.bool_()), ("text", pa.string())])
+_SPLIT_ARROW = pa.schema([("path", pa.string()), ("block", pa.int64()), ("games", pa.int32()),
+                          ("head_tag", pa.bool_()), ("last_ends_context", pa.bool_()), ("magic", pa.bool_())])
+
 
 def _qualified(spark: SparkSession, folder: str) -> str:
     """The folder as the file sources write paths: scheme included, no trailing slash."""
@@ -42,72 +55,104 @@ def _qualified(spark: SparkSession, folder: str) -> str:
 
 
 def read_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Pieces of plain files cut at each line that starts with '[', in file order.
+    """Pieces of plain files cut at each line that starts with '[', in file
+    order within each split, with the tests the walk needs.
 
-    ``seq`` orders the pieces of one split; ``block`` is the split's offset.
+    ``block`` is the split's offset in its file. ``piece`` is the text with
+    bad bytes replaced; the cut consumed the '[' of every piece but a file's
+    first, which may instead start with a byte-order mark.
     """
-    raw = spark.read.option("lineSep", PIECE_SEPARATOR).text(paths)
-    return raw.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("seq"),
-        F.col("value").alias("piece"),
-    )
-
-
-def _restored(raw):
-    """(text of a file's first piece, text of any later piece): the later ones
-    lost the '[' that the cut consumed; a file's first piece may start with a
-    byte-order mark."""
+    raw = F.col("value")
     as_first = F.regexp_replace(F.make_valid_utf8(raw), "^" + archive.BYTE_ORDER_MARK, "")
     as_later = F.concat(F.lit("["), F.make_valid_utf8(raw))
-    return as_first, as_later
-
-
-def _marked(pieces: DataFrame) -> DataFrame:
-    """Pieces with their text restored and flags for where games open.
-
-    The flags are computed before the window from the raw piece, so that a
-    pass that drops ``piece`` and ``text`` carries only flags through the
-    shuffle.
-    """
-    raw = F.col("piece")
-    as_first, as_later = _restored(raw)
-    flagged = pieces.select(
-        "path", "block", "seq", "piece",
+    return spark.read.option("lineSep", PIECE_SEPARATOR).text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.make_valid_utf8(raw).alias("piece"),
         as_first.rlike(TAG_START).alias("tag_if_first"),
         as_later.rlike(TAG_START).alias("tag_if_later"),
         raw.contains("\n").alias("has_break"),
-        (F.substring(raw.cast("binary"), 1, 4) == F.lit(bytearray(archive.ZSTD_MAGIC))).alias("magic"),
         raw.rlike(r"\S").alias("non_blank"),
+        (F.substring(raw.cast("binary"), 1, 4) == F.lit(bytearray(archive.ZSTD_MAGIC))).alias("magic"),
     )
-    w = Window.partitionBy("path", "block").orderBy("seq")
-    split_start = F.row_number().over(w) == 1
-    file_start = (F.col("block") == 0) & split_start
-    starts_tag = F.when(file_start, F.col("tag_if_first")).otherwise(F.col("tag_if_later"))
-    marked = flagged.select(
-        "*", split_start.alias("split_start"), file_start.alias("file_start"), starts_tag.alias("starts_tag"),
-    ).withColumn("ends_context", F.col("has_break") | ~F.col("starts_tag"))
-    opens = (
-        F.when(F.col("file_start"), F.col("non_blank"))
-        .when(F.col("split_start"), F.lit(False))
-        .otherwise(F.col("starts_tag") & F.lag("ends_context").over(w))
-    )
-    marked = marked.withColumn("opens", opens)
-    marked = marked.withColumn("local", F.sum(F.col("opens").cast("int")).over(w))
-    first, later = _restored(F.col("piece"))
-    return marked.withColumn("text", F.when(F.col("file_start"), first).otherwise(later))
 
 
-def _splits(marked: DataFrame) -> DataFrame:
+def _walk(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
+    """Walk one task's pieces in order, split by split.
+
+    A game opens at a tag piece after a piece that ends a context (it holds a
+    line break, or is not a tag line); at a file's first piece, any non-blank
+    text opens one. At a split's first piece nothing opens here: whether the
+    head continues the previous split's last game is decided from the split
+    table. With ``with_text`` the walk yields the joined text of every group
+    of pieces (GROUP_SCHEMA), else one row per split (SPLIT_SCHEMA).
+    """
+    key = None
+    local = 0
+    parts: list[str] = []
+    prev_ends = False
+    head_tag = magic = False
+    schema = _GROUP_ARROW if with_text else _SPLIT_ARROW
+    out = {name: [] for name in schema.names}
+
+    def close_group(edge: bool) -> None:
+        if with_text and parts:
+            out["path"].append(key[0])
+            out["block"].append(key[1])
+            out["local"].append(local)
+            out["edge"].append(edge)
+            out["text"].append("\n".join(parts))
+
+    def close_split() -> None:
+        close_group(True)
+        if not with_text:
+            for name, value in zip(out, (key[0], key[1], local, head_tag, prev_ends, magic)):
+                out[name].append(value)
+
+    for batch in batches:
+        cols = batch.to_pydict()
+        texts = cols["piece"] if with_text else None
+        for i, path in enumerate(cols["path"]):
+            block = cols["block"][i]
+            split_start = key != (path, block)
+            if split_start:
+                if key is not None:
+                    close_split()
+                key, local, parts = (path, block), 0, []
+            file_start = split_start and block == 0
+            starts_tag = cols["tag_if_first"][i] if file_start else cols["tag_if_later"][i]
+            if split_start:
+                head_tag, magic = starts_tag, file_start and cols["magic"][i]
+                opens = file_start and cols["non_blank"][i]
+            else:
+                opens = starts_tag and prev_ends
+            if opens:
+                close_group(local == 0)
+                local, parts = local + 1, []
+            if with_text:
+                piece = texts[i]
+                parts.append(piece.removeprefix(archive.BYTE_ORDER_MARK) if file_start else "[" + piece)
+            prev_ends = cols["has_break"][i] or not starts_tag
+        if any(out.values()):
+            yield pa.RecordBatch.from_pydict(out, schema=schema)
+            out = {name: [] for name in out}
+    if key is not None:
+        close_split()
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _walk(batches, True)
+
+
+def _split_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _walk(batches, False)
+
+
+def _splits(pieces: DataFrame) -> DataFrame:
     """One row per split: games opened in it, whether its head opens a game,
     games in earlier splits of the file, and whether the file is zstd."""
-    per_split = marked.groupBy("path", "block").agg(
-        F.max("local").alias("games"),
-        F.min_by("starts_tag", "seq").alias("head_tag"),
-        F.max_by("ends_context", "seq").alias("last_ends_context"),
-        F.max(F.col("file_start") & F.col("magic")).alias("magic"),
-    )
+    per_split = pieces.drop("piece").mapInArrow(_split_rows, SPLIT_SCHEMA)
     w = Window.partitionBy("path").orderBy("block")
     head_opens = (
         (F.col("block") > 0)
@@ -129,26 +174,27 @@ def plain_records(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, lis
     """Game records of plain text files (path, game_no, record), and the paths
     that turned out to be zstd, whose rows are left out.
 
-    The text crosses two shuffles: by split, for the window that finds where
-    games open, and by game, to join a game's pieces in order.
+    The files are scanned twice, once for the split table and once for the
+    text; only the edge records of each split are shuffled.
     """
-    marked = _marked(read_pieces(spark, paths))
-    splits = _splits(marked.drop("piece", "text")).persist()
+    pieces = read_pieces(spark, paths)
+    splits = _splits(pieces).persist()
     packed = [r.path for r in splits.filter("magic").select("path").distinct().collect()]
-    pieces = marked.select("path", "block", "seq", "local", "text")
     if packed:
         pieces = pieces.filter(~F.col("path").isin(packed))
-    numbered = pieces.join(_sized_broadcast(splits.select("path", "block", "before", "head_opens")),
+    groups = pieces.mapInArrow(_groups, GROUP_SCHEMA)
+    numbered = groups.join(_sized_broadcast(splits.select("path", "block", "before", "head_opens")),
                            ["path", "block"])
     game_no = (F.col("before") + F.col("local") + F.col("head_opens").cast("int")).cast("int")
-    ordered = F.array_sort(F.collect_list(F.struct("block", "seq", "text")))
-    records = (
-        numbered.withColumn("game_no", game_no)
-        .filter(F.col("game_no") > 0)
+    numbered = numbered.withColumn("game_no", game_no).filter(F.col("game_no") > 0)
+    inner = numbered.filter(~F.col("edge")).select("path", "game_no", F.col("text").alias("record"))
+    ordered = F.array_sort(F.collect_list(F.struct("block", "local", "text")))
+    stitched = (
+        numbered.filter(F.col("edge"))
         .groupBy("path", "game_no")
         .agg(F.array_join(F.transform(ordered, lambda s: s["text"]), "\n").alias("record"))
-        .filter(F.col("record").rlike(r"\S"))
     )
+    records = inner.unionByName(stitched).filter(F.col("record").rlike(r"\S"))
     lf = F.replace("record", F.lit("\r\n"), F.lit("\n")).alias("record")
     return records.select("path", "game_no", lf), packed
 
