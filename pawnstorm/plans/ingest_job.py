@@ -52,9 +52,9 @@ def ingest_folder(spark: SparkSession, folder: str, transport: TopicTransport, w
     never opened.
     """
     routed_files = ingest.routed_files(archive_folder.list_folder(spark, folder))
-    records = archive_folder.read_pgn_folder(spark, folder, routed_files.select("path", "file_name"))
-    routed = ingest.route_parsed(archive.parse_games(records))
-    return publish_routed(spark, routed, routed_files, transport, work_dir)
+    with archive_folder.folder_records(spark, folder, routed_files.select("path", "file_name")) as records:
+        routed = ingest.route_parsed(archive.parse_games(records))
+        return publish_routed(spark, routed, routed_files, transport, work_dir)
 
 
 def archives_to_games(files: DataFrame, games_path: str) -> None:
@@ -65,6 +65,6 @@ def archives_to_games(files: DataFrame, games_path: str) -> None:
 def folder_to_games(spark: SparkSession, folder: str, games_path: str) -> None:
     """Write the games table straight from an archive folder, skipping the topics."""
     routed_files = ingest.routed_files(archive_folder.list_folder(spark, folder))
-    records = archive_folder.read_pgn_folder(spark, folder, routed_files.select("path", "file_name"))
-    games = ingest.games_from_routed(ingest.route_parsed(archive.parse_games(records)))
-    games.write.mode("overwrite").parquet(games_path)
+    with archive_folder.folder_records(spark, folder, routed_files.select("path", "file_name")) as records:
+        games = ingest.games_from_routed(ingest.route_parsed(archive.parse_games(records)))
+        games.write.mode("overwrite").parquet(games_path)

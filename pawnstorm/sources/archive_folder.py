@@ -10,8 +10,8 @@ without shuffling the text that lies inside a split:
    the pieces of every game it holds. A split's head (the pieces before its
    first opening) and its last game may continue across the split boundary,
    so those two are marked as edges.
-2. A table with one row per split, far smaller than the data and built by the
-   same walk without the text, tells whether each head opens a game or
+2. A table with one row per split, far smaller than the data and taken from
+   the summary that the walk puts on each split's last group, tells whether each head opens a game or
    continues one, and gives each split the number of games before it; joined
    back by broadcast when its size allows, it gives every game its number.
 3. Only the edges, at most two records per split, are shuffled, to join the
@@ -26,8 +26,10 @@ readers give the same games.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,13 +40,15 @@ TAG_START = r'^[ \t]*\[[A-Za-z0-9][A-Za-z0-9_+#=:-]*[ \t]+"'
 COMPRESSED_SUFFIXES = (".zst", ".zstd")
 BROADCAST_MAX_SPLITS = 200_000
 
-GROUP_SCHEMA = "path string, block long, local int, edge boolean, text string"
-SPLIT_SCHEMA = "path string, block long, games int, head_tag boolean, last_ends_context boolean, magic boolean"
-_GROUP_ARROW = pa.schema([("path", pa.string()), ("block", pa.int64()), ("local", pa.int32()),
-                          ("edge", pa.bool_()), ("text", pa.string())])
-_SPLIT_ARROW = pa.schema([("path", pa.string()), ("block", pa.int64()), ("games", pa.int32()),
-                          ("head_tag", pa.bool_()), ("last_ends_context", pa.bool_()), ("magic", pa.bool_())])
-
+# A group of pieces: a split's head (local 0) or one of its games. The last
+# group of each split also carries the split's summary.
+GROUP_SCHEMA = ("path string, block long, local int, edge boolean, text string, "
+                "split_end boolean, games int, head_tag boolean, last_ends_context boolean, magic boolean")
+_GROUP_ARROW = pa.schema([
+    ("path", pa.string()), ("block", pa.int64()), ("local", pa.int32()), ("edge", pa.bool_()),
+    ("text", pa.string()), ("split_end", pa.bool_()), ("games", pa.int32()), ("head_tag", pa.bool_()),
+    ("last_ends_context", pa.bool_()), ("magic", pa.bool_()),
+])
 
 def _qualified(spark: SparkSession, folder: str) -> str:
     """The folder as the file sources write paths: scheme included, no trailing slash."""
@@ -77,47 +81,38 @@ def read_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
     )
 
 
-def _walk(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.RecordBatch]:
-    """Walk one task's pieces in order, split by split.
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk one task's pieces in order, split by split, and yield the joined
+    text of every group of pieces (GROUP_SCHEMA).
 
     A game opens at a tag piece after a piece that ends a context (it holds a
     line break, or is not a tag line); at a file's first piece, any non-blank
     text opens one. At a split's first piece nothing opens here: whether the
     head continues the previous split's last game is decided from the split
-    table. With ``with_text`` the walk yields the joined text of every group
-    of pieces (GROUP_SCHEMA), else one row per split (SPLIT_SCHEMA).
+    table. A split's head and its last group are edges.
     """
     key = None
     local = 0
     parts: list[str] = []
     prev_ends = False
     head_tag = magic = False
-    schema = _GROUP_ARROW if with_text else _SPLIT_ARROW
-    out = {name: [] for name in schema.names}
-
-    def close_group(edge: bool) -> None:
-        if with_text and parts:
-            out["path"].append(key[0])
-            out["block"].append(key[1])
-            out["local"].append(local)
-            out["edge"].append(edge)
-            out["text"].append("\n".join(parts))
-
-    def close_split() -> None:
-        close_group(True)
-        if not with_text:
-            for name, value in zip(out, (key[0], key[1], local, head_tag, prev_ends, magic)):
-                out[name].append(value)
+    out = {name: [] for name in _GROUP_ARROW.names}
+
+    def close_group(edge: bool, summary: tuple | None = None) -> None:
+        if not parts:
+            return
+        values = (key[0], key[1], local, edge, "\n".join(parts), summary is not None) + (summary or (None,) * 4)
+        for name, value in zip(out, values):
+            out[name].append(value)
 
     for batch in batches:
         cols = batch.to_pydict()
-        texts = cols["piece"] if with_text else None
         for i, path in enumerate(cols["path"]):
             block = cols["block"][i]
             split_start = key != (path, block)
             if split_start:
                 if key is not None:
-                    close_split()
+                    close_group(True, (local, head_tag, prev_ends, magic))
                 key, local, parts = (path, block), 0, []
             file_start = split_start and block == 0
             starts_tag = cols["tag_if_first"][i] if file_start else cols["tag_if_later"][i]
@@ -129,30 +124,21 @@ def _walk(batches: Iterator[pa.RecordBatch], with_text: bool) -> Iterator[pa.Rec
             if opens:
                 close_group(local == 0)
                 local, parts = local + 1, []
-            if with_text:
-                piece = texts[i]
-                parts.append(piece.removeprefix(archive.BYTE_ORDER_MARK) if file_start else "[" + piece)
+            piece = cols["piece"][i]
+            parts.append(piece.removeprefix(archive.BYTE_ORDER_MARK) if file_start else "[" + piece)
             prev_ends = cols["has_break"][i] or not starts_tag
-        if any(out.values()):
-            yield pa.RecordBatch.from_pydict(out, schema=schema)
+        if out["path"]:
+            yield pa.RecordBatch.from_pydict(out, schema=_GROUP_ARROW)
             out = {name: [] for name in out}
     if key is not None:
-        close_split()
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
-
-
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _walk(batches, True)
-
+        close_group(True, (local, head_tag, prev_ends, magic))
+        yield pa.RecordBatch.from_pydict(out, schema=_GROUP_ARROW)
 
-def _split_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _walk(batches, False)
 
-
-def _splits(pieces: DataFrame) -> DataFrame:
+def _splits(groups: DataFrame) -> DataFrame:
     """One row per split: games opened in it, whether its head opens a game,
     games in earlier splits of the file, and whether the file is zstd."""
-    per_split = pieces.drop("piece").mapInArrow(_split_rows, SPLIT_SCHEMA)
+    per_split = groups.filter("split_end").select("path", "block", "games", "head_tag", "last_ends_context", "magic")
     w = Window.partitionBy("path").orderBy("block")
     head_opens = (
         (F.col("block") > 0)
@@ -170,21 +156,26 @@ def _sized_broadcast(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_MAX_SPLITS else df
 
 
-def plain_records(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, list[str]]:
+def plain_records(spark: SparkSession, paths: list[str],
+                  cached: list[DataFrame] | None = None) -> tuple[DataFrame, list[str]]:
     """Game records of plain text files (path, game_no, record), and the paths
     that turned out to be zstd, whose rows are left out.
 
-    The files are scanned twice, once for the split table and once for the
-    text; only the edge records of each split are shuffled.
+    The files are scanned and walked once; the walked groups are kept in
+    executor storage (memory, spilling to disk) because the split table, the
+    inner games and the edges all read them. Only the edges are shuffled.
+    The kept frames are added to ``cached``, for the caller to release once
+    the records are written.
     """
-    pieces = read_pieces(spark, paths)
-    splits = _splits(pieces).persist()
+    groups = read_pieces(spark, paths).mapInArrow(_walk, GROUP_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    splits = _splits(groups).persist()
+    if cached is not None:
+        cached.extend([groups, splits])
     packed = [r.path for r in splits.filter("magic").select("path").distinct().collect()]
     if packed:
-        pieces = pieces.filter(~F.col("path").isin(packed))
-    groups = pieces.mapInArrow(_groups, GROUP_SCHEMA)
-    numbered = groups.join(_sized_broadcast(splits.select("path", "block", "before", "head_opens")),
-                           ["path", "block"])
+        groups = groups.filter(~F.col("path").isin(packed))
+    numbered = groups.select("path", "block", "local", "edge", "text").join(
+        _sized_broadcast(splits.select("path", "block", "before", "head_opens")), ["path", "block"])
     game_no = (F.col("before") + F.col("local") + F.col("head_opens").cast("int")).cast("int")
     numbered = numbered.withColumn("game_no", game_no).filter(F.col("game_no") > 0)
     inner = numbered.filter(~F.col("edge")).select("path", "game_no", F.col("text").alias("record"))
@@ -222,14 +213,17 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return listing.filter(~F.col("file_name").startswith("."))
 
 
-def read_pgn_folder(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> DataFrame:
+def read_pgn_folder(spark: SparkSession, folder: str, listing: DataFrame | None = None,
+                    cached: list[DataFrame] | None = None) -> DataFrame:
     """Game records of every regular file directly in ``folder``: file_name, game_no, record.
 
     ``listing`` (path, file_name), when given, restricts the read to those
     files, so that files a job does not need are never opened. Files whose
     names end in a zstd suffix, and plain-named files that turn out to be
     zstd, are read whole through the binary file source and decoded by
-    content; every other file is read split by split.
+    content; every other file is read split by split. Frames kept in
+    executor storage for the read are added to ``cached``; jobs that write
+    the records use :func:`folder_records`, which releases them.
     """
     listing = list_folder(spark, folder) if listing is None else listing
     paths = [r.path for r in listing.select("path").collect()]
@@ -237,7 +231,7 @@ def read_pgn_folder(spark: SparkSession, folder: str, listing: DataFrame | None
     plain = [p for p in paths if p not in set(named_packed)]
     parts, misnamed = [], []
     if plain:
-        recs, misnamed = plain_records(spark, plain)
+        recs, misnamed = plain_records(spark, plain, cached)
         parts.append(recs.select(archive.file_name_of("path").alias("file_name"), "game_no", "record"))
     whole = named_packed + misnamed
     if whole:
@@ -253,6 +247,22 @@ def read_pgn_folder(spark: SparkSession, folder: str, listing: DataFrame | None
     return out
 
 
+@contextmanager
+def folder_records(spark: SparkSession, folder: str, listing: DataFrame | None = None) -> Iterator[DataFrame]:
+    """:func:`read_pgn_folder` for a job that consumes the records inside the
+    ``with`` block; the frames kept for the read are released on exit."""
+    cached: list[DataFrame] = []
+    try:
+        yield read_pgn_folder(spark, folder, listing, cached)
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
 def scan_pgn_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed games of an archive folder: file_name, game_no and the thirteen fields."""
+    """Parsed games of an archive folder: file_name, game_no and the thirteen fields.
+
+    The walked pieces stay in executor storage until the session's cache is
+    cleared; jobs that write the games read through :func:`folder_records`.
+    """
     return archive.parse_games(read_pgn_folder(spark, folder))
