@@ -162,7 +162,7 @@ class Encoder:
         words = [WORD_ALONE.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.known) > self.REMEMBERED:
             self.known, self.differ, self.lossy = {}, set(), set()
-        new = list({w for ws in words for w in ws if w not in self.known})
+        new = list(set().union(*words).difference(self.known))
         ids = [e.ids for e in self.words.encode_batch_fast(new, add_special_tokens=False)]
         self.known.update(zip(new, (array("i", i).tobytes() for i in ids)))
         spoken = [w[1:].replace(SPACE, " ") for w in new]
