@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawnstorm.llm.storage import Scratch, table
+from pawnstorm.llm.storage import Scratch, bind, table
 
 SHINGLE = 5  # words
 SIMILARITY = 0.8
@@ -90,10 +90,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     per_doc = places.groupBy("doc_id", "copy").agg(F.collect_list(F.struct("item_id", "version", "n", "start")).alias("places"))
     per_doc = per_doc.withColumnsRenamed({"doc_id": "id", "copy": "of"})
     same_doc = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("of"))
-    windows = (docs.join(per_doc, same_doc).withColumn("words", words_in(F.col("text")))
-               .select("doc_id", "copy", F.explode(F.transform("places", lambda p: F.struct(
-                   p["item_id"].alias("item_id"), p["version"].alias("version"), p["start"].alias("start"),
-                   F.slice("words", p["start"] + 1, p["n"]).alias("window")))).alias("w")).select("doc_id", "copy", "w.*"))
+    cut = bind(words_in(F.col("text")), lambda words: F.transform("places", lambda p: F.struct(
+        p["item_id"].alias("item_id"), p["version"].alias("version"), p["start"].alias("start"),
+        F.slice(words, p["start"] + 1, p["n"]).alias("window"))))
+    windows = docs.join(per_doc, same_doc).select("doc_id", "copy", cut.alias("cut")).select("doc_id", "copy", F.inline("cut"))
     windows = scratch.save(windows.distinct().withColumn("print", simhash(F.col("window"))))
 
     item = ["item_id", "version"]

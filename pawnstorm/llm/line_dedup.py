@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pawnstorm.llm.storage import Scratch, table
+from pawnstorm.llm.storage import Scratch, bind, table
 
 #: Lines of fewer words must be equal to count as repeated: one word is too much of them.
 MIN_WORDS = 10
@@ -35,7 +35,8 @@ def _half(n: Column) -> Column:
 
 def _marks(docs: DataFrame) -> DataFrame:
     """One row for each line that is not blank: where it is, its hash, and hashes of its halves if it is long enough."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.split("text", "\n").alias("lines"))
+    lines = texts.select("doc_id", "copy", F.posexplode("lines").alias("line_no", "line"))
     lines = lines.filter(F.trim(F.regexp_replace("line", r"^\s+", "")) != "").withColumn("words", F.split("line", " "))
     n = F.size("words")
     sizes = F.array_distinct(F.array(_half(n), _half(n + 1)))
@@ -48,7 +49,8 @@ def _marks(docs: DataFrame) -> DataFrame:
 
 def _variants(lines: DataFrame) -> DataFrame:
     """All variants of ``lines``: a hash, the words before and after the place, and whether a word was taken out."""
-    words = lines.select(*LINE, F.size(F.split("line", " ")).alias("n"), F.posexplode(F.split("line", " ")).alias("i", "word"))
+    words = lines.select(*LINE, F.split("line", " ").alias("words")).withColumn("n", F.size("words"))
+    words = words.select(*LINE, "n", F.posexplode("words").alias("i", "word"))
     one = Window.partitionBy(*LINE)
     before = one.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
     # Sums of hashes of words with their places, counted from the start and from the end.
@@ -82,19 +84,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "line-dedup")
     place = F.struct(*LINE)
     marks = scratch.save(_marks(docs.select("doc_id", "text")))
-    firsts = scratch.save(marks.groupBy("hash", "hash2").agg(F.min(place).alias("first"), F.first("halves").alias("halves"), F.count("*").alias("n")))
-    equal = (marks.join(firsts.filter("n > 1").select("hash", "hash2", "first"), ["hash", "hash2"])
-             .filter(place > F.col("first")).select(*LINE))
-
-    halves = firsts.select("first.*", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).filter("n > 1")
-    near = halves.join(shared, "half").select(*LINE).distinct()
+    line = ["hash", "hash2"]
+    twice = marks.groupBy(*line).agg(F.count("*").alias("n")).filter("n > 1").select(*line)
+    same = scratch.save(marks.select(*LINE, *line).join(twice, line))
+    first = same.groupBy(*line).agg(F.min(place).alias("first"))
+    equal = scratch.save(same.join(first, line).filter(place > F.col("first")).select(*LINE))
+
+    halves = marks.select("hash", F.explode("halves").alias("half"))
+    shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).filter("a <> b").select("half")
+    near = marks.select(*LINE, "hash").join(halves.join(shared, "half").select("hash").distinct(), "hash").select(*LINE)
+    near = near.join(equal.select(F.struct(*LINE).alias("gone")), place.eqNullSafe(F.col("gone")), "left_anti")
     wanted = near.groupBy("doc_id", "copy").agg(F.collect_list("line_no").alias("wanted"))
     texts = docs.select("doc_id", F.xxhash64("text").alias("copy"), "text").join(
         wanted.withColumnRenamed("doc_id", "id").withColumnRenamed("copy", "of"),
         F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("copy") == F.col("of")))
-    lines = texts.withColumn("lines", F.split("text", "\n")).select("doc_id", "copy", F.explode(
-        F.transform("wanted", lambda i: F.struct(i.alias("line_no"), F.get("lines", i).alias("line")))).alias("l"))
+    picked = bind(F.split("text", "\n"), lambda lines: F.transform(
+        "wanted", lambda i: F.struct(i.alias("line_no"), F.get(lines, i).alias("line"))))
+    lines = texts.select("doc_id", "copy", picked.alias("picked")).select("doc_id", "copy", F.explode("picked").alias("l"))
     lines = scratch.save(lines.select("doc_id", "copy", "l.*").dropDuplicates(LINE))
 
     variants = scratch.save(_variants(lines))
@@ -128,7 +134,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     edges = F.concat(F.array(F.lit(-1)), F.col("_gone"), F.array(F.size("_lines")))
     joined = joined.withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split("text", "\n"))).withColumn("_edges", edges)
     runs = F.expr("filter(transform(sequence(0, size(_edges) - 2), k -> struct(_edges[k] + 2 AS a, _edges[k + 1] - _edges[k] - 1 AS n)), r -> r.n > 0)")
-    left = F.array_join(F.transform(runs, lambda r: F.array_join(F.slice("_lines", r["a"], r["n"]), "\n")), "\n")
+    left = bind(F.col("_lines"), lambda lines: F.array_join(F.transform(
+        runs, lambda r: F.array_join(F.slice(lines, r["a"], r["n"]), "\n")), "\n"))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)
     new = {"text": text, "n_chars": F.length(text).cast(dict(docs.dtypes).get("n_chars", "long"))}
     columns = [new.get(c, docs[c]).alias(c) for c in docs.columns if c != "n_removed"]

@@ -8,7 +8,7 @@ in all rows of a band are compared in full.
 
 Equal texts are one node from the start. In a band, every text is compared
 with the best connected one, not with all others; only what stays apart from
-its band's leaders is compared with the rest.
+its leaders is compared with the rest, where the band is small.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ SHINGLE = 5  # words
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
 LEADERS = 3  # of a band that all its texts are compared with
+SMALL = 32  # texts of a band that are all compared if no leader is like them
 
 #: Runs in at least this share of the documents weigh less, by how many hold them.
 #: At most (mean runs of a text) / share runs can be that frequent.
@@ -188,7 +189,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     marked = scratch.save(docs.select("doc_id", F.xxhash64("text").alias("node"), bands("text").alias("bands")))
     nodes = marked.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     members = nodes.select("node", "first_id", F.explode("bands").alias("band"))
-    crowds = members.groupBy("band").agg(F.count("*").alias("crowd")).filter("crowd > 1")
+    crowds = scratch.save(members.groupBy("band").agg(F.count("*").alias("crowd")).filter("crowd > 1"))
     members = scratch.save(members.join(crowds, "band"))
     known = members.groupBy("node").agg(F.sum("crowd").alias("fame"), F.first("first_id").alias("first_id"))
 
@@ -219,12 +220,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
             break
         ranked = ranked.join(leader.withColumnRenamed("leader", "node"), ["band", "node"], "left_anti")
     else:
-        # What no leader is like may still be like another text of its band, unless both are connected already.
-        sofar = scratch.save(connected_components(links, scratch))
-        placed = members.select("node", "band").join(sofar, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        rest = apart.join(placed, ["node", "band"])
-        others = placed.select("band", F.col("node").alias("other"), F.col("component").alias("theirs"))
-        pairs = rest.join(others, "band").filter("component <> theirs")
+        # What no leader is like may still be like another text of a small band.
+        # Like texts in a crowd share what sets them apart from its leaders, and
+        # with it a smaller band.
+        small = members.join(crowds.filter(F.col("crowd") <= SMALL), "band").select("band", F.col("node").alias("other"))
+        pairs = apart.join(small, "band").filter("node <> other")
         links = links.unionByName(linked(pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()))
 
     links = scratch.save(links.distinct())

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pawnstorm.plans.workspace import new_workspace
 
@@ -39,3 +42,8 @@ class Scratch:
         """Delete a table that ``save`` of this object wrote."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(stored)))
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once for each row even where a lambda inside ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
