@@ -2,9 +2,12 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pawnstorm.schemas import GAME_FIELDS, GAME_SCHEMA, MESSAGE_FIELDS
 
+_CLOSING_MARK = "end of the message"
+
 
 def encode_game(cols: list[str] = MESSAGE_FIELDS) -> Column:
     """UTF-8 JSON object of the given fields, as message bytes.
@@ -25,8 +28,13 @@ def decode_game(value) -> Column:
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
     whole_object = F.is_valid_utf8(text) & text.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    parsed = F.from_json(text, GAME_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.when(whole_object, parsed)
+    # The parser ignores what follows a complete value. So the text is put in an
+    # array before a closing mark: only one whole object leaves the mark second.
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"event":"{_CLOSING_MARK}"}}]'))
+    parsed = F.from_json(framed, T.ArrayType(GAME_SCHEMA), {
+        "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    alone = (F.size(parsed) == 2) & F.coalesce(F.get(parsed, F.lit(1))["event"] == _CLOSING_MARK, F.lit(False))
+    return F.when(whole_object & alone, F.get(parsed, F.lit(0)))
 
 
 def decoded_fields(struct_col: str = "_game") -> list[Column]:

@@ -30,9 +30,11 @@ HEADER_TAGS = [
 RESULTS = ["1-0", "0-1", "1/2-1/2", "*"]
 
 # Leading tag lines and blank lines of a record form its header.
-_HEADER = r"^(?:[ \t]*\[[^\n]*(?:\n|$)|[ \t]*\n)*"
+# Possessive: the groups never give back a line, however many there are.
+_HEADER = r"^(?:[ \t]*\[[^\n]*(?:\n|$)|[ \t]*\n)*+"
 # One tag pair per line; the value runs to the last quote before the bracket.
-_TAG = r'(?m)^[ \t]*\[([A-Za-z0-9][A-Za-z0-9_+#=:-]*)[ \t]+"(.*)"[ \t]*\][ \t]*$'
+# Only a line feed ends a line (flag d), so values may hold other separators.
+_TAG = r'(?md)^[ \t]*\[([A-Za-z0-9][A-Za-z0-9_+#=:-]*)[ \t]+"([^\n]*)"[ \t]*\][ \t]*$'
 # Comments in one alternation, so the earliest opener wins: a brace comment
 # may hold ';' or '(' and a ';' comment may hold '{'. An unclosed brace runs
 # to the end of the text; '%' escapes a whole line.
@@ -43,7 +45,7 @@ _TOKEN = r"\(|\)|[^\s()]+"
 # run of characters other than whitespace and parentheses.
 _AT_START = r"(?<![^\s()])"
 _AT_END = r"(?![^\s()])"
-_MOVE_NUMBER = _AT_START + r"[0-9]+\.+"
+_MOVE_NUMBER = _AT_START + r"(?:[0-9]+\.+|\.+|[0-9]+" + _AT_END + ")"
 _SUFFIX = r"[!?]+" + _AT_END
 _LONG_CASTLE = _AT_START + "0-0-0"
 _SHORT_CASTLE = _AT_START + "0-0"

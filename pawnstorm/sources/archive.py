@@ -23,7 +23,9 @@ from pawnstorm.sources.zstd_codec import ZSTD_MAGIC, zstd_decompress
 # blank line or movetext. The split consumes the line breaks before it; a
 # line that ends in '"]' is a tag line. The look-behind comes after the line
 # break so that it is only tried at line breaks.
-GAME_SEPARATOR = r'\n(?<!"\][ \t]{0,64}\n)(?:[ \t]*\n)*(?=[ \t]*\[[A-Za-z0-9][A-Za-z0-9_+#=:-]*[ \t]+")'
+GAME_SEPARATOR = r'\n(?<!"\][ \t]{0,64}\n)(?:[ \t]*\n)*+(?=[ \t]*\[[A-Za-z0-9][A-Za-z0-9_+#=:-]*[ \t]+")'
+# Longer blanks behind a tag line than the look-behind can skip.
+LONG_TAG_TAIL = r'("\])[ \t]{65,}(?=\n)'
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -93,6 +95,7 @@ def decode_archives(files: DataFrame, keep: tuple[str, ...] = ("file_name",)) ->
     )
     raw = F.col("data").cast("string")
     text = F.replace(F.regexp_replace(F.make_valid_utf8(raw), "^" + BYTE_ORDER_MARK, ""), F.lit("\r\n"), F.lit("\n"))
+    text = F.when(text.rlike(LONG_TAG_TAIL), F.regexp_replace(text, LONG_TAG_TAIL, "$1")).otherwise(text)
     return plain.unionByName(packed).select(
         *keep, "compressed", "complete",
         F.is_valid_utf8(raw).alias("valid_utf8"),

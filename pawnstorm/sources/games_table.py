@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from pawnstorm.schemas import GAME_SCHEMA
 
@@ -22,13 +21,10 @@ def read_games(spark: SparkSession, path: str, schema: T.StructType = GAME_SCHEM
 
     A missing path or an empty folder is "no data": zero rows, same columns.
     A folder written by a streaming file sink is read through its commit log,
-    so files of unfinished batches are never seen.
+    so files of unfinished batches are never seen. A table that cannot be read
+    raises Spark's error.
     """
-    empty = spark.createDataFrame([], schema)
     if not _exists(spark, path):
-        return empty
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return empty
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

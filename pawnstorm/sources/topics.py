@@ -56,7 +56,7 @@ class TopicTransport:
                   .option("startingOffsets", "earliest")
                   .options(**self.options).load())
         else:
-            df = spark.read.parquet(self.location)
+            df = spark.read.schema(MESSAGE_SCHEMA).parquet(self.location)
         return df.filter(F.col("topic").isin(*topics))
 
     def subscribe(self, spark: SparkSession, topics=TOPICS, max_per_trigger: int | None = None) -> DataFrame:
