@@ -26,6 +26,10 @@ from pawnstorm.sources.zstd_codec import ZSTD_MAGIC, zstd_decompress
 GAME_SEPARATOR = r'\n(?<!"\][ \t]{0,64}\n)(?:[ \t]*\n)*+(?=[ \t]*\[[A-Za-z0-9][A-Za-z0-9_+#=:-]*[ \t]+")'
 # Longer blanks behind a tag line than the look-behind can skip.
 LONG_TAG_TAIL = r'("\])[ \t]{65,}(?=\n)'
+# A closed brace comment with a line that starts like a tag, which would look
+# like a new game. Braces in tag lines open no comment, so those are matched first.
+COMMENTED_TAG = r'\{(?=[^{}]*+\})[^{}]*?\n[ \t]*+\[[^{}]*+\}'
+TAG_LINE = r'(?md)(^[ \t]*+\[[^\n]*+$)'
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -72,35 +76,24 @@ def is_zstd(content) -> Column:
 def decode_archives(files: DataFrame, keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
     """The ``keep`` columns, then compressed, complete, valid_utf8 and the file's text.
 
-    Plain and compressed files take separate branches so that plain bytes
-    never leave the JVM.
+    The files are scanned once. The codec gets the bytes of compressed files
+    only; plain bytes never leave the JVM.
     """
-    keep = list(keep)
-    zflag = is_zstd("content")
-    plain = files.filter(~zflag | F.col("content").isNull()).select(
-        *keep,
-        F.lit(False).alias("compressed"),
-        F.lit(True).alias("complete"),
-        F.coalesce(F.col("content"), F.lit(bytearray())).alias("data"),
-    )
-    packed = (
-        files.filter(zflag)
-        .select(*keep, zstd_decompress("content").alias("z"))
-        .select(
-            *keep,
-            F.lit(True).alias("compressed"),
-            F.col("z.complete").alias("complete"),
-            F.col("z.data").alias("data"),
-        )
-    )
-    raw = F.col("data").cast("string")
-    text = F.replace(F.regexp_replace(F.make_valid_utf8(raw), "^" + BYTE_ORDER_MARK, ""), F.lit("\r\n"), F.lit("\n"))
-    text = F.when(text.rlike(LONG_TAG_TAIL), F.regexp_replace(text, LONG_TAG_TAIL, "$1")).otherwise(text)
-    return plain.unionByName(packed).select(
-        *keep, "compressed", "complete",
-        F.is_valid_utf8(raw).alias("valid_utf8"),
-        text.alias("text"),
-    )
+    packed = is_zstd("content")
+    staged = files.select(
+        *keep, F.coalesce(packed, F.lit(False)).alias("compressed"), "content",
+        zstd_decompress(F.when(packed, F.col("content"))).alias("z"))
+    raw = F.when(F.col("compressed"), F.col("z.data")).otherwise(F.coalesce("content", F.lit(bytearray()))).cast("string")
+    staged = staged.select(*keep, "compressed", F.col("z.complete").alias("complete"), raw.alias("raw"))
+    text = F.replace(F.regexp_replace(F.make_valid_utf8("raw"), "^" + BYTE_ORDER_MARK, ""), F.lit("\r\n"), F.lit("\n"))
+    text = _replace_where(text, LONG_TAG_TAIL, LONG_TAG_TAIL, "$1")
+    text = _replace_where(text, COMMENTED_TAG, TAG_LINE + "|" + COMMENTED_TAG, "$1")
+    return staged.select(*keep, "compressed", "complete", F.is_valid_utf8("raw").alias("valid_utf8"), text.alias("text"))
+
+
+def _replace_where(text: Column, found: str, pattern: str, new: str) -> Column:
+    """``text`` with ``pattern`` replaced, copied only if it holds ``found``."""
+    return F.when(text.rlike(found), F.regexp_replace(text, pattern, new)).otherwise(text)
 
 
 def split_records(decoded: DataFrame) -> DataFrame:

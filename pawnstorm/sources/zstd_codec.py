@@ -58,4 +58,7 @@ def zstd_decompress(content: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"data": [r[0] for r in rows], "complete": [r[1] for r in rows]})
 
 
+# Keeps the optimizer from running the codec a second time for a filter on its result.
+zstd_decompress = zstd_decompress.asNondeterministic()
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,11 +20,21 @@ def games(spark, text):
     (GAME.replace('"A"]', '"A"]' + " " * 70), [(1, "A", "e4 e5", 2)]),
     (GAME.replace('"A"', '"A\u0085B"'), [(1, "A\u0085B", "e4 e5", 2)]),
     (GAME.replace("1. e4 e5", "1. e4 1. ... e5 2 Nf3"), [(1, "A", "e4 e5 Nf3", 3)]),
+    (GAME.replace("e5", '{ see\n[Diagram "x"]\nhere } e5') + "\n" + GAME, [(1, "A", "e4 e5", 2), (2, "A", "e4 e5", 2)]),
+    (GAME.replace("e5", "{ never closed") + "\n" + GAME.replace("e5", "{ closed } e5"), [(1, "A", "e4", 1), (2, "A", "e4 e5", 2)]),
+    ('[Site "{"]\n' + GAME.replace('"w"', '"}"').replace("e5", '{ a\n\n[B "c"] } e5'), [(1, "A", "e4 e5", 2)]),
 ])
 def test_odd_games_are_read_whole(spark, text, expected):
     assert [tuple(r) for r in games(spark, text)] == expected
 
 
+def test_archives_are_scanned_once(spark, data_root):
+    files = spark.read.parquet(f"{data_root}/sf0.001/archive_files.parquet")
+    damaged = archive.decode_archives(files).filter("NOT complete")
+    plan = damaged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("body", [
     '{"eco":"A"} {"eco":"B"}', '{"eco":"A"}}', "{'eco':'A'}", '{"eco":"A","x":NaN}', '{"eco":"A"}] [{"eco":"B"}',
     '{"eco":"A"},{"eco":"B"}] [{"eco":"C"}',
