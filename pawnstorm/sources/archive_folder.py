@@ -11,9 +11,9 @@ without shuffling the text that lies inside a split:
    first opening) and its last game may continue across the split boundary,
    so those two are marked as edges.
 2. A table with one row per split, far smaller than the data and taken from
-   the summary that the walk puts on each split's last group, tells whether each head opens a game or
-   continues one, and gives each split the number of games before it; joined
-   back by broadcast when its size allows, it gives every game its number.
+   the summary that the walk puts on each split's last group, tells whether
+   each head opens a game or continues one, and gives each split the number of
+   games before it; joined back, it gives every game its number.
 3. Only the edges, at most two records per split, are shuffled, to join the
    parts of games that straddle a boundary.
 
@@ -25,20 +25,23 @@ readers give the same games.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawnstorm.sources import archive
+from pawnstorm.sources.archive import BYTE_ORDER_MARK
 
 PIECE_SEPARATOR = "\n["
 TAG_START = r'^[ \t]*\[[A-Za-z0-9][A-Za-z0-9_+#=:-]*[ \t]+"'
 COMPRESSED_SUFFIXES = (".zst", ".zstd")
-BROADCAST_MAX_SPLITS = 200_000
+# Names that Spark's file sources skip, take for a pattern, or decompress by themselves.
+ODD_NAME = r"^_|[\[\]{}*?\\%]|\.(?:gz|bz2|deflate|snappy|lz4)$"
 
 # A group of pieces: a split's head (local 0) or one of its games. The last
 # group of each split also carries the split's summary.
@@ -67,7 +70,7 @@ def read_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
     first, which may instead start with a byte-order mark.
     """
     raw = F.col("value")
-    as_first = F.regexp_replace(F.make_valid_utf8(raw), "^" + archive.BYTE_ORDER_MARK, "")
+    as_first = F.regexp_replace(F.make_valid_utf8(raw), "^" + BYTE_ORDER_MARK, "")
     as_later = F.concat(F.lit("["), F.make_valid_utf8(raw))
     return spark.read.option("lineSep", PIECE_SEPARATOR).text(paths).select(
         F.col("_metadata.file_path").alias("path"),
@@ -125,7 +128,7 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 close_group(local == 0)
                 local, parts = local + 1, []
             piece = cols["piece"][i]
-            parts.append(piece.removeprefix(archive.BYTE_ORDER_MARK) if file_start else "[" + piece)
+            parts.append(piece.removeprefix(BYTE_ORDER_MARK) if file_start else "[" + piece)
             prev_ends = cols["has_break"][i] or not starts_tag
         if out["path"]:
             yield pa.RecordBatch.from_pydict(out, schema=_GROUP_ARROW)
@@ -151,11 +154,6 @@ def _splits(groups: DataFrame) -> DataFrame:
     return counted.select("path", "block", "games", "head_opens", "magic", before.alias("before"))
 
 
-def _sized_broadcast(df: DataFrame) -> DataFrame:
-    """Broadcast a per-split table only when its row count is known to be small."""
-    return F.broadcast(df) if df.count() <= BROADCAST_MAX_SPLITS else df
-
-
 def plain_records(spark: SparkSession, paths: list[str],
                   cached: list[DataFrame] | None = None) -> tuple[DataFrame, list[str]]:
     """Game records of plain text files (path, game_no, record), and the paths
@@ -172,10 +170,9 @@ def plain_records(spark: SparkSession, paths: list[str],
     if cached is not None:
         cached.extend([groups, splits])
     packed = [r.path for r in splits.filter("magic").select("path").distinct().collect()]
-    if packed:
-        groups = groups.filter(~F.col("path").isin(packed))
+    groups = groups.join(splits.filter("magic").select("path").distinct(), "path", "left_anti")
     numbered = groups.select("path", "block", "local", "edge", "text").join(
-        _sized_broadcast(splits.select("path", "block", "before", "head_opens")), ["path", "block"])
+        splits.select("path", "block", "before", "head_opens"), ["path", "block"])
     game_no = (F.col("before") + F.col("local") + F.col("head_opens").cast("int")).cast("int")
     numbered = numbered.withColumn("game_no", game_no).filter(F.col("game_no") > 0)
     inner = numbered.filter(~F.col("edge")).select("path", "game_no", F.col("text").alias("record"))
@@ -213,6 +210,19 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return listing.filter(~F.col("file_name").startswith("."))
 
 
+def _contents(folder: str, files: DataFrame) -> DataFrame:
+    """(file_name, content) of ``files`` in ``folder``, each opened by a task under its exact name."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow.fs import FileSystem
+
+        fs, base = FileSystem.from_uri(folder)
+        for batch in batches:
+            for name in batch.column("file_name").to_pylist():
+                with fs.open_input_stream(f"{base}/{name}", compression=None) as file:
+                    yield pa.RecordBatch.from_pydict({"file_name": [name], "content": [file.read()]})
+    return files.select("file_name").repartition("file_name").mapInArrow(read, "file_name string, content binary")
+
+
 def read_pgn_folder(spark: SparkSession, folder: str, listing: DataFrame | None = None,
                     cached: list[DataFrame] | None = None) -> DataFrame:
     """Game records of every regular file directly in ``folder``: file_name, game_no, record.
@@ -221,12 +231,15 @@ def read_pgn_folder(spark: SparkSession, folder: str, listing: DataFrame | None
     files, so that files a job does not need are never opened. Files whose
     names end in a zstd suffix, and plain-named files that turn out to be
     zstd, are read whole through the binary file source and decoded by
-    content; every other file is read split by split. Frames kept in
+    content; so are files with names that Spark's sources do not take, which
+    tasks open themselves. Every other file is read split by split. Frames kept in
     executor storage for the read are added to ``cached``; jobs that write
     the records use :func:`folder_records`, which releases them.
     """
     listing = list_folder(spark, folder) if listing is None else listing
-    paths = [r.path for r in listing.select("path").collect()]
+    is_odd = F.col("file_name").rlike(ODD_NAME)
+    odd = listing.filter(is_odd)
+    paths = [r.path for r in listing.filter(~is_odd).select("path").collect()]
     named_packed = [p for p in paths if p.lower().endswith(COMPRESSED_SUFFIXES)]
     plain = [p for p in paths if p not in set(named_packed)]
     parts, misnamed = [], []
@@ -239,6 +252,9 @@ def read_pgn_folder(spark: SparkSession, folder: str, listing: DataFrame | None
             archive.file_name_of("path").alias("file_name"), "content")
         recs = archive.game_records(archive.decode_archives(files))
         parts.append(recs.select("file_name", "game_no", "record"))
+    if not odd.isEmpty():
+        recs = archive.game_records(archive.decode_archives(_contents(_qualified(spark, folder), odd)))
+        parts.append(recs.select("file_name", "game_no", "record"))
     if not parts:
         return spark.createDataFrame([], "file_name string, game_no int, record string")
     out = parts[0]
@@ -266,3 +282,6 @@ def scan_pgn_folder(spark: SparkSession, folder: str) -> DataFrame:
     cleared; jobs that write the games read through :func:`folder_records`.
     """
     return archive.parse_games(read_pgn_folder(spark, folder))
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -64,3 +64,17 @@ def test_read_listing_feeds_the_file_reader(spark, data_root, scratch):
     got = rows(archive.scan_archives(listing).collect())
     table = spark.read.parquet(f"{data_root}/sf0.001/archive_files.parquet")
     assert got == rows(archive.scan_archives(archive.listed_files(table, ROOT_FOLDER)).collect())
+
+
+def test_files_are_read_whatever_their_names(spark, scratch):
+    import zstandard
+
+    folder = os.path.join(scratch, "names")
+    os.makedirs(folder)
+    game = b'[Event "A"]\n\n1. e4 e5 1-0\n\n'
+    names = ["_lichess_a.pgn", "lichess[1].pgn", "lichess{a}.pgn", "plain.pgn.gz", "twic 100%.zst", "a+b c.pgn"]
+    for name in names:
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(zstandard.compress(game * 2) if name.endswith("zst") else game * 2)
+    got = archive_folder.scan_pgn_folder(spark, folder).select("file_name", "game_no", "moves").collect()
+    assert sorted(map(tuple, got)) == sorted((name, n, "e4 e5") for name in names for n in (1, 2))
