@@ -15,6 +15,10 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+#: Lets Spark delete a query's shuffle files as soon as the query ends.
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Intermediate tables of one job run, written where every executor can read them.
 
@@ -30,10 +34,19 @@ class Scratch:
         self.paths: dict[int, str] = {}
 
     def save(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return a DataFrame that reads it back."""
+        """Write ``df`` and return a DataFrame that reads it back.
+
+        The table replaces the shuffle files of the work so far, so those are released.
+        """
         path = f"{self.folder}/{self.count}"
         self.count += 1
-        df.write.parquet(path)
+        conf = self.spark.conf
+        before = conf.get(RELEASE_SHUFFLES, None)
+        conf.set(RELEASE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            conf.set(RELEASE_SHUFFLES, before) if before else conf.unset(RELEASE_SHUFFLES)
         stored = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(stored)] = path
         return stored
