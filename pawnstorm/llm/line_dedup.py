@@ -103,11 +103,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = texts.select("doc_id", "copy", picked.alias("picked")).select("doc_id", "copy", F.explode("picked").alias("l"))
     lines = scratch.save(lines.select("doc_id", "copy", "l.*").dropDuplicates(LINE))
 
-    variants = scratch.save(_variants(lines))
+    scratch.drop(marks)
+    scratch.drop(same)
+
+    # Most variants occur once. Only the others need to know their earliest line.
+    every = scratch.save(_variants(lines))
+    met = every.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    variants = scratch.save(every.join(met, "key"))
+    scratch.drop(every)
     earliest = variants.groupBy("key").agg(
-        F.min(F.when(F.col("cut"), place)).alias("cut_first"), F.min(F.when(~F.col("cut"), place)).alias("whole_first"), F.count("*").alias("n"))
+        F.min(F.when(F.col("cut"), place)).alias("cut_first"), F.min(F.when(~F.col("cut"), place)).alias("whole_first"))
     partner = F.when(F.col("cut"), F.least("cut_first", "whole_first")).otherwise(F.col("cut_first"))
-    links = (variants.join(earliest.filter("n > 1"), "key").withColumn("partner", partner).filter(F.col("partner") < place)
+    links = (variants.join(earliest, "key").withColumn("partner", partner).filter(F.col("partner") < place)
              .groupBy(*LINE).agg(F.min(F.struct("partner", "i", "after")).alias("link")))
 
     # The words around the place must really be equal.
@@ -115,10 +122,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     other = lines.select(place.alias("partner"), F.split("line", " ").alias("others"))
     pairs = links.select(place.alias("place"), "link.*").join(own, "place").join(other, "partner")
     i, after = F.col("i"), F.col("after")
-    same = (F.slice("words", 1, i) == F.slice("others", 1, i)) & (
+    around = (F.slice("words", 1, i) == F.slice("others", 1, i)) & (
         F.slice("words", F.size("words") - after + 1, after) == F.slice("others", F.size("others") - after + 1, after))
     close = F.greatest(F.size("words"), F.size("others")) - i - after <= 1
-    return equal.unionByName(pairs.filter(same & close).select("place.*"))
+    return equal.unionByName(pairs.filter(around & close).select("place.*"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
