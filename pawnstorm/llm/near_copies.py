@@ -7,8 +7,9 @@ same one as often as their weighted Jaccard similarity says. Texts that agree
 in all rows of a band are compared in full.
 
 Equal texts are one node from the start. In a band, every text is compared
-with the best connected one, not with all others; only what stays apart from
-its leaders is compared with the rest, where the band is small.
+with the best connected ones first. Where that leaves texts of one band in
+different groups, they meet again by the rarest runs they share, whatever the
+size of the band. That step leaves out only pairs that cannot be similar enough.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,8 +30,7 @@ from pawnstorm.llm.text_arrays import chunks, mix, shingles_of, texts_of, words_
 SHINGLE = 5  # words
 SIMILARITY = 0.8
 BANDS, ROWS = 16, 4
-LEADERS = 3  # of a band that all its texts are compared with
-SMALL = 32  # texts of a band that are all compared if no leader is like them
+LEADERS = 3  # of a band that its texts are compared with first
 
 #: Runs in at least this share of the documents weigh less, by how many hold them.
 #: At most (mean runs of a text) / share runs can be that frequent.
@@ -159,6 +160,54 @@ def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
     return float(both / total) if total else 1.0
 
 
+def runs_of(texts: DataFrame, weights: Broadcast[Weights]) -> DataFrame:
+    """One row for each run of each text: the other columns of ``texts``, ``run``, ``weight`` and ``total``, the text's weight."""
+    others = [c for c in texts.columns if c != "text"]
+
+    def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            found = [(runs, weights.value.of(runs, times)) for runs, times in bags(chunk.column("text"), chunk.num_rows)]
+            sizes = [len(runs) for runs, _ in found]
+            text = pa.array(np.repeat(np.arange(len(found)), sizes))
+            yield pa.RecordBatch.from_pydict({c: chunk.column(c).take(text) for c in others} | {
+                "run": np.concatenate([runs for runs, _ in found]).view(np.int64),
+                "weight": np.concatenate([w for _, w in found]), "total": np.repeat([w.sum() for _, w in found], sizes)})
+
+    kept = ", ".join(f"{c} {t}" for c, t in texts.dtypes if c != "text")
+    return texts.mapInArrow(of_part, f"{kept}, run long, weight double, total double")
+
+
+def pairs_between_groups(runs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Pairs (a, b) of texts of different groups that can be similar enough; no pair that is gets lost.
+
+    ``runs`` is what ``runs_of`` gives for texts with ``node``, ``component``
+    (the group so far) and ``open``; one text of each pair is open.
+
+    Put the runs in one order, the rarest first. What two texts share then lies
+    at or after the first run they share, in both of them. So they can meet at
+    that run only, and only if enough weight is left there in both.
+    """
+    runs = scratch.save(runs)
+    across = (F.min("component") != F.max("component")) & F.max("open")
+    shared = runs.groupBy("run").agg(F.count("*").alias("held_by"), across.alias("across")).filter("across").drop("across")
+    later = Window.partitionBy("node").orderBy(F.desc("held_by"), F.desc("run")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = runs.join(shared, "run").withColumn("left", F.sum("weight").over(later))
+    least = SIMILARITY * (1 - 1e-9)  # sums of weights are rounded
+    meeting = scratch.save(left.filter(F.col("left") >= least * F.col("total")).drop("weight"))
+    scratch.drop(runs)
+
+    # Runs held by the same texts give the same pairs; the first of them is enough.
+    holders = [F.bit_xor(F.xxhash64(F.lit(seed), "node")).alias(f"holders{seed}") for seed in (1, 2)]
+    sets = meeting.groupBy("run", "held_by").agg(*holders, across.alias("across")).filter("across")
+    first = sets.groupBy("holders1", "holders2").agg(F.min(F.struct("held_by", "run"))["run"].alias("run")).select("run")
+    meeting = meeting.join(first, "run").select("run", "node", "component", "open", "left", "total")
+    other = meeting.select("run", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "left", "total")))
+    both = meeting.filter("open").join(other, "run").filter(
+        (F.col("component") != F.col("other_component"))
+        & (F.least("left", "other_left") >= least / (1 + SIMILARITY) * (F.col("total") + F.col("other_total"))))
+    return both.select(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` with the group of near copies it belongs to.
 
@@ -206,7 +255,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
         full = full.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         return scratch.save(full.select("a", "b", compared("text_a", "text_b").alias("like")).filter(F.col("like") >= SIMILARITY).select("a", "b").distinct())
 
-    members = members.join(known.select("node", "fame"), "node").select("node", "band", "fame")
+    members = scratch.save(members.join(known.select("node", "fame"), "node").select("node", "band", "crowd", "fame"))
     ranked = members
     links, apart = None, members.select("node", "band")
     for _ in range(LEADERS):
@@ -219,17 +268,22 @@ def near_copies(docs: DataFrame) -> DataFrame:
         if apart.isEmpty():
             break
         ranked = ranked.join(leader.withColumnRenamed("leader", "node"), ["band", "node"], "left_anti")
-    else:
-        # What no leader is like may still be like another text of a small band.
-        # Like texts in a crowd share what sets them apart from its leaders, and
-        # with it a smaller band.
-        small = members.join(crowds.filter(F.col("crowd") <= SMALL), "band").select("band", F.col("node").alias("other"))
-        pairs = apart.join(small, "band").filter("node <> other")
-        links = links.unionByName(linked(pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()))
 
     links = scratch.save(links.distinct())
-    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     groups = scratch.save(connected_components(links, scratch))
+
+    # Two texts of a band are settled if they are in one group. Otherwise at
+    # least one of them is outside the group of the band's first leader. In a
+    # band of two, the texts have been compared.
+    grouped = members.filter("crowd > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    main = grouped.groupBy("band").agg(F.max(F.struct("fame", "node", "component"))["component"].alias("main"),
+                                       (F.min("component") != F.max("component")).alias("mixed")).filter("mixed")
+    unsettled = grouped.join(main, "band").groupBy("node", "component").agg(F.max(F.col("component") != F.col("main")).alias("open"))
+    new = linked(pairs_between_groups(runs_of(texts.join(unsettled, "node"), weights), scratch))
+    if not new.isEmpty():
+        links = scratch.save(links.unionByName(new).distinct())
+        groups = scratch.save(connected_components(links, scratch))
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
     placed = marked.select("doc_id", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = placed.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("least"))
     return (placed.join(first, "component").join(ends, "node", "left")

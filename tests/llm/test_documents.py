@@ -88,6 +88,15 @@ def test_near_copies_form_groups(spark):
     assert near_copies.near_copies(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copies_are_found_in_a_large_family_on_one_template(spark):
+    template, texts = prose(0, 400), []
+    for i in range(150):  # the two texts of a pair are 0.82 alike, all others 0.78: what all hold weighs less
+        own = prose(1000 + i, 10).split()
+        texts += [" ".join([template, *own]), " ".join([template, *own[:2], prose(5000 + i, 8)])]
+    groups = {r.doc_id: r.group_id for r in near_copies.near_copies(frame(spark, texts)).collect()}
+    assert groups == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_consistent_sampling_estimates_weighted_similarity():
     rng = np.random.default_rng(0)
     hits, true = [], []
