@@ -216,8 +216,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     ``SIMILARITY``, and a group is what links connect. Returns doc_id, ``node``
     (a hash of the text: equal texts share it), ``group_id`` (the least doc_id
     of the group), ``n_links`` (links of the text to different texts that were
-    found) and ``stays`` (true for the document with the group's least doc_id,
-    false for its other copies).
+    found) and ``stays`` (true for exactly one row of the group, with its least
+    doc_id; NULL only if all are).
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-copies")
@@ -235,7 +235,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
             flat = np.concatenate(keys).view(np.int64) if keys else np.empty(0, np.int64)
             yield pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * BANDS), pa.array(flat))
 
-    marked = scratch.save(docs.select("doc_id", F.xxhash64("text").alias("node"), bands("text").alias("bands")))
+    marked = scratch.save(docs.select("doc_id", F.xxhash64("text").alias("node"), bands("text").alias("bands"))
+                          .withColumn("row", F.monotonically_increasing_id()))
     nodes = marked.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     members = nodes.select("node", "first_id", F.explode("bands").alias("band"))
     crowds = scratch.save(members.groupBy("band").agg(F.count("*").alias("crowd")).filter("crowd > 1"))
@@ -284,18 +285,30 @@ def near_copies(docs: DataFrame) -> DataFrame:
         links = scratch.save(links.unionByName(new).distinct())
         groups = scratch.save(connected_components(links, scratch))
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    placed = marked.select("doc_id", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    first = placed.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node")).alias("least"))
+    placed = marked.select("doc_id", "node", "row").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    first = placed.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "node", "row")).alias("least"))
     return (placed.join(first, "component").join(ends, "node", "left")
             .select("doc_id", "node", F.col("least.doc_id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    ((F.col("node") == F.col("least.node")) & F.col("doc_id").eqNullSafe(F.col("least.doc_id"))).alias("stays")))
+                    (F.col("row") == F.col("least.row")).alias("stays")))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of near copies, with the columns of ``docs``: the one with the least doc_id."""
-    stay = near_copies(docs).filter("stays").select(F.col("doc_id").alias("_id"), F.col("node").alias("_node"))
+    """One row of each group of near copies, with the columns of ``docs``: one with the least doc_id.
+
+    Among rows equal in doc_id and text, a hash of all columns decides.
+    """
+    groups = near_copies(docs).groupBy(F.col("doc_id").alias("_id"), F.col("node").alias("_node"))
+    stay = groups.agg(F.count("*").alias("_rows"), F.max("stays").alias("_stays")).filter("_stays")
+    stay = Scratch(docs.sparkSession, "near-copies-kept").save(stay.drop("_stays"))
     node = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
-    return docs.join(stay, docs["doc_id"].eqNullSafe(F.col("_id")) & (node == F.col("_node")), "left_semi")
+
+    def kept(of: DataFrame) -> DataFrame:
+        return docs.join(of, docs["doc_id"].eqNullSafe(F.col("_id")) & (node == F.col("_node")), "left_semi")
+
+    row = F.struct(*docs.columns)
+    repeated = kept(stay.filter("_rows > 1")).groupBy("doc_id", node.alias("_node")).agg(
+        F.min_by(row, F.xxhash64(F.to_json(row))).alias("_row"))
+    return kept(stay.filter("_rows = 1")).unionByName(repeated.select("_row.*"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,6 +88,16 @@ def test_near_copies_form_groups(spark):
     assert near_copies.near_copies(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_one_row_stays_of_rows_that_repeat(spark):
+    a, b, c = (prose(i, 50) for i in range(3))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (2, a, "x"), (None, b, "x"), (None, b, "x"), (3, c, "x"), (None, c, "x"), (4, None, "x"), (4, "", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy string")
+    assert near_copies.near_copies(docs).filter("stays").count() == 4
+    kept = near_copies.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, b), (1, a), (3, c), (4, "")]
+
+
 def test_near_copies_are_found_in_a_large_family_on_one_template(spark):
     template, texts = prose(0, 400), []
     for i in range(150):  # the two texts of a pair are 0.82 alike, all others 0.78: what all hold weighs less
