@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator
@@ -220,13 +221,56 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
             .select("row", place("size", F.col("start") + F.col("nth")).alias("place")).select("row.*", "place.*"))
 
 
+#: Letters of one word that normalising only lower-cases, then signs other than ' that are split off as one run.
+LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([!-&(-/:-@[-`{{-~]*)")
+
+
+class WordEncoder:
+    """Token ids, as bytes, of single words under a tokenizer that drops white space and marks ends of words.
+
+    Plain words are encoded many at a time and told apart by the mark; all
+    others go through the whole tokenizer one by one.
+    """
+
+    def __init__(self, tokenizer: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.whole = Tokenizer.from_str(tokenizer)
+        self.plain = Tokenizer(self.whole.model)
+        self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): as_bytes.pre_tokenize_str(c.lower())[0][0] for c in re.findall(f"[{LETTERS}]", "".join(map(chr, range(256))))}
+        mark = self.whole.model.end_of_word_suffix
+        self.ends = np.array([self.whole.id_to_token(i).endswith(mark) for i in range(self.whole.get_vocab_size())])
+        self.marks = {"": b""}  # ids of runs of punctuation
+
+    def one_by_one(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.whole.encode_batch_fast(words, add_special_tokens=False)]
+
+    def encode(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """(word, ids) of each word."""
+        parts = [(w, PLAIN_WORD.fullmatch(w.decode())) for w in words]
+        odd = [w for w, plain in parts if not plain]
+        yield from zip(odd, self.one_by_one([w.decode() for w in odd]))
+        parts = [(w, *plain.groups()) for w, plain in parts if plain]
+        new = list({p for _, _, p in parts}.difference(self.marks))
+        self.marks.update(zip(new, self.one_by_one(new)))
+        lines = [" ".join([letters for _, letters, _ in parts[i:i + 500]]).translate(self.letters) for i in range(0, len(parts), 500)]
+        ids = np.array([i for e in self.plain.encode_batch_fast(lines, add_special_tokens=False) for i in e.ids], np.uint32)
+        stops = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist() if len(ids) else []
+        data = ids.tobytes()
+        for (word, _, punctuation), a, b in zip(parts, [0, *stops], stops):
+            yield word, data[a:b] + self.marks[punctuation]
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end: int = END_OF_TEXT,
-                 remember: int = 200_000) -> DataFrame:
+                 remember: int = 400_000) -> DataFrame:
     """Encode each document's ``text``, add the token ``end``, and cut longer results at every ``capacity`` tokens.
 
-    ``tokenizer`` is the content of a ``tokenizers`` file whose tokens never
-    hold or depend on white space: each distinct word is encoded once and up to
-    ``remember`` words are remembered. One row per piece: the columns of
+    ``tokenizer`` is the content of a ``tokenizers`` file that suits
+    ``WordEncoder``: each distinct word is encoded once and up to ``remember``
+    words are remembered. One row per piece: the columns of
     ``docs`` without ``text``, then ``piece`` (from 0), ``start`` (the
     document's tokens before it), ``length`` and ``ids`` (the tokens as
     little-endian 32-bit integers). NULL texts count as empty and give one
@@ -238,19 +282,14 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encoder, known, last = Tokenizer.from_str(shared.value), {}, array("I", [end]).tobytes()
+        encoder, known, last = WordEncoder(shared.value), {}, array("I", [end]).tobytes()
         for batch in chunks(batches, "_text"):
             rows, numbers, ids = [], [], []
-            for row, text in enumerate(batch.column("_text").to_pylist()):
-                words = (text or b"").split()  # at ASCII white space only
-                new = [w for w in set(words) if w not in known]
-                if new:
-                    if len(known) > remember:
-                        known, new = {}, list(set(words))
-                    found = encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                    known.update(zip(new, (array("I", f.ids).tobytes() for f in found)))
+            texts = [(text or b"").split() for text in batch.column("_text").to_pylist()]  # at ASCII white space only
+            if len(known) > remember:
+                known = {}
+            known.update(encoder.encode(list(set().union(*texts).difference(known))))
+            for row, words in enumerate(texts):
                 tokens = b"".join(map(known.__getitem__, words)) + last
                 cuts = range(0, len(tokens), 4 * capacity)
                 rows.extend([row] * len(cuts))

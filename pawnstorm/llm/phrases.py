@@ -29,7 +29,7 @@ UNKNOWN_LANGUAGE = "und"
 COVERED_PERCENT = 80  # of a phrase's occurrences, from which on a longer phrase replaces it
 
 SHARD_BYTES = 6 << 20  # of text that one automaton covers
-RANGE_BYTES = 16 << 20  # of text whose runs one range holds, about
+RANGE_BYTES = 8 << 20  # of text whose runs one range holds, about
 SAMPLE_BYTES = 20_000  # of text for each range, from which the ranges' edges are taken
 MOST_SAMPLED = 64 << 20  # bytes in all
 
@@ -55,7 +55,7 @@ def runs(texts: Texts, language: np.ndarray) -> tuple[np.ndarray, np.ndarray, li
     spelled = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
     breaks = np.concatenate([[0], np.cumsum(clean.data == 10)])
     piece = breaks[words.starts] + words.text  # rises with every break
-    found = np.zeros((n, WORDS), np.int64)
+    found = np.zeros((n, WORDS), np.int32)
     for i in range(WORDS):
         found[:n - i, i] = np.where(piece[i:] == piece[:n - i], place[i:] + 1, 0)
     return np.concatenate([np.zeros(1, np.uint64), vocabulary]), found, spelled, words.text[first]
@@ -63,7 +63,7 @@ def runs(texts: Texts, language: np.ndarray) -> tuple[np.ndarray, np.ndarray, li
 
 def united(found: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs in rising order with the sums of their weights; places are below ``size``."""
-    head, tail = found[:, 0] * size + found[:, 1], found[:, 2] * size + found[:, 3]
+    head, tail = (found[:, i].astype(np.int64) * size + found[:, i + 1] for i in (0, 2))
     order = np.lexsort((tail, head))
     head, tail = head[order], tail[order]
     new = np.flatnonzero(np.concatenate([[True], (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])])[:len(head)])
@@ -102,7 +102,7 @@ def from_bytes(blob: bytes) -> tuple[np.ndarray, np.ndarray, bytes, np.ndarray]:
     words, languages, *levels, weights = (blob[a:b] for a, b in zip(ends, ends[1:]))
     found: list[np.ndarray] = []
     for i in range(WORDS):
-        labels, leaves = (np.frombuffer(x, np.uint32).astype(np.int64) for x in levels[2 * i:2 * i + 2])
+        labels, leaves = (np.frombuffer(x, np.int32) for x in levels[2 * i:2 * i + 2])
         found = [np.repeat(column, leaves) for column in found] + [labels]
     wide = np.uint32 if len(weights) == 4 * len(found[0]) else np.uint64
     return np.stack(found, 1), np.frombuffer(weights, wide).astype(np.int64), words, np.frombuffer(languages, np.uint32)
@@ -188,19 +188,25 @@ def phrase_counts(docs: DataFrame, scratch: Scratch, least: int = LEAST) -> Data
     def unite(automata: pa.Table) -> pa.Table:
         read, hashes, names = [], [], sorted(set(n for ns in automata["languages"].to_pylist() for n in ns))
         place_of, by_name = {n: i for i, n in enumerate(names)}, language_hashes(names)
-        spelled: list[bytes] = []
-        where = []
+        where, spelled = [], []
         for blob, known in zip(automata["automaton"], automata["languages"].to_pylist()):
             found, weights, words, languages = from_bytes(blob.as_py())
             language = np.array([place_of[n] for n in known])[languages]
-            spelled += words.split(b"\n")
-            hashes.append(np.maximum(mix(words_of(Texts(*_joined([words])), lower=False).hashes ^ by_name[language]), np.uint64(1)))
+            own = words_of(Texts(*_joined([words])), lower=False)
+            hashes.append(np.maximum(mix(own.hashes ^ by_name[language]), np.uint64(1)))
+            spelled.append((words, own.starts, own.ends))
             where.append(language)
             read.append((found, weights))
         vocabulary, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        place, ends = place + 1, np.cumsum([0, *map(len, hashes)])
+        place, ends = (place + 1).astype(np.int32), np.cumsum([0, *map(len, hashes)])
+
+        def spell(word: int) -> bytes:
+            blob = int(np.searchsorted(ends, first[word - 1], side="right")) - 1
+            words, starts, stops = spelled[blob]
+            return words[starts[at := first[word - 1] - ends[blob]]:stops[at]]
+
         language = np.concatenate(where)[first]
-        found = np.concatenate([np.concatenate([[0], place[a:b]])[f] for (f, _), a, b in zip(read, ends, ends[1:])])
+        found = np.concatenate([np.append(np.int32(0), place[a:b])[f] for (f, _), a, b in zip(read, ends, ends[1:])])
         found, weights = united(found, np.concatenate([w for _, w in read]), len(vocabulary) + 1)
         rows = [(names[i], None, 0, int(n)) for i, n in enumerate(np.bincount(language[found[:, 0] - 1], weights, len(names))) if n]
         for i, at in enumerate(beginnings(found)):
@@ -209,7 +215,7 @@ def phrase_counts(docs: DataFrame, scratch: Scratch, least: int = LEAST) -> Data
             keep[[0, -1]] = True  # may go on in the ranges beside this one
             for run, n in zip(found[at[keep], :i + 1].tolist(), sums[keep].tolist()):
                 if run[-1]:
-                    rows.append((names[language[run[0] - 1]], b" ".join([spelled[first[w - 1]] for w in run]).decode(), i + 1, n))
+                    rows.append((names[language[run[0] - 1]], b" ".join(map(spell, run)).decode(), i + 1, n))
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int32(), pa.int64()))],
                                     COUNTED.names)
 
