@@ -7,6 +7,9 @@ from pyspark.sql import types as T
 from pawnstorm.schemas import GAME_FIELDS, GAME_SCHEMA, MESSAGE_FIELDS
 
 _CLOSING_MARK = "end of the message"
+# A number given for a text field. Quotes inside JSON strings are escaped, so a key in quotes is a key.
+_NUMBER_AS_TEXT = (r'("(?:' + "|".join(f for f in GAME_FIELDS if f != "num_moves")
+                   + r')"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,}])')
 
 
 def encode_game(cols: list[str] = MESSAGE_FIELDS) -> Column:
@@ -28,6 +31,8 @@ def decode_game(value) -> Column:
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
     whole_object = F.is_valid_utf8(text) & text.rlike(r"^\s*\{[\s\S]*\}\s*$")
+    # Read as a number, 1.50 would come back as 1.5.
+    text = F.regexp_replace(text, _NUMBER_AS_TEXT, r'$1"$2"')
     # The parser ignores what follows a complete value. So the text is put in an
     # array before a closing mark: only one whole object leaves the mark second.
     framed = F.concat(F.lit("["), text, F.lit(f',{{"event":"{_CLOSING_MARK}"}}]'))

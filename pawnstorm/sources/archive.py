@@ -26,10 +26,13 @@ from pawnstorm.sources.zstd_codec import ZSTD_MAGIC, zstd_decompress
 GAME_SEPARATOR = r'\n(?<!"\][ \t]{0,64}\n)(?:[ \t]*\n)*+(?=[ \t]*\[[A-Za-z0-9][A-Za-z0-9_+#=:-]*[ \t]+")'
 # Longer blanks behind a tag line than the look-behind can skip.
 LONG_TAG_TAIL = r'("\])[ \t]{65,}(?=\n)'
-# A closed brace comment with a line that starts like a tag, which would look
-# like a new game. Braces in tag lines open no comment, so those are matched first.
-COMMENTED_TAG = r'\{(?=[^{}]*+\})[^{}]*?\n[ \t]*+\[[^{}]*+\}'
-TAG_LINE = r'(?md)(^[ \t]*+\[[^\n]*+$)'
+# A brace comment with a line that starts like a tag, which would look like a new game.
+COMMENTED_TAG = r'\{[^}]*?\n[ \t]*+\['
+# What a reader meets from left to right: tag lines, ';' comments and '%' lines to the end of their
+# line, and brace comments to the first '}'. Only in this order is each brace taken for what it is.
+# A brace with a new game and another brace before the first '}' was never closed.
+TAG_LINE_OR_COMMENT = (r'(?md)(^[ \t]*+\[[^\n]*+$)|;[^\n]*+|^%[^\n]*+|\{[^{}]*+\}'
+                       r'|\{(?:[^}\n]++|\n(?![ \t]*+\n[ \t]*+\[))*+\}')
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -86,8 +89,8 @@ def decode_archives(files: DataFrame, keep: tuple[str, ...] = ("file_name",)) ->
     raw = F.when(F.col("compressed"), F.col("z.data")).otherwise(F.coalesce("content", F.lit(bytearray()))).cast("string")
     staged = staged.select(*keep, "compressed", F.col("z.complete").alias("complete"), raw.alias("raw"))
     text = F.replace(F.regexp_replace(F.make_valid_utf8("raw"), "^" + BYTE_ORDER_MARK, ""), F.lit("\r\n"), F.lit("\n"))
+    text = _replace_where(text, COMMENTED_TAG, TAG_LINE_OR_COMMENT, "$1 ")
     text = _replace_where(text, LONG_TAG_TAIL, LONG_TAG_TAIL, "$1")
-    text = _replace_where(text, COMMENTED_TAG, TAG_LINE + "|" + COMMENTED_TAG, "$1")
     return staged.select(*keep, "compressed", "complete", F.is_valid_utf8("raw").alias("valid_utf8"), text.alias("text"))
 
 

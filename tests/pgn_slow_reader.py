@@ -62,17 +62,30 @@ def _tag_line(line: str):
     return name, "".join(value)
 
 
+def _in_comment_after(line: str, inside: bool) -> bool:
+    """Whether a brace comment is open at the end of a line of movetext."""
+    for i, c in enumerate(line):
+        if inside:
+            inside = c != "}"
+        elif c == ";" or (c == "%" and i == 0):
+            return False
+        else:
+            inside = c == "{"
+    return inside
+
+
 def split_games(text: str) -> list[str]:
-    """Games start at a tag line that follows a line that is not a tag line."""
-    lines = text.split("\n")
-    games, cur, prev_tag = [], [], False
-    for line in lines:
-        is_tag = _tag_line(line) is not None
-        if is_tag and not prev_tag and any(x.strip() for x in cur):
-            games.append("\n".join(cur))
-            cur = []
+    """A game ends where its movetext is followed by a tag line outside every comment."""
+    games, cur, played, inside = [], [], True, False
+    for line in text.split("\n"):
+        if not inside and _tag_line(line) is not None:
+            if played and any(x.strip() for x in cur):
+                games.append("\n".join(cur))
+                cur = []
+            played = False
+        else:
+            inside, played = _in_comment_after(line, inside), True
         cur.append(line)
-        prev_tag = is_tag
     if any(x.strip() for x in cur):
         games.append("\n".join(cur))
     return games

@@ -11,12 +11,16 @@ from pawnstorm.schemas import GAME_FIELDS
 from tests.helpers import rows
 
 
+class NumberText(str):
+    """JSON text of a number with a fraction or an exponent."""
+
+
 def _brute_decode(value):
     if value is None:
         return [None] * 12
     try:
         text = bytes(value).decode("utf-8")
-        obj = json.loads(text)
+        obj = json.loads(text, parse_float=NumberText)
     except (UnicodeDecodeError, ValueError):
         return [None] * 12
     if not isinstance(obj, dict):
@@ -27,7 +31,7 @@ def _brute_decode(value):
         if f == "num_moves":
             ok = isinstance(v, int) and not isinstance(v, bool) and -2**31 <= v < 2**31
             out.append(v if ok else None)
-        elif v is None or isinstance(v, str):
+        elif v is None or isinstance(v, str):  # a number's text included
             out.append(v)
         else:
             out.append(json.dumps(v, separators=(",", ":")))
@@ -75,3 +79,14 @@ def test_union_feeds_keeps_every_row(spark, data_root):
     n = topics.union_feeds(spark, sf).count()
     assert n == games.games_scan(spark, sf).count() + topics.json_decode(spark, sf).count()
     assert topics.union_feeds(spark, sf).columns == GAME_FIELDS
+
+
+def test_numbers_in_text_fields_keep_their_text(spark):
+    # Made-up bodies: numbers as text fields, and the same characters inside a string.
+    values = [b'{"eco":1.50,"event":1e2}', b'{"eco" : -0 ,"event":12345678901234567890.10}', b'{"eco":"\\"event\\": 1.50","event":0E+5}',
+              b'{"eco":01.5}', b'{"eco":1.5.0}', b'{"eco":[1.50],"event":7}']
+    got = [(r.g.eco, r.g.event) if r.g else None for r in
+           spark.createDataFrame([(v,) for v in values], "value binary").select(decode_game("value").alias("g")).collect()]
+    assert got[:3] == [("1.50", "1e2"), ("-0", "12345678901234567890.10"), ('"event": 1.50', "0E+5")]
+    assert all(g is None or g == (None, None) for g in got[3:5])
+    assert got[5][1] == "7"

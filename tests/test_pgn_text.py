@@ -7,6 +7,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from pawnstorm.sources import archive
+from tests import pgn_slow_reader
 
 # An annotated game, a bare one and an unplayed one, written for this test.
 TEXT = """[Event "Annotated"]
@@ -117,3 +118,22 @@ def test_comments_and_variations_never_change_the_mainline(spark):
     got = _scan(spark, [("p.pgn", plain.encode()), ("q.pgn", noisy.encode())])
     assert got[0][7] == got[1][7] == "d4 d5 c4 e6 Nc3 Nf6"
     assert got[0][8] == got[1][8] == 6
+
+
+def test_braces_inside_comments(spark):
+    """Made-up comments that hold braces and tag lines change neither the games nor their moves."""
+    head, text = '[Event "{ x"]\n[Site "; {"]\n\n', "1. e4 {} e5 {} 1-0 {}\n\n"
+    fillings = [["", "", ""], ["{ a { b\n[Diagram \"x\"]\nc }", "", ""], ["; see {\n", "; and { [\n", "{ } }"], ["{\n\n[Event \"y\"]\n}", "{;}", "{ %{ }"],
+                ["\n% { \n", "{ [%clk\n[%eval 1] }", ""]]
+    whole = "".join(head + text.replace("{}", "%s") % tuple(f) for f in fillings)
+    whole = whole.replace("{ } }", "{ }")  # a '}' outside a comment is no move of this game
+    got = [(r.event, r.moves) for r in archive.scan_archives(
+        spark.createDataFrame([("a.pgn", whole.encode())], "file_name string, content binary")).orderBy("game_no").collect()]
+    assert got == [("{ x", "e4 e5")] * len(fillings)
+    assert [g["moves"] for g in pgn_slow_reader.scan([("a.pgn", whole.encode())])] == ["e4 e5"] * len(fillings)
+
+
+def test_brace_in_line_comment_does_not_join_games(spark):
+    whole = '[Event "a"]\n\n1. e4 ; see {\n*\n\n[Event "b"]\n\n1. d4 } d5 *\n'
+    got = archive.scan_archives(spark.createDataFrame([("a.pgn", whole.encode())], "file_name string, content binary")).collect()
+    assert sorted(r.event for r in got) == ["a", "b"]
