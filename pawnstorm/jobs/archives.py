@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pawnstorm.functions import pgn
 from pawnstorm.jobs import tables
-from pawnstorm.operators import ingest
+from pawnstorm.operators import cohort_model, ingest
 from pawnstorm.plans import ingest_job
 from pawnstorm.plans.workspace import new_workspace
 from pawnstorm.schemas import GAMES_TABLE_SCHEMA, PARSED_FIELDS
@@ -96,3 +96,20 @@ def archives_to_games(spark, tables_dir):
     path = f"{new_workspace(spark, 'archive-games')}/games"
     ingest_job.archives_to_games(tables.archive_files(spark, tables_dir), path)
     return read_games(spark, path, GAMES_TABLE_SCHEMA)
+
+
+def label_unrouted_games(spark, tables_dir):
+    """Cohort of each game of the files whose names tell none, learned from the other files.
+
+    The share of right labels on games not learned from is written beside the
+    job's other tables, as ``accuracy``.
+    """
+    work = new_workspace(spark, "cohorts")
+    files = tables.archive_files(spark, tables_dir)
+    routes = ingest.classify_files(files).select("file_name", "game_type", "topic")
+    parsed = archive.scan_archives(files).select("file_name", "game_no", cohort_model.game_traits().alias("traits"))
+    parsed.join(routes, "file_name").write.parquet(f"{work}/traits")
+    games = spark.read.parquet(f"{work}/traits")
+    model = cohort_model.fit_cohort_model(games.filter("topic IS NOT NULL"))
+    spark.createDataFrame([(model.correct, model.tested)], "correct double, tested long").write.parquet(f"{work}/accuracy")
+    return model.score(games.filter("topic IS NULL").drop("topic", "game_type"))

@@ -1,12 +1,17 @@
 """Queries over the game topics: decoding, the stream job and the live report."""
 
+from pyspark.sql import functions as F
+
 from pawnstorm.jobs import tables
 from pawnstorm.operators import report
+from pawnstorm.plans import merge_job
 from pawnstorm.plans.workspace import new_workspace
-from pawnstorm.schemas import GAMES_TABLE_SCHEMA
+from pawnstorm.schemas import GAMES_TABLE_SCHEMA, MESSAGE_SCHEMA
 from pawnstorm.sources.games_table import read_games
 from pawnstorm.sources.topics import recorded_messages_stream
-from pawnstorm.streaming import consumer, live_report
+from pawnstorm.streaming import consumer, live_report, report_history
+from pawnstorm.streaming import feed_health as health
+from pawnstorm.streaming.snapshots import read_snapshot
 
 
 def json_decode(spark, tables_dir):
@@ -120,3 +125,44 @@ def live_openings(spark, tables_dir):
 def live_family_counts(spark, tables_dir):
     """Live family counts after all recorded messages."""
     return _live(spark, tables_dir, "family_counts")
+
+
+def dedupe_games(spark, tables_dir):
+    """Landed games and all messages merged into a games table that holds each game once."""
+    work = new_workspace(spark, "merge")
+    merge_job.merge_feeds(tables.games(spark, tables_dir), tables.messages(spark, tables_dir), f"{work}/games", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/games")
+
+
+def feed_health(spark, tables_dir):
+    """Messages and bad messages of each topic and hour; undecodable ones go to a quarantine table."""
+    work = new_workspace(spark, "health")
+    stream = recorded_messages_stream(spark, tables.table_path(tables_dir, "game_messages"))
+    started = [health.start_health(stream, f"{work}/health", f"{work}/health-checkpoint", "availableNow"),
+               health.start_quarantine(stream, f"{work}/quarantine", f"{work}/quarantine-checkpoint", "availableNow")]
+    for query in started:
+        query.awaitTermination()
+    found = read_snapshot(spark, f"{work}/health", "health")
+    return health.hourly_health(tables.messages(spark, tables_dir)) if found is None else found
+
+
+def _monday(timestamp):
+    """Monday of a timestamp's calendar week in UTC, whatever the session's time zone."""
+    day = F.floor(F.unix_seconds(timestamp) / 86400)
+    return F.date_from_unix_date((day - F.pmod(day - 4, F.lit(7))).cast("int"))  # day 0 was a Thursday
+
+
+def live_report_history(spark, tables_dir):
+    """Headline figures as they stood after each calendar week, the messages arriving week by week."""
+    work = new_workspace(spark, "history")
+    messages = tables.messages(spark, tables_dir)
+    weeks = messages.select(F.unix_date(_monday("timestamp")).alias("day")).distinct().orderBy("day").collect()
+    spark.createDataFrame([], MESSAGE_SCHEMA).write.parquet(f"{work}/messages")
+    spark.createDataFrame([], report_history.HISTORY_SCHEMA).write.parquet(f"{work}/history/batch=-1")
+    for (day,) in weeks:
+        begin, end = (F.timestamp_seconds(F.lit(d * 86400)) for d in (day, day + 7))
+        messages.filter((F.col("timestamp") >= begin) & (F.col("timestamp") < end)).write.mode("append").parquet(f"{work}/messages")
+        stream = recorded_messages_stream(spark, f"{work}/messages")
+        report_history.start_history(stream, f"{work}/history", f"{work}/checkpoint", "availableNow").awaitTermination()
+    history = spark.read.schema(report_history.HISTORY_SCHEMA).parquet(f"{work}/history")
+    return history.select(_monday("last_message").alias("week"), *[c for c in history.columns if c not in ("last_message", "batch")])

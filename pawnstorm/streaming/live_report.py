@@ -11,80 +11,57 @@ retried batch simply rewrites its own snapshot.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pawnstorm.operators import report
-from pawnstorm.plans.writes import write_tables
 from pawnstorm.streaming.consumer import _trigger, decode_messages
+from pawnstorm.streaming.snapshots import SnapshotWriter, read_snapshot
 
-SNAPSHOT_PREFIX = "batch="
-DONE_MARKER = "_COMPLETE"
 
+def report_from_counts(keyed: DataFrame, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The report tables ``names`` (all by default), computed from keyed counts."""
+    tables = report.report_tables(keyed, weight="weight")
+    return tables if names is None else {n: tables[n] for n in names}
 
-def write_snapshot(keyed: DataFrame, out_dir: str, batch_id: int,
-                   names: list[str] | None = None) -> None:
-    """Write the report tables ``names`` (all by default), computed from keyed
-    counts, under ``batch=<id>``."""
+
+def write_report(keyed: DataFrame, batch_id: int, writer: SnapshotWriter, names: list[str] | None = None) -> None:
+    """Write one micro-batch's report; the counts are computed once for all its tables."""
     keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         keyed.count()
-        base = f"{out_dir}/{SNAPSHOT_PREFIX}{batch_id}"
-        tables = report.report_tables(keyed, weight="weight")
-        chosen = tables if names is None else {n: tables[n] for n in names}
-        write_tables({f"{base}/{name}": table for name, table in chosen.items()})
-        spark = keyed.sparkSession
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
-            f"{base}/{DONE_MARKER}")
+        writer.write(keyed.sparkSession, batch_id, report_from_counts(keyed, names))
     finally:
         keyed.unpersist()
 
 
+def keyed_counts(messages: DataFrame, *more: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Games per cohort, opening code and length, as ``weight``, and further aggregates over the ``keep`` columns."""
+    return decode_messages(messages, keep).groupBy("game_type", "eco", "num_moves").agg(F.count(F.lit(1)).alias("weight"), *more)
+
+
 def start_live_report(messages: DataFrame, out_dir: str, checkpoint: str,
-                      trigger: str | None = None, tables: list[str] | None = None) -> StreamingQuery:
+                      trigger: str | None = None, tables: list[str] | None = None,
+                      keep: int | None = None) -> StreamingQuery:
     """Start the live report over a message stream.
 
     The keyed counts are kept in ``spark.sql.shuffle.partitions`` state
     partitions, fixed by the checkpoint when the query first starts. The
     state is bounded by the key space, so start it with a modest partition
     count rather than the width used for shuffling whole tables. ``tables``
-    names the report tables to keep current (all of them by default).
+    names the report tables to keep current (all of them by default), and
+    ``keep`` how many of this run's reports stay on disk (all by default).
     """
-    keyed = (
-        decode_messages(messages)
-        .groupBy("game_type", "eco", "num_moves")
-        .agg(F.count(F.lit(1)).alias("weight"))
-    )
+    snapshots = SnapshotWriter(out_dir, keep)
     writer = (
-        keyed.writeStream.outputMode("complete")
+        keyed_counts(messages).writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: write_snapshot(df, out_dir, batch_id, tables))
+        .foreachBatch(lambda df, batch_id: write_report(df, batch_id, snapshots, tables))
     )
     return _trigger(writer, trigger).start()
 
 
-def latest_snapshot(spark: SparkSession, out_dir: str) -> str | None:
-    """Folder of the newest complete snapshot, or None before the first one."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith(SNAPSHOT_PREFIX):
-            continue
-        done = jvm.org.apache.hadoop.fs.Path(status.getPath(), DONE_MARKER)
-        if fs.exists(done):
-            bid = int(name[len(SNAPSHOT_PREFIX):])
-            best = bid if best is None or bid > best else best
-    return None if best is None else f"{out_dir}/{SNAPSHOT_PREFIX}{best}"
-
-
 def read_report_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
-    """One table of the newest complete snapshot, or None if there is none yet."""
-    snap = latest_snapshot(spark, out_dir)
-    return None if snap is None else spark.read.parquet(f"{snap}/{name}")
+    """One table of the newest report, or None if there is none yet."""
+    return read_snapshot(spark, out_dir, name)

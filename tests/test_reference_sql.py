@@ -8,9 +8,10 @@ import os
 import duckdb
 import pytest
 
-from pawnstorm.jobs import games
+from pawnstorm.jobs import analysis, games
 from tests.helpers import rows
 
+JOBS = {name: (jobs, sql) for jobs in (games, analysis) for name, sql in jobs.REFERENCE_SQL.items()}
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
 
 
@@ -28,12 +29,12 @@ def duck(data_root):
 
 
 @pytest.mark.parametrize("sf", FOLDERS)
-@pytest.mark.parametrize("name", sorted(games.REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, data_root, duck, sf, name):
     if sf not in duck:
         pytest.skip(f"no {sf} tables")
-    sql = games.REFERENCE_SQL[name]
-    df = getattr(games, name)(spark, f"{data_root}/{sf}")
+    jobs, sql = JOBS[name]
+    df = getattr(jobs, name)(spark, f"{data_root}/{sf}")
     cur = duck[sf].execute(sql)
     expected = rows(cur.fetchall())
     cols = [d[0] for d in cur.description]
