@@ -134,19 +134,23 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     A document keeps its row even if no line is left; NULL texts stay NULL. A
     column n_chars is counted anew. All other columns stay as they are.
     """
-    gone = repeated_lines(docs).groupBy("doc_id", "copy").agg(F.array_sort(F.collect_set("line_no")).alias("_gone"))
-    gone = gone.select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"), "_gone")
-    joined = docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_copy")), "left")
+    own = "_"  # begins the names of helper columns
+    while any(c.lower().startswith(own) for c in docs.columns):
+        own += "_"
+    gone = repeated_lines(docs).groupBy("doc_id", "copy").agg(F.array_sort(F.collect_set("line_no")).alias(f"{own}gone"))
+    gone = gone.select(F.col("doc_id").alias(f"{own}id"), F.col("copy").alias(f"{own}copy"), f"{own}gone")
+    joined = docs.join(gone, docs["doc_id"].eqNullSafe(F.col(f"{own}id")) & (F.xxhash64(docs["text"]) == F.col(f"{own}copy")), "left")
     # Keep the runs of lines between the removed ones.
-    edges = F.concat(F.array(F.lit(-1)), F.col("_gone"), F.array(F.size("_lines")))
-    joined = joined.withColumn("_lines", F.when(F.col("_gone").isNotNull(), F.split("text", "\n"))).withColumn("_edges", edges)
-    runs = F.expr("filter(transform(sequence(0, size(_edges) - 2), k -> struct(_edges[k] + 2 AS a, _edges[k + 1] - _edges[k] - 1 AS n)), r -> r.n > 0)")
-    left = bind(F.col("_lines"), lambda lines: F.array_join(F.transform(
+    edges = F.concat(F.array(F.lit(-1)), F.col(f"{own}gone"), F.array(F.size(f"{own}lines")))
+    joined = joined.withColumn(f"{own}lines", F.when(F.col(f"{own}gone").isNotNull(), F.split("text", "\n"))).withColumn(f"{own}edges", edges)
+    runs = F.expr(f"filter(transform(sequence(0, size({own}edges) - 2), k -> struct({own}edges[k] + 2 AS a, "
+                  f"{own}edges[k + 1] - {own}edges[k] - 1 AS n)), r -> r.n > 0)")
+    left = bind(F.col(f"{own}lines"), lambda lines: F.array_join(F.transform(
         runs, lambda r: F.array_join(F.slice(lines, r["a"], r["n"]), "\n")), "\n"))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)
+    text = F.when(F.col(f"{own}gone").isNull(), F.col("text")).otherwise(left)
     new = {"text": text, "n_chars": F.length(text).cast(dict(docs.dtypes).get("n_chars", "long"))}
     columns = [new.get(c, docs[c]).alias(c) for c in docs.columns if c != "n_removed"]
-    return joined.select(*columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("n_removed"))
+    return joined.select(*columns, F.coalesce(F.size(f"{own}gone"), F.lit(0)).alias("n_removed"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

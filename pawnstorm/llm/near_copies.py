@@ -303,7 +303,7 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     node = F.xxhash64(F.coalesce(docs["text"].cast("string"), F.lit("")))
 
     def kept(of: DataFrame) -> DataFrame:
-        return docs.join(of, docs["doc_id"].eqNullSafe(F.col("_id")) & (node == F.col("_node")), "left_semi")
+        return docs.join(of, docs["doc_id"].eqNullSafe(of["_id"]) & (node == of["_node"]), "left_semi")
 
     row = F.struct(*docs.columns)
     repeated = kept(stay.filter("_rows > 1")).groupBy("doc_id", node.alias("_node")).agg(

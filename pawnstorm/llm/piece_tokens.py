@@ -27,6 +27,7 @@ from pawnstorm.llm.text_arrays import chunks
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")  # with the spaces before it
+PLAIN_WORD = re.compile(f"{SPACE}[^{SPACE}]+")
 WORD_ALONE = re.compile(f"{SPACE}*[^{SPACE}]+(?:{SPACE}\\Z)?|{SPACE}+")  # the same, but never one last space by itself
 
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)  # kinds of pieces
@@ -133,16 +134,21 @@ class Encoder:
     """
 
     REMEMBERED = 200_000
+    LINE = 200  # words encoded at once
 
     def __init__(self, tokenizer: str, model: bytes):
         import sentencepiece
-        from tokenizers import Tokenizer
+        from tokenizers import Regex, Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.words = Tokenizer(self.tokenizer.model)  # for words that are already normalised
+        self.lines = Tokenizer(self.tokenizer.model)  # for many of those at once
+        self.lines.pre_tokenizer = pre_tokenizers.Split(Regex(PLAIN_WORD.pattern), "isolated")
         self.names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
         self.judge = sentencepiece.SentencePieceProcessor(model_proto=model)
         spec = read_model(model)
+        self.begins = np.array([name.startswith(SPACE) for name in self.names])
+        self.spelled = np.array([kind in (NORMAL, USER_DEFINED) for _, _, kind in spec.pieces])  # as in the text
         self.by_word = self.tokenizer.pre_tokenizer is not None and not (spec.charsmap or spec.squeeze_spaces) and spec.add_prefix and spec.escape_spaces
         self.known: dict[str, bytes] = {}
         self.differ: set[str] = set()
@@ -163,6 +169,25 @@ class Encoder:
         if len(self.known) > self.REMEMBERED:
             self.known, self.differ, self.lossy = {}, set(), set()
         new = list(set().union(*words).difference(self.known))
+        plain = [w for w in new if PLAIN_WORD.fullmatch(w)]
+        self.learn_one_by_one([w for w in new if not PLAIN_WORD.fullmatch(w)])
+        for i in range(0, len(plain), self.LINE):
+            self.learn_line(plain[i:i + self.LINE])
+        return ([b"".join(map(self.known.__getitem__, ws)) for ws in words],
+                [not self.differ or self.differ.isdisjoint(ws) for ws in words],
+                [SPACE not in t and (not self.lossy or self.lossy.isdisjoint(ws)) for t, ws in zip(texts, words)])
+
+    def learn_line(self, words: list[str]) -> None:
+        """Encode plain words as one text; one by one if any is not spelled by pieces or ``sentencepiece`` differs."""
+        ids = np.array(self.lines.encode("".join(words), add_special_tokens=False).ids, np.int32)
+        starts = np.flatnonzero(self.begins[ids])
+        if (len(starts) != len(words) or not self.spelled[ids].all()
+                or ids.tolist() != self.judge.encode(" ".join([w[1:] for w in words]), num_threads=1)):
+            return self.learn_one_by_one(words)
+        data, edges = ids.tobytes(), (4 * np.append(starts, len(ids))).tolist()
+        self.known.update((w, data[a:b]) for w, a, b in zip(words, edges, edges[1:]))
+
+    def learn_one_by_one(self, new: list[str]) -> None:
         ids = [e.ids for e in self.words.encode_batch_fast(new, add_special_tokens=False)]
         self.known.update(zip(new, (array("i", i).tobytes() for i in ids)))
         spoken = [w[1:].replace(SPACE, " ") for w in new]
@@ -170,9 +195,6 @@ class Encoder:
         unclear = [k for k, (w, i) in enumerate(zip(new, ids)) if "".join(map(self.names.__getitem__, i)) != w]  # bytes
         read = self.tokenizer.decode_batch([ids[k] for k in unclear], skip_special_tokens=False)
         self.lossy.update(new[k] for k, text in zip(unclear, read) if text != spoken[k])
-        return ([b"".join(map(self.known.__getitem__, ws)) for ws in words],
-                [not self.differ or self.differ.isdisjoint(ws) for ws in words],
-                [SPACE not in t and (not self.lossy or self.lossy.isdisjoint(ws)) for t, ws in zip(texts, words)])
 
 
 ENCODED = T.StructType([
@@ -193,22 +215,23 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast((build_tokenizer(read_model(model)).to_str(), model))
+    kept = [f for f in docs.schema.fields if f.name.lower() not in (*ENCODED.names, "n_tokens")]
+    text = "text"
+    while text in docs.columns:
+        text += "_"
 
-    @F.arrow_udf(ENCODED)
-    def encoded(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(*shared.value)
-        for part in parts:
-            ids, same, back = [], [], []
-            for chunk in chunks([pa.RecordBatch.from_arrays([part], ["text"])]):
-                for all_, some in zip((ids, same, back), encoder.encode([t or "" for t in chunk.column(0).to_pylist()])):
-                    all_.extend(some)
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)]).astype(np.int32)
+        for chunk in chunks(batches, text):
+            ids, same, back = encoder.encode([t or "" for t in chunk.column(text).to_pylist()])
+            sizes = np.array([len(i) // 4 for i in ids], np.int32)
+            ends = np.concatenate([np.zeros(1, np.int32), np.cumsum(sizes, dtype=np.int32)])
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-            yield pa.StructArray.from_arrays([tokens, pa.array(same, pa.bool_()), pa.array(back, pa.bool_())], ENCODED.names)
+            columns = [*chunk.columns[:len(kept)], pa.array(sizes), tokens, pa.array(same, pa.bool_()), pa.array(back, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, [f.name for f in result])
 
-    kept = [c for c in docs.columns if c.lower() not in (*ENCODED.names, "n_tokens", "_encoded")]
-    return (docs.select(*kept, encoded(F.col("text").cast("string")).alias("_encoded"))
-            .select(*kept, F.size("_encoded.token_ids").alias("n_tokens"), "_encoded.*"))
+    result = T.StructType([*kept, T.StructField("n_tokens", T.IntegerType()), *ENCODED.fields])
+    return docs.select(*(f.name for f in kept), F.col("text").cast("string").alias(text)).mapInArrow(encoded, result)
 
 
 def model_file(path: str | None = None) -> bytes:

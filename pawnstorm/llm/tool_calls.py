@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pawnstorm.llm.storage import Scratch
 
 #: An argument ``{"$result": "<call id>"}`` stands for the result of another call.
-REFERENCE = r'"\$result"\s*:\s*"((?:[^"\\\\]|\\\\.)*)"'
+REFERENCE = r'"\$result"\s*+:\s*+"((?:[^"\\]++|\\.)*+)"'
 
 _TYPES = {
     "string": lambda v: isinstance(v, str),
@@ -94,8 +94,8 @@ def _levels(calls: DataFrame, scratch: Scratch) -> DataFrame:
     never settle and are left out.
     """
     key = ["conv_id", "call_id"]
-    needs = (calls.select(*key, F.explode(F.expr(f"regexp_extract_all(arguments, r'{REFERENCE}', 1)")).alias("needed"))
-             .distinct().join(calls.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"]))
+    needs = (calls.select(*key, F.explode(F.regexp_extract_all("arguments", F.lit(REFERENCE), 1)).alias("written"))
+             .select(*key, F.from_json(F.concat(F.lit('["'), "written", F.lit('"]')), "array<string>")[0].alias("needed")).distinct().join(calls.select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"]))
     needs = scratch.save(needs)
     settled = [calls.join(needs, key, "left_anti").select(*key, F.lit(0).alias("level"))]
     level = 0

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawnstorm.llm.labels import held_out, training_labels
@@ -171,14 +171,14 @@ def train(texts: list[str], labels: list[int], toxic_share: float, seed: int = 0
     """Fit the network to labelled texts by gradient steps on batches of whole texts.
 
     ``toxic_share`` is the share of label 1 where the texts come from, if they
-    were picked to hold more of it. Without both classes the network answers
+    were picked to hold more of it. Without both classes among the texts that have words, the network answers
     with that share for every text.
     """
     rng = np.random.default_rng(seed)
     net = new_network(rng)
     labels = np.array(labels, np.float64)
     prior = np.log(max(toxic_share, 1e-4) / max(1 - toxic_share, 1e-4))
-    if len(set(labels.tolist())) < 2:
+    if len({label for text, label in zip(texts, labels.tolist()) if text.encode().split()}) < 2:
         return net | {"out": np.zeros_like(net["out"]), "shift": np.array([prior], np.float32)}
     sizes = np.array([max(1, len(t.split()) // STRIDE) for t in texts])
     first, second = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
@@ -245,11 +245,8 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = TRAIN_DOCUMENTS) -> dict
     return train(rows["text"].tolist(), rows["label"].tolist(), share)
 
 
-def score_toxicity(docs: DataFrame, net: dict[str, np.ndarray]) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, to every row of ``docs``; NULL texts count as empty.
-
-    A column of that name is replaced; all others stay as they are.
-    """
+def toxicity_of(docs: DataFrame, net: dict[str, np.ndarray]) -> Column:
+    """The toxicity of each row's ``text``, from 0 to 1; NULL texts count as empty."""
     model = docs.sparkSession.sparkContext.broadcast(net)
 
     @F.arrow_udf("double")
@@ -259,7 +256,12 @@ def score_toxicity(docs: DataFrame, net: dict[str, np.ndarray]) -> DataFrame:
             scores = [score_texts(model.value, texts_of(c.column(0))) for c in chunks([batch])]
             yield pa.array(np.concatenate(scores) if scores else [], pa.float64())
 
-    return docs.withColumn("toxicity", toxicity(F.col("text").cast("string")))
+    return toxicity(F.col("text").cast("string"))
+
+
+def score_toxicity(docs: DataFrame, net: dict[str, np.ndarray]) -> DataFrame:
+    """Add ``toxicity`` to every row of ``docs``; a column of that name is replaced, all others stay as they are."""
+    return docs.withColumn("toxicity", toxicity_of(docs, net))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,5 +275,4 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents whose toxicity is below ``threshold``, with their columns."""
-    scored = score_toxicity(docs, fit(docs, labels))
-    return scored.filter(F.col("toxicity") < threshold).select(*docs.columns)
+    return docs.filter(toxicity_of(docs, fit(docs, labels)) < threshold)
