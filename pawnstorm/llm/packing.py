@@ -199,7 +199,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
                 [*batch.columns, pa.array(np.full(len(size), task, np.int32)), pa.array(nth)], numbered.names)
 
     scratch = Scratch(spark, "packing")
-    rows = scratch.save(rows.mapInArrow(number, numbered))
+    # Saved first: pieces that Python makes would else need two Python workers for each task at once.
+    rows = scratch.save(scratch.save(rows).mapInArrow(number, numbered))
     counts = scratch.save(rows.filter("size IS NOT NULL").groupBy("size", "task").agg(F.count("*").alias("n")))
     histogram = np.zeros(capacity + 1, np.int64)
     for size, n in counts.groupBy("size").agg(F.sum("n")).collect():  # one row for each length
@@ -265,7 +266,7 @@ class WordEncoder:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end: int = END_OF_TEXT,
-                 remember: int = 400_000) -> DataFrame:
+                 remember: int = 300_000) -> DataFrame:
     """Encode each document's ``text``, add the token ``end``, and cut longer results at every ``capacity`` tokens.
 
     ``tokenizer`` is the content of a ``tokenizers`` file that suits

@@ -28,8 +28,8 @@ TOP = 2000  # phrases of each language
 UNKNOWN_LANGUAGE = "und"
 COVERED_PERCENT = 80  # of a phrase's occurrences, from which on a longer phrase replaces it
 
-SHARD_BYTES = 6 << 20  # of text that one automaton covers
-RANGE_BYTES = 8 << 20  # of text whose runs one range holds, about
+SHARD_BYTES = 3 << 20  # of text that one automaton covers
+RANGE_BYTES = 12 << 20  # of text whose runs one range holds, about
 SAMPLE_BYTES = 20_000  # of text for each range, from which the ranges' edges are taken
 MOST_SAMPLED = 64 << 20  # bytes in all
 
