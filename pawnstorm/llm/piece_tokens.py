@@ -27,7 +27,7 @@ from pawnstorm.llm.text_arrays import chunks
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")  # with the spaces before it
-PLAIN_WORD = re.compile(f"{SPACE}[^{SPACE}]+")
+PLAIN_WORD = re.compile(f"{SPACE}[^{SPACE}\\x00-\\x1f]+")  # line breaks have no piece of their own
 WORD_ALONE = re.compile(f"{SPACE}*[^{SPACE}]+(?:{SPACE}\\Z)?|{SPACE}+")  # the same, but never one last space by itself
 
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)  # kinds of pieces
