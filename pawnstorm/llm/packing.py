@@ -17,6 +17,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pawnstorm.llm.storage import Scratch, table
+from pawnstorm.llm.storage import Scratch, kept_in_worker, table
 from pawnstorm.llm.text_arrays import chunks
 
 SEQUENCE_TOKENS = 2048
@@ -245,6 +246,7 @@ class WordEncoder:
         mark = self.whole.model.end_of_word_suffix
         self.ends = np.array([self.whole.id_to_token(i).endswith(mark) for i in range(self.whole.get_vocab_size())])
         self.marks = {"": b""}  # ids of runs of punctuation
+        self.known: dict[bytes, bytes] = {}
 
     def one_by_one(self, words: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.whole.encode_batch_fast(words, add_special_tokens=False)]
@@ -283,12 +285,13 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKEN
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known, last = WordEncoder(shared.value), {}, array("I", [end]).tobytes()
+        encoder = kept_in_worker(f"words {crc32(shared.value.encode())}", lambda: WordEncoder(shared.value))
+        known, last = encoder.known, array("I", [end]).tobytes()
         for batch in chunks(batches, "_text"):
             rows, numbers, ids = [], [], []
             texts = [(text or b"").split() for text in batch.column("_text").to_pylist()]  # at ASCII white space only
             if len(known) > remember:
-                known = {}
+                known.clear()
             known.update(encoder.encode(list(set().union(*texts).difference(known))))
             for row, words in enumerate(texts):
                 tokens = b"".join(map(known.__getitem__, words)) + last

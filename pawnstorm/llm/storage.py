@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +59,18 @@ class Scratch:
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def kept_in_worker(key: str, make: Callable[[], object]) -> object:
+    """``make()``, called once in each Python worker and then kept for its later tasks.
+
+    Functions of this subpackage reach the workers anew with every task, so
+    their own module's globals would not last.
+    """
+    store = vars(sys.modules.setdefault("pawnstorm_worker", ModuleType("pawnstorm_worker")))
+    if key not in store:
+        store[key] = make()
+    return store[key]
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once for each row even where a lambda inside ``use`` refers to it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
