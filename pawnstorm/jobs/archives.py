@@ -37,9 +37,7 @@ def pgn_scan_zstd(spark, tables_dir):
 
 def pgn_scan_tolerant(spark, tables_dir):
     """Games of damaged files: bad UTF-8 bytes or a cut zstd stream."""
-    decoded = archive.decode_archives(tables.archive_files(spark, tables_dir))
-    damaged = decoded.filter(~F.col("valid_utf8") | ~F.col("complete"))
-    return archive.parse_games(archive.game_records(damaged))
+    return archive.scan_archives(archive.damaged_files(tables.archive_files(spark, tables_dir)))
 
 
 def pgn_headers(spark, tables_dir):
@@ -49,7 +47,7 @@ def pgn_headers(spark, tables_dir):
 
 def pgn_mainline(spark, tables_dir):
     """Mainline moves of every archive game as an ordered list."""
-    records = archive.game_records(archive.decode_archives(tables.archive_files(spark, tables_dir)))
+    records = archive.game_records(tables.archive_files(spark, tables_dir))
     _, movetext = pgn.split_header(F.col("record"))
     return records.select("file_name", "game_no", pgn.mainline(movetext).alias("moves"))
 

@@ -75,5 +75,4 @@ def ingest_counts(files: DataFrame) -> DataFrame:
     Counting needs only the split into game records, not the parse.
     """
     routed = routed_files(files)
-    records = archive.split_records(archive.decode_archives(routed, ("file_name",)))
-    return counts_per_file(routed, records)
+    return counts_per_file(routed, archive.split_records(routed))

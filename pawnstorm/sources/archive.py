@@ -6,34 +6,19 @@ compressed with zstd when their bytes start with the zstd magic number,
 whatever they are called. Text is UTF-8; bad bytes become U+FFFD, a leading
 byte-order mark is dropped and CRLF line ends read as LF.
 
-Plain files stay in the JVM. Only zstd files pass through Python, one
-Arrow batch at a time, to be decompressed with the ``zstandard`` codec;
-a stream cut short yields what was decoded before the cut.
+Tasks read each file in blocks of whole games (:mod:`game_stream`), so neither
+compressed nor plain files are ever held as one text. A stream cut short yields
+what was decoded before the cut. Parsing stays in the JVM.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pawnstorm.functions import pgn
-from pawnstorm.sources.zstd_codec import ZSTD_MAGIC, zstd_decompress
-
-# A game starts at a tag line that follows a line that is not a tag line: a
-# blank line or movetext. The split consumes the line breaks before it; a
-# line that ends in '"]' is a tag line. The look-behind comes after the line
-# break so that it is only tried at line breaks.
-GAME_SEPARATOR = r'\n(?<!"\][ \t]{0,64}\n)(?:[ \t]*\n)*+(?=[ \t]*\[[A-Za-z0-9][A-Za-z0-9_+#=:-]*[ \t]+")'
-# Longer blanks behind a tag line than the look-behind can skip.
-LONG_TAG_TAIL = r'("\])[ \t]{65,}(?=\n)'
-# A brace comment with a line that starts like a tag, which would look like a new game.
-COMMENTED_TAG = r'\{[^}]*?\n[ \t]*+\['
-# What a reader meets from left to right: tag lines, ';' comments and '%' lines to the end of their
-# line, and brace comments to the first '}'. Only in this order is each brace taken for what it is.
-# A brace with a new game and another brace before the first '}' was never closed.
-TAG_LINE_OR_COMMENT = (r'(?md)(^[ \t]*+\[[^\n]*+$)|;[^\n]*+|^%[^\n]*+|\{[^{}]*+\}'
-                       r'|\{(?:[^}\n]++|\n(?![ \t]*+\n[ \t]*+\[))*+\}')
-BYTE_ORDER_MARK = "\ufeff"
+from pawnstorm.sources.game_stream import ZSTD_MAGIC, file_condition, games_of_contents
 
 
 def _folder(folder: str) -> str:
@@ -76,52 +61,32 @@ def is_zstd(content) -> Column:
     return F.substring(c, 1, 4) == F.lit(bytearray(ZSTD_MAGIC))
 
 
-def decode_archives(files: DataFrame, keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
-    """The ``keep`` columns, then compressed, complete, valid_utf8 and the file's text.
+def damaged_files(files: DataFrame) -> DataFrame:
+    """The files whose zstd stream is cut or broken, or whose text is not valid UTF-8."""
+    found = file_condition("content")
+    return files.filter(~(found["complete"] & found["valid_utf8"]))
 
-    The files are scanned once. The codec gets the bytes of compressed files
-    only; plain bytes never leave the JVM.
-    """
-    packed = is_zstd("content")
-    staged = files.select(
-        *keep, F.coalesce(packed, F.lit(False)).alias("compressed"), "content",
-        zstd_decompress(F.when(packed, F.col("content"))).alias("z"))
-    raw = F.when(F.col("compressed"), F.col("z.data")).otherwise(F.coalesce("content", F.lit(bytearray()))).cast("string")
-    staged = staged.select(*keep, "compressed", F.col("z.complete").alias("complete"), raw.alias("raw"))
-    text = F.replace(F.regexp_replace(F.make_valid_utf8("raw"), "^" + BYTE_ORDER_MARK, ""), F.lit("\r\n"), F.lit("\n"))
-    text = _replace_where(text, COMMENTED_TAG, TAG_LINE_OR_COMMENT, "$1 ")
-    text = _replace_where(text, LONG_TAG_TAIL, LONG_TAG_TAIL, "$1")
-    return staged.select(*keep, "compressed", "complete", F.is_valid_utf8("raw").alias("valid_utf8"), text.alias("text"))
-
-
-def _replace_where(text: Column, found: str, pattern: str, new: str) -> Column:
-    """``text`` with ``pattern`` replaced, copied only if it holds ``found``."""
-    return F.when(text.rlike(found), F.regexp_replace(text, pattern, new)).otherwise(text)
 
+def split_records(files: DataFrame, keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
+    """One row per game, made by the task that reads its file: the ``keep`` columns, game_no and record.
 
-def split_records(decoded: DataFrame) -> DataFrame:
-    """One row per game, in the task that decoded its file: game_no and record text.
-
-    Blank stretches between games are not games. A file's games are split in
-    order in one place, so the numbering needs no shuffle; the text of one
-    file must fit in one task.
+    Blank stretches between games are not games. The files are scanned once,
+    and numbering a file's games needs no shuffle.
     """
-    parts = F.filter(F.split(F.col("text"), GAME_SEPARATOR), lambda r: r.rlike(r"\S"))
-    exploded = decoded.select(
-        *[c for c in decoded.columns if c != "text"],
-        F.posexplode(parts).alias("pos", "record"),
-    )
-    return exploded.withColumn("game_no", (F.col("pos") + 1).cast("int")).drop("pos")
+    source = files.select(*keep, "content")
+    schema = T.StructType([*source.schema.fields[:-1], T.StructField("game_no", T.IntegerType()), T.StructField("record", T.BinaryType())])
+    games = source.mapInArrow(games_of_contents, schema)
+    return games.withColumn("record", F.make_valid_utf8(F.col("record").cast("string")))
 
 
-def game_records(decoded: DataFrame) -> DataFrame:
+def game_records(files: DataFrame, keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
     """split_records, hash partitioned on (file_name, game_no) for parsing.
 
     One very large file is then parsed by many tasks rather than by the one
     that read it.
     """
-    records = split_records(decoded)
-    return records.repartition(parse_partitions(decoded.sparkSession), "file_name", "game_no")
+    records = split_records(files, keep)
+    return records.repartition(parse_partitions(files.sparkSession), "file_name", "game_no")
 
 
 def parse_partitions(spark: SparkSession) -> int:
@@ -143,5 +108,4 @@ def parse_games(records: DataFrame, keep: tuple[str, ...] = ("file_name", "game_
 
 def scan_archives(files: DataFrame, keep: tuple[str, ...] = ("file_name",)) -> DataFrame:
     """Listed archive files to parsed games: the ``keep`` columns, game_no, thirteen fields."""
-    records = game_records(decode_archives(files, keep))
-    return parse_games(records, tuple(keep) + ("game_no",))
+    return parse_games(game_records(files, keep), tuple(keep) + ("game_no",))

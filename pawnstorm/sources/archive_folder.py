@@ -17,8 +17,8 @@ without shuffling the text that lies inside a split:
 3. Only the edges, at most two records per split, are shuffled, to join the
    parts of games that straddle a boundary.
 
-Files that are zstd, whatever their names, are decompressed one file per task
-(a zstd frame is sequential) and split like the table path. The rules for
+Files that are zstd, whatever their names, are read one file per task (a zstd
+frame is sequential), as streams that give their games block by block. The rules for
 game boundaries, decoding and numbering are those of :mod:`archive`, so both
 readers give the same games.
 """
@@ -30,13 +30,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pawnstorm.sources import archive
-from pawnstorm.sources.archive import BYTE_ORDER_MARK
+from pawnstorm.sources.game_stream import ZSTD_MAGIC, game_blocks, numbered
 
+BYTE_ORDER_MARK = "\ufeff"
 PIECE_SEPARATOR = "\n["
 TAG_START = r'^[ \t]*\[[A-Za-z0-9][A-Za-z0-9_+#=:-]*[ \t]+"'
 COMPRESSED_SUFFIXES = (".zst", ".zstd")
@@ -80,7 +82,7 @@ def read_pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
         as_later.rlike(TAG_START).alias("tag_if_later"),
         raw.contains("\n").alias("has_break"),
         raw.rlike(r"\S").alias("non_blank"),
-        (F.substring(raw.cast("binary"), 1, 4) == F.lit(bytearray(archive.ZSTD_MAGIC))).alias("magic"),
+        (F.substring(raw.cast("binary"), 1, 4) == F.lit(bytearray(ZSTD_MAGIC))).alias("magic"),
     )
 
 
@@ -210,17 +212,26 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return listing.filter(~F.col("file_name").startswith("."))
 
 
-def _contents(folder: str, files: DataFrame) -> DataFrame:
-    """(file_name, content) of ``files`` in ``folder``, each opened by a task under its exact name."""
+def _streamed_records(folder: str, files: DataFrame) -> DataFrame:
+    """(file_name, game_no, record) of ``files`` in ``folder``, each read as a stream by one task under its exact name."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
         fs, base = FileSystem.from_uri(folder)
         for batch in batches:
-            for name in batch.column("file_name").to_pylist():
+            for i, name in enumerate(batch.column("file_name").to_pylist()):
                 with fs.open_input_stream(f"{base}/{name}", compression=None) as file:
-                    yield pa.RecordBatch.from_pydict({"file_name": [name], "content": [file.read()]})
-    return files.select("file_name").repartition("file_name").mapInArrow(read, "file_name string, content binary")
+                    yield from numbered(game_blocks(file), batch.slice(i, 1))
+    games = files.select("file_name").repartition("file_name").mapInArrow(read, "file_name string, game_no int, record binary")
+    records = games.withColumn("record", F.make_valid_utf8(F.col("record").cast("string")))
+    return records.repartition(archive.parse_partitions(files.sparkSession), "file_name", "game_no")
+
+
+def _tasks_can_open(folder: str) -> bool:
+    """Whether pyarrow, which tasks read streams with, knows the folder's file system."""
+    try:
+        FileSystem.from_uri(folder)
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError):
+        return False
+    return True
 
 
 def read_pgn_folder(spark: SparkSession, folder: str, listing: DataFrame | None = None,
@@ -229,10 +240,10 @@ def read_pgn_folder(spark: SparkSession, folder: str, listing: DataFrame | None
 
     ``listing`` (path, file_name), when given, restricts the read to those
     files, so that files a job does not need are never opened. Files whose
-    names end in a zstd suffix, and plain-named files that turn out to be
-    zstd, are read whole through the binary file source and decoded by
-    content; so are files with names that Spark's sources do not take, which
-    tasks open themselves. Every other file is read split by split. Frames kept in
+    names end in a zstd suffix, plain-named files that turn out to be zstd,
+    and files with names that Spark's sources do not take are read by tasks
+    as streams. Where pyarrow does not know the file system, zstd files come
+    whole through the binary file source. Every other file is read split by split. Frames kept in
     executor storage for the read are added to ``cached``; jobs that write
     the records use :func:`folder_records`, which releases them.
     """
@@ -246,15 +257,18 @@ def read_pgn_folder(spark: SparkSession, folder: str, listing: DataFrame | None
     if plain:
         recs, misnamed = plain_records(spark, plain, cached)
         parts.append(recs.select(archive.file_name_of("path").alias("file_name"), "game_no", "record"))
+    root = _qualified(spark, folder)
     whole = named_packed + misnamed
-    if whole:
+    if whole and _tasks_can_open(root):
+        names = spark.createDataFrame([(p,) for p in whole], "path string").select(archive.file_name_of("path").alias("file_name"))
+        parts.append(_streamed_records(root, names))
+    elif whole:
         files = spark.read.format("binaryFile").load(whole).select(
             archive.file_name_of("path").alias("file_name"), "content")
-        recs = archive.game_records(archive.decode_archives(files))
+        recs = archive.game_records(files)
         parts.append(recs.select("file_name", "game_no", "record"))
     if not odd.isEmpty():
-        recs = archive.game_records(archive.decode_archives(_contents(_qualified(spark, folder), odd)))
-        parts.append(recs.select("file_name", "game_no", "record"))
+        parts.append(_streamed_records(root, odd))
     if not parts:
         return spark.createDataFrame([], "file_name string, game_no int, record string")
     out = parts[0]

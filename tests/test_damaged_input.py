@@ -30,9 +30,8 @@ def test_odd_games_are_read_whole(spark, text, expected):
 
 def test_archives_are_scanned_once(spark, data_root):
     files = spark.read.parquet(f"{data_root}/sf0.001/archive_files.parquet")
-    damaged = archive.decode_archives(files).filter("NOT complete")
-    plan = damaged._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+    plan = archive.scan_archives(archive.damaged_files(files))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == plan.count("MapInArrow") == 1
 
 
 @pytest.mark.parametrize("body", [

@@ -7,6 +7,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from pawnstorm.sources import archive
+from pawnstorm.sources.game_stream import file_condition
 from tests import pgn_slow_reader
 
 # An annotated game, a bare one and an unplayed one, written for this test.
@@ -90,7 +91,7 @@ def test_cut_stream_keeps_games_before_the_cut(spark):
     packed = zstandard.ZstdCompressor().compress(big.encode())
     cut = packed[: len(packed) // 2]
     df = spark.createDataFrame([("cut.pgn.zst", cut), ("good.pgn", TEXT.encode())], "file_name string, content binary")
-    flags = {r.file_name: r.complete for r in archive.decode_archives(df).collect()}
+    flags = dict(df.select("file_name", file_condition("content")["complete"]).collect())
     assert flags == {"cut.pgn.zst": False, "good.pgn": True}
     out = archive.scan_archives(df)
     cut_rows = out.filter(F.col("file_name") == "cut.pgn.zst").orderBy("game_no").collect()
