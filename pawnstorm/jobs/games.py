@@ -55,8 +55,14 @@ FROM ({OPENING_STATS_SQL}) s"""
 
 
 def openings_ranked(spark, tables_dir):
-    """Opening statistics numbered by games, across cohorts."""
-    return aggregates.openings_ranked(aggregates.opening_stats(tables.games(spark, tables_dir)))
+    """Opening statistics numbered by games, across cohorts.
+
+    The ranking reads the statistics twice, so they are stored first: the
+    games are scanned once.
+    """
+    path = f"{new_workspace(spark, 'openings')}/opening_stats"
+    aggregates.opening_stats(tables.games(spark, tables_dir)).write.parquet(path)
+    return aggregates.openings_ranked(spark.read.parquet(path))
 
 
 PHASE_STATS_SQL = f"""

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pawnstorm.functions.features import game_phase, opening_family
 
 
+#: Letters of an opening code that tell buckets of the ranking apart.
+CODE_START = 3
+
+
 def total_games(games: DataFrame) -> DataFrame:
     """One row: the number of games."""
     return games.agg(F.count(F.lit(1)).alias("total_games"))
@@ -28,14 +32,20 @@ def opening_stats(games: DataFrame) -> DataFrame:
 def openings_ranked(stats: DataFrame) -> DataFrame:
     """Opening statistics numbered by count descending, then cohort and code.
 
-    ``stats`` has one row per (cohort, code), a set bounded by the code space
-    rather than by the number of games, so a single ordered window is cheap.
+    The code is free text, so no task gets all rows: rows are numbered within
+    buckets that share a count, a cohort and the code's first letters, and only
+    the buckets' sizes are summed in one place.
     """
-    order = Window.orderBy(
-        F.col("count").desc(), F.col("game_type").asc_nulls_last(), F.col("eco").asc_nulls_last()
-    )
-    return stats.select(
-        F.row_number().over(order).cast("long").alias("position"),
+    bucket = ["count", "game_type", "start"]
+    rows = stats.withColumn("start", F.substring("eco", 1, CODE_START))
+    place = [F.col("count").desc(), F.col("game_type").asc_nulls_last(), F.col("start").asc_nulls_last()]
+    before = Window.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(*bucket).agg(F.count(F.lit(1)).alias("size"))
+    sizes = sizes.select(F.struct(*bucket).alias("bucket"), F.coalesce(F.sum("size").over(before), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.col("eco").asc_nulls_last()))
+    numbered = rows.withColumn("within", within).join(sizes, F.struct(*bucket).eqNullSafe(F.col("bucket")))
+    return numbered.select(
+        (F.col("before") + F.col("within")).alias("position"),
         "game_type", "eco", "opening_family", "count", "avg_moves",
     )
 
