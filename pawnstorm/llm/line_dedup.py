@@ -22,35 +22,42 @@ from pyspark.sql import functions as F
 
 from pawnstorm.llm.storage import Scratch, bind, table
 
-#: Lines of fewer words must be equal to count as repeated: one word is too much of them.
+#: In a line of fewer words, the word that differs must be at most 1 / ``PART`` of its letters.
 MIN_WORDS = 10
+PART = 5
 
 LINE = ["doc_id", "copy", "line_no"]  # ``copy`` tells documents apart that share an id
 
 
 def _half(n: Column) -> Column:
     """The largest power of two that is at most half of ``n - 1`` words, rounded up."""
-    return F.pow(F.lit(2.0), F.floor(F.log2(F.ceil((n - 1) / 2)))).cast("int")
+    return F.when(n > 1, F.pow(F.lit(2.0), F.floor(F.log2(F.ceil((n - 1) / 2)))).cast("int"))
+
+
+def _may_differ(word: Column, line: Column, n: Column) -> Column:
+    """Whether a line of ``n`` words without ``word`` is still much the same."""
+    return (n >= MIN_WORDS) | (F.length(word) * PART <= F.length(line))
 
 
 def _marks(docs: DataFrame) -> DataFrame:
-    """One row for each line that is not blank: where it is, its hash, and hashes of its halves if it is long enough."""
+    """One row for each line that is not blank: where it is, its hash, and hashes of its halves."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.split("text", "\n").alias("lines"))
     lines = texts.select("doc_id", "copy", F.posexplode("lines").alias("line_no", "line"))
     lines = lines.filter(F.trim(F.regexp_replace("line", r"^\s+", "")) != "").withColumn("words", F.split("line", " "))
     n = F.size("words")
-    sizes = F.array_distinct(F.array(_half(n), _half(n + 1)))
+    sizes = F.array_compact(F.array_distinct(F.array(_half(n), _half(n + 1))))
     halves = F.flatten(F.transform(sizes, lambda p: F.array(
         F.xxhash64(F.lit(1), F.slice("words", 1, p)), F.xxhash64(F.lit(2), F.slice("words", -p, p)))))
     return lines.select(
         *LINE, F.xxhash64("line").alias("hash"), F.xxhash64(F.lit(3), "line").alias("hash2"),
-        F.when(n >= MIN_WORDS, halves).alias("halves"))
+        halves.alias("halves"))
 
 
 def _variants(lines: DataFrame) -> DataFrame:
     """All variants of ``lines``: a hash, the words before and after the place, and whether a word was taken out."""
-    words = lines.select(*LINE, F.split("line", " ").alias("words")).withColumn("n", F.size("words"))
-    words = words.select(*LINE, "n", F.posexplode("words").alias("i", "word"))
+    words = lines.select(*LINE, "line", F.split("line", " ").alias("words")).withColumn("n", F.size("words"))
+    may_go = F.transform("words", lambda w: F.struct(w.alias("word"), _may_differ(w, F.col("line"), F.col("n")).alias("may_go")))
+    words = words.select(*LINE, "n", F.posexplode(may_go).alias("i", "w")).select(*LINE, "n", "i", "w.*")
     one = Window.partitionBy(*LINE)
     before = one.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
     # Sums of hashes of words with their places, counted from the start and from the end.
@@ -58,7 +65,7 @@ def _variants(lines: DataFrame) -> DataFrame:
     from_start = F.shiftrightunsigned(F.xxhash64("word", "i"), 30)
     from_end = F.shiftrightunsigned(F.xxhash64("word", F.col("i") - F.col("n")), 30)
     summed = words.select(
-        *LINE, "n", "i", from_start.alias("own_start"), from_end.alias("own_end"),
+        *LINE, "n", "i", "may_go", from_start.alias("own_start"), from_end.alias("own_end"),
         F.coalesce(F.sum(from_start).over(before), F.lit(0)).alias("head"),
         (F.sum(from_end).over(one) - F.coalesce(F.sum(from_end).over(before), F.lit(0))).alias("tail"))
 
@@ -66,18 +73,20 @@ def _variants(lines: DataFrame) -> DataFrame:
         return F.struct(F.xxhash64(i, after, head, tail).alias("key"), i.alias("i"), after.alias("after"), F.lit(cut).alias("cut"))
 
     i, n, head, tail = (F.col(c) for c in ("i", "n", "head", "tail"))
-    here = [variant(i, n - i, head, tail, False), variant(i, n - i - 1, head, tail - F.col("own_end"), True)]
+    here = [variant(i, n - i, head, tail, False),
+            F.when(F.col("may_go"), variant(i, n - i - 1, head, tail - F.col("own_end"), True))]
     end = variant(n, F.lit(0), head + F.col("own_start"), F.lit(0).cast("long"), False)
     every = F.when(i == n - 1, F.array(*here, end)).otherwise(F.array(*here))
-    return summed.select(*LINE, F.explode(every).alias("v")).select(*LINE, "v.*")
+    return summed.select(*LINE, F.explode(F.array_compact(every)).alias("v")).select(*LINE, "v.*")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, copy, line_no) of every line that repeats an earlier one.
 
     ``docs`` has doc_id and text. A line is repeated if it equals an earlier
-    line, or if it has at least ``MIN_WORDS`` words and is one inserted,
-    deleted or changed word away from one. Earlier means a lower doc_id (NULL
+    line, or if it is one inserted, deleted or changed word away from one. In
+    lines of fewer than ``MIN_WORDS`` words that word must be short (see
+    ``PART``), so that "Part 12" repeats no "Part 13". Earlier means a lower doc_id (NULL
     first), then a lower line number. Blank lines never count. Rows equal in
     doc_id and text count as one document.
     """

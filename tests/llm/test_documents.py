@@ -24,20 +24,21 @@ def frame(spark, texts):
 
 
 def close_lines(a: list[str], b: list[str]) -> bool:
-    """At most one word inserted, deleted or changed."""
-    i = 0
-    while i < min(len(a), len(b)) and a[i] == b[i]:
-        i += 1
-    return a == b or any(a[i + x:] == b[i + y:] for x, y in ((1, 1), (0, 1), (1, 0)))
+    """At most one word inserted, deleted or changed, which is a fifth of the letters at most if the line is short."""
+    def may_go(words: list[str], i: int) -> bool:
+        return len(words) >= 10 or len(words[i]) * 5 <= len(" ".join(words))
+    return a == b or any(
+        a[:i] == b[:i] and a[i + x:] == b[i + y:] and (not x or may_go(a, i)) and (not y or may_go(b, i))
+        for x, y in ((1, 1), (0, 1), (1, 0)) for i in range(min(len(a) - x, len(b) - y) + 1))
 
 
 def test_repeated_lines_match_brute_force(spark):
     rng = random.Random(3)
-    base = [prose(i, 12) for i in range(12)] + ["short line", "short lime"]
+    base = [prose(i, 12) for i in range(12)] + [prose(i, 4 + i % 7) for i in range(20, 34)] + ["short line", "short lime", "one", "a"]
     texts = [None, "", "\n"]
-    for _ in range(30):
+    for _ in range(40):
         lines = []
-        for _ in range(5):
+        for _ in range(6):
             words = rng.choice(base).split(" ")
             at = rng.randrange(len(words))
             words[at:at + rng.choice((0, 1))] = rng.choice(([], ["new"], words[at:at + 1]))
@@ -49,7 +50,7 @@ def test_repeated_lines_match_brute_force(spark):
         for line in (text or "").split("\n"):
             words = line.split(" ")
             again = line.strip() and any(
-                line == s or len(words) >= 10 and len(s.split(" ")) >= 10 and close_lines(words, s.split(" ")) for s in seen)
+                line == s or s.strip() and close_lines(words, s.split(" ")) for s in seen)
             seen.append(line)
             if not again:
                 kept.append(line)
