@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawnstorm.plans.workspace import new_workspace
+
 PROFESSIONAL = "professional"
 HASHED = 1 << 14
 LEARNED_FROM = 500_000  # games of each cohort at most, picked by hash
@@ -84,6 +86,9 @@ def fit_cohort_model(games: DataFrame) -> CohortModel:
     learned = rows.filter("NOT tested")
     if learned.select("label").distinct().count() < 2:  # only where a cohort has a handful of games
         learned = rows
-    model = Pipeline(stages=steps).fit(learned)
+    # A fitted model refers to the session, which cannot go to tasks once it has observed metrics; a stored one does not.
+    stored = new_workspace(games.sparkSession, "cohort-model")
+    Pipeline(stages=steps).fit(learned).save(stored)
+    model = PipelineModel.load(stored)
     right, n = model.transform(rows.filter("tested")).agg(F.avg((F.col("prediction") == F.col("label")).cast("double")), F.count("*")).head()
     return CohortModel(0.5, model, right, n)

@@ -1,6 +1,8 @@
 """Cohorts of games in files whose names tell none."""
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from pawnstorm.jobs import archives
 from pawnstorm.operators import cohort_model
@@ -37,3 +39,11 @@ def test_every_unrouted_game_gets_a_label(spark, data_root):
     routes = {r.file_name: r.topic for r in archives.classify_source(spark, tables_dir).collect()}
     wanted = [(r.file_name, r.game_no) for r in archives.pgn_scan(spark, tables_dir).collect() if routes[r.file_name] is None]
     assert sorted((r.file_name, r.game_no) for r in found.collect()) == sorted(wanted)
+
+
+def test_session_that_has_observed_metrics(spark, games):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    scored = cohort_model.fit_cohort_model(games).score(games.drop("source"))
+    assert scored.groupBy("game_type").count().count() == 2
