@@ -58,10 +58,13 @@ def stream_to_parquet(spark, tables_dir):
 
 
 def stream_resume(spark, tables_dir):
-    """Run the stream job in stop-and-restart rounds from one checkpoint until drained."""
+    """Run the stream job in stop-and-restart rounds from one checkpoint until drained.
+
+    Batches take one file in the first round and twice as many in each round after it.
+    """
     work = new_workspace(spark, "resume")
-    stream = recorded_messages_stream(spark, tables.table_path(tables_dir, "game_messages"), max_files_per_trigger=1)
-    consumer.run_until_drained(stream, f"{work}/games", f"{work}/checkpoint")
+    path = tables.table_path(tables_dir, "game_messages")
+    consumer.run_until_drained(lambda n: recorded_messages_stream(spark, path, max_files_per_trigger=2 ** min(n, 30)), f"{work}/games", f"{work}/checkpoint")
     return read_games(spark, f"{work}/games", GAMES_TABLE_SCHEMA)
 
 

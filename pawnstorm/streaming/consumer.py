@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -55,7 +56,7 @@ def stream_to_parquet(messages: DataFrame, games_path: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def run_until_drained(messages: DataFrame, games_path: str, checkpoint: str,
+def run_until_drained(messages: DataFrame | Callable[[int], DataFrame], games_path: str, checkpoint: str,
                       poll_seconds: float = 0.1) -> int:
     """Run the stream job in stop-and-restart rounds until a round finds nothing new.
 
@@ -63,11 +64,15 @@ def run_until_drained(messages: DataFrame, games_path: str, checkpoint: str,
     processed input, possibly in the middle of its next batch; that batch is
     redone by the next round and the sink's commit log keeps it from landing
     twice. Rate limits on the source (files or offsets per trigger) decide how
-    much a batch takes. Returns the number of rounds that processed input.
+    much a batch takes. ``messages`` may be a function that gives the stream of
+    each round, counted from 0: with limits that grow from round to round, the
+    number of restarts stays small however long the backlog is. Returns the
+    number of rounds that processed input.
     """
     rounds = 0
     while True:
-        q = stream_to_parquet(messages, games_path, checkpoint, trigger="availableNow")
+        stream = messages(rounds) if callable(messages) else messages
+        q = stream_to_parquet(stream, games_path, checkpoint, trigger="availableNow")
         while q.isActive and not any(p["numInputRows"] > 0 for p in q.recentProgress):
             time.sleep(poll_seconds)
         q.stop()

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from pawnstorm.functions.messages import encode_game
+from pawnstorm.jobs import topics
 from pawnstorm.operators import report
 from pawnstorm.schemas import GAME_FIELDS, GAMES_TABLE_FIELDS
 from pawnstorm.sources.games_table import read_games
@@ -74,3 +75,17 @@ def test_stop_and_restart_loses_and_repeats_nothing(spark, scratch):
     table = spark.read.parquet(f"{scratch}/games")
     assert table.columns == GAMES_TABLE_FIELDS
     assert rows(table.select(*GAME_FIELDS).collect()) == rows(tiny_games(spark).collect())
+
+
+def test_restarts_grow_slower_than_the_files(spark, scratch, monkeypatch):
+    """Twenty files of made-up messages need no more than six restarts."""
+    messages = spark.range(40).selectExpr(
+        "'chess.games.casual' AS topic", "0 AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp", "CAST(NULL AS binary) AS key",
+        """CAST('{"event":"game ' || id || '"}' AS binary) AS value""")
+    messages.repartition(20).write.parquet(f"{scratch}/game_messages.parquet")
+    started = []
+    start = consumer.stream_to_parquet
+    monkeypatch.setattr(consumer, "stream_to_parquet", lambda *a, **b: started.append(1) or start(*a, **b))
+    found = topics.stream_resume(spark, scratch)
+    assert sorted(r.event for r in found.select("event").collect()) == sorted(f"game {i}" for i in range(40))
+    assert 2 < len(started) <= 7
