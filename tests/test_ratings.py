@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pawnstorm.jobs import analysis as jobs
 from pawnstorm.operators import ratings
@@ -81,3 +82,17 @@ def test_equations_hold_over_the_whole_table(spark, data_root):
     for p in pairs:
         missing[p.game_type, p.player] -= p.games / (1 + 10 ** ((rating[p.game_type, p.opponent] - rating[p.game_type, p.player]) / 400))
     assert max(abs(missing[me]) / slope[me] / rating[me] for me in rating) < 0.001
+
+
+def test_joins_by_player_move_no_rows(spark):
+    tables = ratings._Tables(spark)
+    a, b = (tables.save(spark.range(50).withColumn(c, F.col("id") * 2)) for c in "ab")
+    plan = a.hint("merge").join(b, "id")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    tables.close()
+
+
+def test_players_whose_numbers_collide_stay_apart(spark, monkeypatch):
+    number = ratings._player_id
+    monkeypatch.setattr(ratings, "_player_id", lambda seed, name: number(seed, name) if seed else F.length(name).cast("long"))
+    check(ratings.player_ratings(spark.createDataFrame(GAMES, SCHEMA)).collect(), GAMES)
