@@ -30,7 +30,7 @@ def opening_stats(games: DataFrame) -> DataFrame:
 
 
 def openings_ranked(stats: DataFrame) -> DataFrame:
-    """Opening statistics numbered by count descending, then cohort and code.
+    """Opening statistics numbered by count descending, then cohort and code, in that order.
 
     The code is free text, so no task gets all rows: rows are numbered within
     buckets that share a count, a cohort and the code's first letters, and only
@@ -47,7 +47,7 @@ def openings_ranked(stats: DataFrame) -> DataFrame:
     return numbered.select(
         (F.col("before") + F.col("within")).alias("position"),
         "game_type", "eco", "opening_family", "count", "avg_moves",
-    )
+    ).orderBy("position")
 
 
 def phase_stats(games: DataFrame) -> DataFrame:
