@@ -1,11 +1,14 @@
 """Code length of texts under prediction by partial matching (PPM), beside a word count model.
 
-The PPM model is a trie of byte contexts of up to ``ORDER`` bytes. Each
-context predicts the bytes seen after it and keeps a share for an escape to
-the next shorter context, in which the bytes already ruled out are excluded.
-Its counts are summed over all training texts by Spark. The trie is kept as
-flat tables, one for each context length, and a text is scored by looking up
-all of its positions at once.
+Each context of up to ``ORDER`` bytes predicts the bytes seen after it and
+keeps a share for an escape to the next shorter context, in which the bytes
+already ruled out are excluded. Every continuation seen in training counts.
+
+The documents are dealt into shards. A shard asks for the probability of each
+distinct run of bytes and the count of each distinct word that it holds. Spark
+sums the counts of all shards, works out the probabilities from the shortest
+contexts to the longest, and joins them to the questions. So no task holds more
+than its share of the model.
 """
 
 from __future__ import annotations
@@ -14,8 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pawnstorm.llm.labels import held_out
 from pawnstorm.llm.storage import Scratch, table
@@ -23,14 +28,19 @@ from pawnstorm.llm.text_arrays import Texts, chunks, mix, texts_of, words_of
 
 ORDER = 6  # bytes of context
 
-#: The model keeps the continuations that make up at least this share of all
-#: training bytes. So it has at most 1 / LEAST_SHARE of them for each order.
-LEAST_SHARE = 1 / 4_000_000
-COUNTED_TOGETHER = 4_000_000  # distinct byte runs that a task holds before it passes them on
+SHARD_BYTES = 12 << 20  # of text in a shard, about
+PART_BYTES = 16 << 20  # of text whose questions are answered together, about
 POSITIONS = 1 << 18  # looked up at once
 
+RUNS, WORDS = 0, 1  # kinds of questions
+KEY_BITS = 8 * (ORDER + 1), 63
+ANSWER = np.float32, np.float64  # word counts must be exact
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_RUN_BITS = np.uint64((1 << 8 * (ORDER + 1)) - 1)
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse
+_GATHER = np.uint64(pow(int(_SPREAD), -1, 1 << 64))
 
 
 def byte_runs(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -38,43 +48,45 @@ def byte_runs(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
     A text is preceded by zero bytes and ended by one, which counts as a position.
     """
-    n = texts.n
-    lead = ORDER + 1  # room before each text; the end mark of one is followed by the zeros before the next
-    shift = (np.arange(n) + 1) * lead
+    n, lead = texts.n, ORDER + 1  # the end mark of a text is the first of the zeros before the next
     sizes = np.diff(texts.bounds)
-    padded = np.zeros(len(texts.data) + (n + 1) * lead, np.uint8)
-    for a in range(0, len(texts.data), POSITIONS):
-        part = texts.data[a:a + POSITIONS]
-        of = np.searchsorted(texts.bounds, np.arange(a, a + len(part)), side="right") - 1 if n > 1 else 0
-        padded[np.arange(a, a + len(part)) + shift[of]] = _LOWER[part]
-    begins = texts.bounds[:-1] + shift
-    for a in range(0, len(padded), POSITIONS):
-        b = min(a + POSITIONS, len(padded))
-        place = np.arange(a, b)
-        of = np.maximum(np.searchsorted(begins, place, side="right") - 1, 0)
-        real = (place >= begins[of]) & (place <= begins[of] + sizes[of])
-        runs = np.zeros(b - a, np.uint64)
-        for back in range(ORDER + 1):
-            earlier = padded[max(a - back, 0):b - back].astype(np.uint64)
-            runs[len(runs) - len(earlier):] |= earlier << np.uint64(8 * back)
-        yield runs[real], of[real]
+    begins = texts.bounds[:-1] + (np.arange(n) + 1) * lead
+    real = np.ones(len(texts.data) + (n + 1) * lead, bool)
+    real[:1] = False
+    for back in range(1, lead):
+        real[begins - back] = real[-back] = False
+    padded = np.zeros(len(real) + 1, np.uint8)
+    is_text = real.copy()
+    is_text[begins + sizes] = False
+    padded[1:][is_text] = _LOWER[texts.data]
+    edges = np.append(begins, len(real))
+    for a in range(lead, len(real), POSITIONS):
+        b = min(a + POSITIONS, len(real))
+        eight = np.ndarray((b - a,), ">u8", padded, a - lead + 1, (1,))  # the bytes up to each position, the last one lowest
+        first, last = np.searchsorted(edges, [a, b - 1], side="right") - 1
+        of = np.repeat(np.arange(first, last + 1), np.diff(np.clip(edges[first:last + 2], a, b)))
+        yield eight[real[a:b]].astype(np.uint64) & _RUN_BITS, of[real[a:b]]
 
 
 class Table:
-    """Numbers by 64-bit key, found for many keys at once."""
+    """Numbers by 64-bit key, found for many keys at once.
+
+    Keys that are spread evenly over ``key_bits`` bits need no scrambling.
+    """
 
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
+    def __init__(self, keys: np.ndarray, values: np.ndarray, key_bits: int = 0):
+        self.spread = (lambda k: k << np.uint64(64 - key_bits)) if key_bits else mix
         self.bits = np.uint64(64 - max(1, int(2 * len(keys)).bit_length()))
-        hashed = mix(keys)
+        hashed = self.spread(keys)
         order = np.argsort(hashed)
-        self.keys, self.values = np.append(keys[order], np.uint64(0)), np.append(values[order].astype(np.float32), np.float32(0))
+        self.keys, self.values = np.append(keys[order], np.uint64(0)), np.append(values[order], values.dtype.type(0))
         slots = (hashed[order] >> self.bits).astype(np.int64)
         self.first = np.searchsorted(slots, np.arange((1 << (64 - int(self.bits))) + 1)).astype(np.int32)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The value of each key, NaN where there is none."""
-        found = np.full(len(keys), np.nan, np.float32)
-        slot = (mix(keys) >> self.bits).astype(np.int64)
+        found = np.full(len(keys), np.nan, self.values.dtype)
+        slot = (self.spread(keys) >> self.bits).astype(np.int64)
         at, end = self.first[slot], self.first[slot + 1]
         left = np.flatnonzero(at < end)
         at, end, wanted = at[left], end[left], keys[left]
@@ -88,7 +100,10 @@ class Table:
 
 
 class Trie:
-    """For each order, the log probability of each byte after its context, and the cost of leaving a context."""
+    """A model that fits in memory, as that of the shortest contexts does.
+
+    It has for each order the log probability of each byte after its context, and the cost of leaving a context.
+    """
 
     def __init__(self, orders: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
         """``orders`` has (run, count, count of its context) for contexts of 0, 1, ... bytes."""
@@ -125,50 +140,109 @@ class Trie:
         return total
 
 
-def train(texts: DataFrame, scratch: Scratch) -> Trie:
-    """Count all bytes of ``text`` in their contexts and build the trie."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def summed() -> tuple[np.ndarray, np.ndarray]:
-            runs, n = (np.concatenate(x) for x in zip(*held))
-            order = np.argsort(runs)
-            runs = runs[order]
-            new = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
-            return runs[new], np.add.reduceat(n[order], new)
-        for chunk in chunks(batches):
-            for runs, _ in byte_runs(texts_of(chunk.column("text"))):
-                runs.sort()
-                new = np.flatnonzero(np.append(True, runs[1:] != runs[:-1])) if len(runs) else np.empty(0, np.int64)
-                held.append((runs[new], np.diff(np.append(new, len(runs)))))
-                size += len(new)
-            if size > COUNTED_TOGETHER:
-                held = [summed()]
-                size = len(held[0][0])
-                if size > COUNTED_TOGETHER // 2:
-                    yield pa.RecordBatch.from_pydict({"run": held[0][0].view(np.int64), "n": held[0][1]})
-                    held, size = [], 0
-        if held:
-            runs, n = summed()
-            yield pa.RecordBatch.from_pydict({"run": runs.view(np.int64), "n": n})
-
-    longest = texts.select("text").mapInArrow(count, "run long, n long")
-    runs = scratch.save(longest.groupBy("run").agg(F.sum("n").alias("n")))
-    least = (runs.agg(F.sum("n")).head()[0] or 0) * LEAST_SHARE
-    orders = []
-    for order in range(ORDER + 1):
-        cut = runs.groupBy(F.col("run").bitwiseAND((1 << 8 * (order + 1)) - 1).alias("run")).agg(F.sum("n").alias("n"))
-        context = F.shiftright("run", 8)
-        total = cut.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
-        kept = cut.filter(F.col("n") >= least).withColumn("context", context).join(total, "context").select("run", "n", "total").toArrow()
-        orders.append((kept["run"].to_numpy().view(np.uint64), kept["n"].to_numpy().astype(float), kept["total"].to_numpy().astype(float)))
-    return Trie([o for o in orders if len(o[0])])
-
-
-def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
+def _run_keys(runs: np.ndarray) -> np.ndarray:
+    """A number of ``KEY_BITS[RUNS]`` bits for each run, spread evenly."""
+    return runs * _SPREAD & _RUN_BITS
+
+
+def _runs_of_keys(keys: np.ndarray) -> np.ndarray:
+    return keys * _GATHER & _RUN_BITS
+
+
+def _word_keys(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(1)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second bytes and so on, which compresses well for rising or small numbers."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The numbers of each row of ``packed`` ones."""
+    size = np.dtype(kind).itemsize
+    return [np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in column]
+
+
+def _changes(rising: np.ndarray) -> np.ndarray:
+    """Where each new number begins."""
+    return np.flatnonzero(np.append(True, rising[1:] != rising[:-1])[:len(rising)])
+
+
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ones of rising ``keys`` with the sums of ``n``."""
+    new = _changes(keys)
+    return keys[new], np.add.reduceat(n, new) if len(new) else n
+
+
+def distinct_keys(column: pa.Array, learned: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For runs and for words: the distinct keys in some texts, rising, and how often each occurs in learned ones."""
+    texts = texts_of(column)
+    marked = [np.empty(len(texts.data) + texts.n, np.uint64), []]
+    at = 0
+    for runs, of in byte_runs(texts):
+        marked[RUNS][at:at + len(runs)] = _run_keys(runs) << np.uint64(1) | learned[of]
+        at += len(runs)
+    at = 0
+    for chunk in chunks([pa.RecordBatch.from_arrays([column], ["text"])]):
+        words = words_of(texts_of(chunk.column(0)))
+        marked[WORDS].append(_word_keys(words.hashes) << np.uint64(1) | learned[at + words.text])
+        at += len(chunk)
+    marked[WORDS] = np.concatenate([np.empty(0, np.uint64), *marked[WORDS]])
+    found = []
+    for keys in marked:
+        keys.sort()
+        new = _changes(keys)
+        times = np.diff(np.append(new, len(keys))) * (keys[new] & np.uint64(1)).astype(np.int64)
+        found.append(_summed(keys[new] >> np.uint64(1), times))
+    return found
+
+
+def _text_and_learned(shard: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    text = pa.concat_arrays([c.cast(pa.large_string()) for c in shard["text"].chunks])
+    return text, shard["learned"].to_numpy().astype(np.uint64)
+
+
+def run_probabilities(runs: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``value`` to ``runs``: log10 probability of the last byte of each ``run``, given the bytes before.
+
+    ``n`` says how often a run was learned. Runs that were not learned at all
+    may be among them; each run has one row.
+    """
+    def last(count: int) -> DataFrame:
+        """The runs cut to their last ``count`` bytes."""
+        return runs.groupBy(F.col("run").bitwiseAND((1 << 8 * count) - 1).alias("run")).agg(F.sum("n").alias("n"))
+
+    pairs = last(2).toArrow()  # 65,536 at most
+    pair, n = pairs["run"].to_numpy().astype(np.uint64), pairs["n"].to_numpy().astype(float)
+    single = np.bincount((pair & np.uint64(255)).astype(int), n, 256)
+    context = np.bincount((pair >> np.uint64(8)).astype(int), n, 256)[(pair >> np.uint64(8)).astype(int)]
+    seen, used = np.flatnonzero(single), n > 0
+    orders = [(seen.astype(np.uint64), single[seen], np.full(len(seen), n.sum())), (pair[used], n[used], context[used])]
+    scores = Trie([o for o in orders if len(o[0])]).score(pair)
+    shorter = F.broadcast(runs.sparkSession.createDataFrame(
+        pa.table({"tail": pair.astype(np.int64), "shorter": scores}), "tail long, shorter double"))
+
+    same = Window.partitionBy(F.shiftright("run", 8))  # 256 rows at most
+    learned = F.col("n") > 0
+    for order in range(2, ORDER + 1):
+        cut = (runs if order == ORDER else last(order + 1)).withColumn("tail", F.col("run").bitwiseAND((1 << 8 * order) - 1))
+        cut = cut.join(shorter, "tail").withColumns({
+            "total": F.greatest(F.sum("n").over(same), F.lit(1)), "kinds": F.count_if(learned).over(same),
+            "ruled_out": F.sum(F.when(learned, F.pow(F.lit(10.0), "shorter")).otherwise(0.0)).over(same)})
+        leave = F.log10(F.col("kinds") * 0.5 / F.col("total")) - F.log10(F.greatest(1 - F.col("ruled_out"), F.lit(1e-12)))
+        value = (F.when(learned, F.log10((F.col("n") - 0.5) / F.col("total")))
+                 .when(F.col("kinds") > 0, leave + F.col("shorter")).otherwise(F.col("shorter")))
+        if order < ORDER:
+            shorter = scratch.save(cut.select(F.col("run").alias("tail"), value.alias("shorter")))
+    return cut.select(*runs.columns, value.alias("value"))
+
+
+def score_texts(docs: DataFrame, learn: DataFrame | Column) -> DataFrame:
     """The probability of every text of ``docs`` under two models trained on the texts of ``learn``.
 
-    Both have doc_id and text, and ``learn`` holds rows of ``docs``; NULL texts
+    Both have doc_id and text. ``learn`` may also be a condition that chooses
+    rows of ``docs``; then each text is read once for both uses. NULL texts
     are empty. Words are compared in lower case (A-Z only), and every text ends
     with an end mark that counts as a word. Returns doc_id, n_tokens, n_known
     (words that occur in ``learn``), train_tokens, base_score (log10
@@ -176,56 +250,89 @@ def score_texts(docs: DataFrame, learn: DataFrame) -> DataFrame:
     unknown word) and score (log10 probability by PPM, end mark included).
     """
     scratch = Scratch(docs.sparkSession, "ppm")
-    key = F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("key")
-    trie = docs.sparkSession.sparkContext.broadcast(train(learn, scratch))
-
-    @F.arrow_udf("struct<score: double, words: long>")
-    def scored(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in parts:
-            scores, words = [np.empty(0)], [np.empty(0, np.int64)]
-            for chunk in chunks([pa.RecordBatch.from_arrays([part], ["text"])]):
-                texts = texts_of(chunk.column(0))
-                scores.append(sum(np.bincount(of, trie.value.score(runs), texts.n) for runs, of in byte_runs(texts)))
-                words.append(words_of(texts).per_text(texts.n))
-            yield pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), pa.array(np.concatenate(words))], ["score", "words"])
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The distinct words of each text and how often each occurs."""
-        for chunk in chunks(batches):
-            found = words_of(texts_of(chunk.column("text")))
-            order = np.lexsort((found.hashes, found.text))
-            word, text = found.hashes[order], found.text[order]
-            new = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (text[1:] != text[:-1]))) if len(word) else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_pydict({
-                "word": word[new].view(np.int64), "key": chunk.column("key").take(pa.array(text[new])),
-                "n": np.diff(np.append(new, len(word))).astype(np.int32)})
-
-    rows = docs.select("doc_id", key, scored(F.coalesce("text", F.lit(""))).alias("s")).select("doc_id", "key", "s.*")
-    rows = scratch.save(rows)
-    schema = "word long, key long, n int"
-    counts = learn.select(key, "text").mapInArrow(words, schema).groupBy("word").agg(F.sum("n").alias("c"))
-    counts = scratch.save(counts)
-    n_words, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).head()
-    learned = learn.count()
-    n_all, n_distinct = n_words + learned, distinct + (learned > 0)
-
-    used = docs.select(key, "text").mapInArrow(words, schema).join(counts, "word", "left")
-    known = F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0))
-    sums = used.groupBy("key").agg(F.sum(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 1)).alias("logs"), known.alias("known"))
-    same = rows.groupBy("key").agg(F.count("*").alias("copies"))  # rows that repeat add up in the sums
-    rows = rows.join(same, "key").join(sums, "key", "left")
+
+    def rows(of: DataFrame, learned: Column, scored: bool) -> DataFrame:
+        return of.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+                         F.coalesce(learned, F.lit(False)).alias("learned"), F.lit(scored).alias("scored"))
+
+    if isinstance(learn, DataFrame):
+        docs = rows(docs, F.lit(False), True).unionByName(rows(learn, F.lit(True), False))
+    else:
+        docs = rows(docs, learn, True)
+    size, n_learned = docs.agg(F.coalesce(F.sum(F.octet_length("text") + 1), F.lit(0)), F.count_if("learned")).head()
+    shards, parts = (max(1, -(-size // most)) for most in (SHARD_BYTES, PART_BYTES))
+    docs = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
+    edges = [np.array([(i << bits) // parts for i in range(parts + 1)], np.uint64) for bits in KEY_BITS]
+
+    def ask(shard: pa.Table) -> pa.Table:
+        rows = []
+        for kind, (keys, n) in enumerate(distinct_keys(*_text_and_learned(shard))):
+            cuts = np.searchsorted(keys, edges[kind]).tolist()
+            rows += [(kind, part, shard["shard"][0].as_py(), packed(keys[a:b]), packed(n[a:b]))
+                     for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                        ["kind", "part", "shard", "keys", "n"])
+
+    def add_up(asked: pa.Table) -> pa.Table:
+        keys, n = np.concatenate(unpacked(asked["keys"], np.uint64)), np.concatenate(unpacked(asked["n"], np.int64))
+        order = np.argsort(keys)
+        keys, n = _summed(keys[order], n[order])
+        kind, part = asked["kind"][0].as_py(), asked["part"][0].as_py()
+        return pa.table({"kind": np.full(len(keys), kind, np.int32), "part": np.full(len(keys), part),
+                         "run": (_runs_of_keys(keys) if kind == RUNS else keys).view(np.int64), "n": n})
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        kind = asked["kind"][0].as_py()
+        keys = known["run"].to_numpy().view(np.uint64)
+        keys = _run_keys(keys) if kind == RUNS else keys
+        order = np.argsort(keys)
+        keys, values = keys[order], known["value"].to_numpy()[order].astype(ANSWER[kind])
+        answers = [packed(values[np.searchsorted(keys, wanted)]) for wanted in unpacked(asked["keys"], np.uint64)]
+        return asked.select(["kind", "part", "shard"]).append_column("answers", pa.array(answers, pa.binary()))
+
+    def score(shard: pa.Table, answered: pa.Table) -> pa.Table:
+        text, learned = _text_and_learned(shard)
+        answered = answered.sort_by([("kind", "ascending"), ("part", "ascending")])
+        logs, counts = (
+            Table(keys, np.concatenate([np.empty(0, ANSWER[kind]), *unpacked(answered.filter(pc.field("kind") == kind)["answers"], ANSWER[kind])]), KEY_BITS[kind])
+            for kind, (keys, _) in enumerate(distinct_keys(text, learned)))
+        sums, at = np.zeros((4, len(text))), 0
+        for chunk in chunks([pa.RecordBatch.from_arrays([text], ["text"])]):
+            texts, own = texts_of(chunk.column(0)), slice(at, at + len(chunk))
+            for runs, of in byte_runs(texts):
+                sums[0, own] += np.bincount(of, logs.find(_run_keys(runs)), texts.n)
+            words = words_of(texts)
+            count = counts.find(_word_keys(words.hashes))
+            for i, values in enumerate((np.log10(count + 1), count > 0, None), 1):
+                sums[i, own] = np.bincount(words.text, values, texts.n)
+            at += len(chunk)
+        return pa.table({"doc_id": shard["doc_id"], "score": sums[0], "logs": sums[1],
+                         "known": sums[2].astype(np.int64), "words": sums[3].astype(np.int64)}).filter(shard["scored"])
+
+    by_shard = docs.groupBy("shard")
+    asked = by_shard.applyInArrow(ask, "kind int, part long, shard long, keys binary, n binary")
+    counts = scratch.save(asked.groupBy("kind", "part").applyInArrow(add_up, "kind int, part long, run long, n long"))
+    words = counts.filter(F.col("kind") == WORDS)
+    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).head()
+    n_all, n_distinct = n_words + n_learned, distinct + (n_learned > 0)
+
+    known = run_probabilities(counts.filter(F.col("kind") == RUNS), scratch)
+    known = scratch.save(known.unionByName(words.withColumn("value", F.col("n").cast("double"))).drop("n"))
+    scratch.drop(counts)
+    answered = asked.drop("n").groupBy("kind", "part").cogroup(known.groupBy("kind", "part")).applyInArrow(
+        answer, "kind int, part long, shard long, answers binary")
+    result = T.StructType([docs.schema["doc_id"]]).add("score", "double").add("logs", "double").add("known", "long").add("words", "long")
+    rows = by_shard.cogroup(answered.groupBy("shard")).applyInArrow(score, result)
     n_tokens = F.col("words") + 1
-    logs = F.coalesce(F.col("logs") / F.col("copies"), F.lit(0.0)) + float(np.log10(learned + 1))
     return rows.select(
-        "doc_id", n_tokens.alias("n_tokens"),
-        (F.coalesce((F.col("known") / F.col("copies")).cast("long"), F.lit(0)) + int(learned > 0)).alias("n_known"),
+        "doc_id", n_tokens.alias("n_tokens"), (F.col("known") + int(n_learned > 0)).alias("n_known"),
         F.lit(n_all).cast("long").alias("train_tokens"),
-        (logs - n_tokens * float(np.log10(n_all + n_distinct + 1))).alias("base_score"), "score")
+        (F.col("logs") + float(np.log10(n_learned + 1)) - n_tokens * float(np.log10(n_all + n_distinct + 1))).alias("base_score"), "score")
 
 
 def document_code_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both scores of every document, learned from six sevenths of them."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     out = held_out(F.col("doc_id"), 7, 2)
-    return score_texts(docs, docs.filter(~out)).select(
+    return score_texts(docs, ~out).select(
         "doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -158,6 +158,29 @@ def test_code_lengths_match_word_counts_and_sum_to_one(spark):
         assert (10 ** trie.score(every)).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_code_lengths_use_every_continuation(spark):
+    """Contexts seen once among ten million bytes still predict, and unseen bytes fall back through all orders."""
+    rare = "qzjxkvwpybfg"
+    docs = spark.range(11).select(F.col("id").alias("doc_id"), F.expr(f"IF(id = 10, '{rare}', repeat('on and ', 150000))").alias("text"))
+    score = ppm.score_texts(docs.filter("doc_id = 10"), docs).head().score
+    assert score == pytest.approx(math.log10(0.5 / 11) + len(rare) * math.log10(0.5))
+
+    texts = [*ODD, *(prose(i, 60) for i in range(8)), "The the THE unseen", "zebra \u00e9t\u00e9 42"]
+    docs = frame(spark, texts)
+    got = {r.doc_id: r.score for r in ppm.score_texts(docs, F.col("doc_id") % 3 > 0).collect()}
+
+    def runs(text):
+        data = bytes(ppm.ORDER) + bytes(b + 32 if 65 <= b <= 90 else b for b in (text or "").encode()) + b"\0"
+        return np.array([int.from_bytes(data[i:i + ppm.ORDER + 1]) for i in range(len(data) - ppm.ORDER)], np.uint64)
+    learned, orders = np.concatenate([runs(t) for i, t in enumerate(texts) if i % 3]), []
+    for order in range(ppm.ORDER + 1):
+        cut, times = np.unique(learned & np.uint64((1 << 8 * (order + 1)) - 1), return_counts=True)
+        _, context = np.unique(cut >> np.uint64(8), return_inverse=True)
+        orders.append((cut, times.astype(float), np.bincount(context, times)[context]))
+    trie = ppm.Trie(orders)
+    assert got == {i: pytest.approx(trie.score(runs(t)).sum(), rel=1e-6) for i, t in enumerate(texts)}
+
+
 def test_quality_and_toxicity_learn_and_score_odd_texts(spark):
     rng = random.Random(1)
     good = [prose(i, 60) for i in range(60)]
