@@ -81,6 +81,17 @@ def beginnings(found: np.ndarray) -> list[np.ndarray]:
     return starts
 
 
+def _small(numbers: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs, after how many those are."""
+    kind = np.min_scalar_type(int(numbers.max()))
+    return bytes([kind.itemsize]) + numbers.astype(kind).tobytes()
+
+
+def _numbers(small: bytes) -> np.ndarray:
+    """The numbers that ``_small`` wrote."""
+    return np.frombuffer(small, f"u{small[0]}", offset=1)
+
+
 def to_bytes(found: np.ndarray, weights: np.ndarray, words: list[bytes], languages: np.ndarray) -> bytes:
     """An automaton of runs in rising order: for each depth the arcs' words and the states they leave from."""
     used, place = np.unique(found, return_inverse=True)
@@ -89,8 +100,8 @@ def to_bytes(found: np.ndarray, weights: np.ndarray, words: list[bytes], languag
     parts = [b"\n".join([words[i] for i in used.tolist()]), languages[used].astype(np.uint32).tobytes()]
     for i, at in enumerate(starts):
         leaves = np.diff(np.searchsorted(at, [*starts[i - 1], len(found)])) if i else np.array([len(at)])
-        parts += [place[at, i].astype(np.uint32).tobytes(), leaves.astype(np.uint32).tobytes()]
-    parts.append(weights.astype(np.uint32 if weights.max() < 1 << 32 else np.uint64).tobytes())
+        parts += [_small(place[at, i]), _small(leaves)]
+    parts.append(_small(weights))
     return struct.pack(f"<{len(parts)}Q", *map(len, parts)) + b"".join(parts)
 
 
@@ -102,10 +113,9 @@ def from_bytes(blob: bytes) -> tuple[np.ndarray, np.ndarray, bytes, np.ndarray]:
     words, languages, *levels, weights = (blob[a:b] for a, b in zip(ends, ends[1:]))
     found: list[np.ndarray] = []
     for i in range(WORDS):
-        labels, leaves = (np.frombuffer(x, np.int32) for x in levels[2 * i:2 * i + 2])
+        labels, leaves = map(_numbers, levels[2 * i:2 * i + 2])
         found = [np.repeat(column, leaves) for column in found] + [labels]
-    wide = np.uint32 if len(weights) == 4 * len(found[0]) else np.uint64
-    return np.stack(found, 1), np.frombuffer(weights, wide).astype(np.int64), words, np.frombuffer(languages, np.uint32)
+    return np.stack(found, 1), _numbers(weights), words, np.frombuffer(languages, np.uint32)
 
 
 def edges_in(vocabulary: np.ndarray, found: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -207,7 +217,9 @@ def phrase_counts(docs: DataFrame, scratch: Scratch, least: int = LEAST) -> Data
 
         language = np.concatenate(where)[first]
         found = np.concatenate([np.append(np.int32(0), place[a:b])[f] for (f, _), a, b in zip(read, ends, ends[1:])])
-        found, weights = united(found, np.concatenate([w for _, w in read]), len(vocabulary) + 1)
+        weights = np.concatenate([w for _, w in read]).astype(np.int64)
+        read.clear()
+        found, weights = united(found, weights, len(vocabulary) + 1)
         rows = [(names[i], None, 0, int(n)) for i, n in enumerate(np.bincount(language[found[:, 0] - 1], weights, len(names))) if n]
         for i, at in enumerate(beginnings(found)):
             sums = np.add.reduceat(weights, at)

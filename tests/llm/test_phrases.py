@@ -1,6 +1,7 @@
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from pawnstorm.llm import phrases
@@ -48,6 +49,16 @@ def test_whole_table_equals_brute_force(spark, data_root):
     assert sorted(map(tuple, found)) == brute_force(docs, 2000, 30)
 
 
+def test_automata_are_small_and_read_back():
+    found = np.array([[i // 10, i % 10 + 1, i % 7, 0] for i in range(10, 2000)], np.int32)
+    for weight in (1, 300, 1 << 40):
+        weights = np.full(len(found), weight)
+        blob = phrases.to_bytes(found, weights, [b"w%d" % i for i in range(200)], np.zeros(200, int))
+        runs, read, words, _ = phrases.from_bytes(blob)
+        assert (runs == found).all() and (read == weights).all() and words.split(b"\n")[0] == b"w0"
+        assert len(blob) < (8 + read.itemsize) * len(found) + 4000  # 16 bytes a run and more with 32-bit numbers
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert phrases.collocations(spark.createDataFrame([(1, None, None)], SCHEMA)).collect() == []
