@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pawnstorm.llm.storage import Scratch, table
-from pawnstorm.llm.text_arrays import Texts, chunks, mix, texts_of, words_of
+from pawnstorm.llm.text_arrays import CHUNK_BYTES, Texts, chunks, mix, texts_of, words_of
 
 WORDS = 4  # of the longest phrase
 LEAST = 30  # occurrences of a phrase
@@ -28,10 +28,11 @@ TOP = 2000  # phrases of each language
 UNKNOWN_LANGUAGE = "und"
 COVERED_PERCENT = 80  # of a phrase's occurrences, from which on a longer phrase replaces it
 
-SHARD_BYTES = 3 << 20  # of text that one automaton covers
-RANGE_BYTES = 12 << 20  # of text whose runs one range holds, about
+SHARD_BYTES = 6 << 20  # of text that one automaton covers
+RANGE_BYTES = 4 << 20  # of text whose runs one range holds, about
 SAMPLE_BYTES = 20_000  # of text for each range, from which the ranges' edges are taken
 MOST_SAMPLED = 64 << 20  # bytes in all
+BLOBS = 32  # automata handed on at once
 
 _CLEAN = np.arange(256, dtype=np.uint8)
 _CLEAN[65:91] += 32
@@ -47,18 +48,30 @@ def runs(texts: Texts, language: np.ndarray) -> tuple[np.ndarray, np.ndarray, li
     each word. ``language`` holds a hash for each text.
     """
     clean = Texts(_CLEAN[texts.data], texts.bounds)
-    words = words_of(clean, lower=False)
-    n = len(words.starts)
-    hashes = np.maximum(mix(words.hashes ^ language[words.text]), np.uint64(1))
+    hashes, starts, ends, of, piece = (np.concatenate(x) for x in zip(*_words_and_pieces(clean)))
+    n = len(starts)
+    hashes = np.maximum(mix(hashes ^ language[of]), np.uint64(1))
     vocabulary, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-    data = clean.data.tobytes()
-    spelled = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-    breaks = np.concatenate([[0], np.cumsum(clean.data == 10)])
-    piece = breaks[words.starts] + words.text  # rises with every break
+    place = (place + 1).astype(np.int32)
+    spelled = [clean.data[a:b].tobytes() for a, b in zip(starts[first].tolist(), ends[first].tolist())]
     found = np.zeros((n, WORDS), np.int32)
     for i in range(WORDS):
-        found[:n - i, i] = np.where(piece[i:] == piece[:n - i], place[i:] + 1, 0)
-    return np.concatenate([np.zeros(1, np.uint64), vocabulary]), found, spelled, words.text[first]
+        found[:n - i, i] = np.where(piece[i:] == piece[:n - i], place[i:], 0)
+    return np.concatenate([np.zeros(1, np.uint64), vocabulary]), found, spelled, of[first]
+
+
+def _words_and_pieces(clean: Texts) -> Iterator[tuple[np.ndarray, ...]]:
+    """(hash, start, end, text, piece) of the words, for a few texts at a time; the number of the piece rises with every break."""
+    full = clean.bounds[1:] // CHUNK_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(full)) + 1).tolist(), clean.n]
+    breaks = 0
+    for a, b in zip(edges, edges[1:]):
+        begin = clean.bounds[a]
+        texts = Texts(clean.data[begin:clean.bounds[b]], clean.bounds[a:b + 1] - begin)
+        words = words_of(texts, lower=False)
+        before = np.cumsum(np.append(False, texts.data == 10)) + breaks
+        yield words.hashes, words.starts + begin, words.ends + begin, words.text + a, before[words.starts] + words.text + a
+        breaks = before[-1]
 
 
 def united(found: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +123,7 @@ def from_bytes(blob: bytes) -> tuple[np.ndarray, np.ndarray, bytes, np.ndarray]:
     count = 3 + 2 * WORDS
     sizes = struct.unpack_from(f"<{count}Q", blob)
     ends = np.cumsum([8 * count, *sizes]).tolist()
-    words, languages, *levels, weights = (blob[a:b] for a, b in zip(ends, ends[1:]))
+    words, languages, *levels, weights = (bytes(blob[a:b]) for a, b in zip(ends, ends[1:]))
     found: list[np.ndarray] = []
     for i in range(WORDS):
         labels, leaves = map(_numbers, levels[2 * i:2 * i + 2])
@@ -174,6 +187,55 @@ COUNTED = T.StructType([T.StructField("lang", T.StringType()), T.StructField("ph
                         T.StructField("words", T.IntegerType()), T.StructField("n", T.LongType())])
 
 
+def unite(automata: pa.Table, least: int) -> pa.Table:
+    """The phrases, as ``COUNTED``, of all automata of one range.
+
+    Phrases below ``least`` are left out, except the first and the last, which may go on in the ranges beside this one.
+    """
+    names = sorted(set(n for ns in automata["languages"].to_pylist() for n in ns))
+    place_of, by_name = {n: i for i, n in enumerate(names)}, language_hashes(names)
+    read, hashes, where, spelled = [], [], [], []
+    for blob, known in zip(automata["automaton"], automata["languages"].to_pylist()):
+        found, weights, words, languages = from_bytes(blob.as_buffer())
+        language = np.array([place_of[n] for n in known], np.int32)[languages]
+        own = words_of(Texts(*_joined([words])), lower=False).hashes
+        hashes.append(np.maximum(mix(own ^ by_name[language]), np.uint64(1)))
+        spelled.append(words)
+        where.append(language)
+        read.append((found, weights))
+    ends = np.cumsum([0, *map(len, hashes)])
+    vocabulary, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    hashes.clear()
+    language, size = np.concatenate(where)[first], len(vocabulary) + 1
+    place = (place + 1).astype(np.int32)
+    found, weights, at = np.empty((sum(len(f) for f, _ in read), WORDS), np.int32), np.concatenate([w for _, w in read]).astype(np.int64), 0
+    for i, (a, b) in enumerate(zip(ends, ends[1:])):
+        part, read[i] = read[i][0], None
+        found[at:at + len(part)] = np.append(np.int32(0), place[a:b])[part]
+        at += len(part)
+    found, weights = united(found, weights, size)
+
+    totals = np.bincount(language[found[:, 0] - 1], weights, len(names))
+    rows = [(names[i], None, 0, int(n)) for i, n in enumerate(totals) if n]
+    frequent = []
+    for i, at in enumerate(beginnings(found)):
+        sums = np.add.reduceat(weights, at)
+        keep = sums >= least
+        keep[[0, -1]] = True
+        keep &= found[at, i] > 0
+        frequent.append((found[at[keep], :i + 1], sums[keep]))
+    spelling = {}
+    used = np.unique(np.concatenate([runs.ravel() for runs, _ in frequent]))
+    blobs = np.searchsorted(ends, first[used - 1], side="right") - 1
+    for blob in np.unique(blobs).tolist():
+        words, own = spelled[blob].split(b"\n"), used[blobs == blob]
+        spelling.update(zip(own.tolist(), (words[i] for i in (first[own - 1] - ends[blob]).tolist())))
+    for i, (runs, sums) in enumerate(frequent, 1):
+        rows += [(names[language[run[0] - 1]], b" ".join([spelling[w] for w in run]).decode(), i, n) for run, n in zip(runs.tolist(), sums.tolist())]
+    return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int32(), pa.int64()))],
+                                COUNTED.names)
+
+
 def phrase_counts(docs: DataFrame, scratch: Scratch, least: int = LEAST) -> DataFrame:
     """(lang, phrase, words, n) of all phrases of up to four words that occur ``least`` times or more in a language.
 
@@ -189,50 +251,15 @@ def phrase_counts(docs: DataFrame, scratch: Scratch, least: int = LEAST) -> Data
             vocabulary, found, words, languages, names = batch_runs(batch)
             found, weights = united(found, np.ones(len(found), np.int64), len(vocabulary))
             cuts = [0, *edges_in(vocabulary, found, edges.value).tolist(), len(found)]
-            for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                if b > a:
-                    blob = to_bytes(found[a:b], weights[a:b], words, languages)
-                    yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array([blob], pa.large_binary()).cast(pa.binary()),
-                                                      pa.array([names], pa.list_(pa.string()))], ["range", "automaton", "languages"])
-
-    def unite(automata: pa.Table) -> pa.Table:
-        read, hashes, names = [], [], sorted(set(n for ns in automata["languages"].to_pylist() for n in ns))
-        place_of, by_name = {n: i for i, n in enumerate(names)}, language_hashes(names)
-        where, spelled = [], []
-        for blob, known in zip(automata["automaton"], automata["languages"].to_pylist()):
-            found, weights, words, languages = from_bytes(blob.as_py())
-            language = np.array([place_of[n] for n in known])[languages]
-            own = words_of(Texts(*_joined([words])), lower=False)
-            hashes.append(np.maximum(mix(own.hashes ^ by_name[language]), np.uint64(1)))
-            spelled.append((words, own.starts, own.ends))
-            where.append(language)
-            read.append((found, weights))
-        vocabulary, first, place = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-        place, ends = (place + 1).astype(np.int32), np.cumsum([0, *map(len, hashes)])
-
-        def spell(word: int) -> bytes:
-            blob = int(np.searchsorted(ends, first[word - 1], side="right")) - 1
-            words, starts, stops = spelled[blob]
-            return words[starts[at := first[word - 1] - ends[blob]]:stops[at]]
-
-        language = np.concatenate(where)[first]
-        found = np.concatenate([np.append(np.int32(0), place[a:b])[f] for (f, _), a, b in zip(read, ends, ends[1:])])
-        weights = np.concatenate([w for _, w in read]).astype(np.int64)
-        read.clear()
-        found, weights = united(found, weights, len(vocabulary) + 1)
-        rows = [(names[i], None, 0, int(n)) for i, n in enumerate(np.bincount(language[found[:, 0] - 1], weights, len(names))) if n]
-        for i, at in enumerate(beginnings(found)):
-            sums = np.add.reduceat(weights, at)
-            keep = sums >= least
-            keep[[0, -1]] = True  # may go on in the ranges beside this one
-            for run, n in zip(found[at[keep], :i + 1].tolist(), sums[keep].tolist()):
-                if run[-1]:
-                    rows.append((names[language[run[0] - 1]], b" ".join(map(spell, run)).decode(), i + 1, n))
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.int32(), pa.int64()))],
-                                    COUNTED.names)
+            used = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            for at in range(0, len(used), BLOBS):
+                some = used[at:at + BLOBS]
+                blobs = [to_bytes(found[a:b], weights[a:b], words, languages) for _, a, b in some]
+                yield pa.RecordBatch.from_arrays([pa.array([i for i, _, _ in some], pa.int32()), pa.array(blobs, pa.binary()),
+                                                  pa.array([names] * len(some), pa.list_(pa.string()))], ["range", "automaton", "languages"])
 
     shards = texts.mapInArrow(build, "range int, automaton binary, languages array<string>")
-    found = shards.groupBy("range").applyInArrow(unite, COUNTED)
+    found = shards.groupBy("range").applyInArrow(lambda automata: unite(automata, least), COUNTED)
     return scratch.save(found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("words") == 0)))
 
 

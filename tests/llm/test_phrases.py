@@ -1,7 +1,9 @@
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pawnstorm.llm import phrases
@@ -59,6 +61,26 @@ def test_automata_are_small_and_read_back():
         assert len(blob) < (8 + read.itemsize) * len(found) + 4000  # 16 bytes a run and more with 32-bit numbers
 
 
+def test_a_range_is_united_in_little_memory():
+    rng, n = np.random.default_rng(5), phrases.RANGE_BYTES // 24 // 6
+    rows, total = [], Counter()
+    for _ in range(24):  # made-up text, most of its words rare
+        words = [b"w%d" % w for w in (rng.pareto(0.5, n) % 90_000).astype(int)]
+        total.update(words)
+        batch = pa.RecordBatch.from_arrays([pa.array([b" ".join(words).decode()]), pa.array(["en"])], ["text", "lang"])
+        vocabulary, found, spelled, languages, names = phrases.batch_runs(batch)
+        found, weights = phrases.united(found, np.ones(len(found), np.int64), len(vocabulary))
+        rows.append((phrases.to_bytes(found, weights, spelled, languages), names))
+    automata = pa.table({"automaton": pa.array([b for b, _ in rows], pa.binary()), "languages": [n for _, n in rows]})
+    tracemalloc.start()
+    counted = phrases.unite(automata, 30).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80e6
+    single = {r["phrase"].encode(): r["n"] for r in counted if r["words"] == 1}
+    assert {w: n for w, n in single.items() if n >= 30} == {w: n for w, n in total.items() if n >= 30}
+
+
 def test_no_documents(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert phrases.collocations(spark.createDataFrame([(1, None, None)], SCHEMA)).collect() == []
