@@ -28,9 +28,10 @@ from pawnstorm.llm.text_arrays import Texts, chunks, mix, texts_of, words_of
 
 ORDER = 6  # bytes of context
 
-SHARD_BYTES = 12 << 20  # of text in a shard, about
+SHARD_BYTES = 21 << 19  # of text in a shard, about
 PART_BYTES = 16 << 20  # of text whose questions are answered together, about
-POSITIONS = 1 << 18  # looked up at once
+POSITIONS = 1 << 20  # looked up at once
+MOST_TEXTS = 256  # looked up at once: a text's number takes the 8 bits that a run leaves
 
 RUNS, WORDS = 0, 1  # kinds of questions
 KEY_BITS = 8 * (ORDER + 1), 63
@@ -172,42 +173,55 @@ def _changes(rising: np.ndarray) -> np.ndarray:
 def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ones of rising ``keys`` with the sums of ``n``."""
     new = _changes(keys)
-    return keys[new], np.add.reduceat(n, new) if len(new) else n
+    return keys[new], np.add.reduceat(n, new, dtype=n.dtype) if len(new) else n
 
 
-def distinct_keys(column: pa.Array, learned: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For runs and for words: the distinct keys in some texts, rising, and how often each occurs in learned ones."""
-    texts = texts_of(column)
-    marked = [np.empty(len(texts.data) + texts.n, np.uint64), []]
-    at = 0
+def distinct_keys(shard: pa.Table, edges: list[np.ndarray]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(kind, part, keys, n): the distinct keys in the texts, rising, and how often each occurs in learned ones.
+
+    ``edges`` has for each kind where the keys of its parts begin, and their end.
+    The keys are sorted in one array and then counted part by part, so that little else is held beside it.
+    """
+    size = (pc.sum(pc.binary_length(shard["text"])).as_py() or 0) + len(shard)  # there are fewer words than positions
+    room = np.empty(size, np.uint64)
+    for kind in (RUNS, WORDS):
+        at = 0
+        for chunk in chunks(shard.to_batches()):
+            texts, learned = texts_of(chunk["text"]), chunk["learned"].to_numpy(zero_copy_only=False)
+            words = words_of(texts) if kind == WORDS else None
+            for keys, of in [(_word_keys(words.hashes), words.text)] if words else ((_run_keys(r), of) for r, of in byte_runs(texts)):
+                room[at:at + len(keys)] = keys << np.uint64(1) | learned[of]  # the lowest bit says whether the text is learned
+                at += len(keys)
+        marked = room[:at]
+        marked.sort()
+        cuts = np.searchsorted(marked, edges[kind] << np.uint64(1)).tolist()
+        cuts[-1] = at  # the end of the words' keys has no room for another bit
+        for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            new = _changes(marked[a:b])
+            keys = marked[a:b][new]
+            times = np.diff(new, append=b - a).astype(np.uint32) * (keys & np.uint64(1)).astype(np.uint32)
+            yield kind, part, *_summed(keys >> np.uint64(1), times)
+
+
+def run_sums(texts: Texts, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each of up to ``MOST_TEXTS`` texts the sum of its runs' values; ``keys`` are rising and hold all runs."""
+    sums = np.zeros(texts.n)
     for runs, of in byte_runs(texts):
-        marked[RUNS][at:at + len(runs)] = _run_keys(runs) << np.uint64(1) | learned[of]
-        at += len(runs)
-    at = 0
-    for chunk in chunks([pa.RecordBatch.from_arrays([column], ["text"])]):
-        words = words_of(texts_of(chunk.column(0)))
-        marked[WORDS].append(_word_keys(words.hashes) << np.uint64(1) | learned[at + words.text])
-        at += len(chunk)
-    marked[WORDS] = np.concatenate([np.empty(0, np.uint64), *marked[WORDS]])
-    found = []
-    for keys in marked:
-        keys.sort()
-        new = _changes(keys)
-        times = np.diff(np.append(new, len(keys))) * (keys[new] & np.uint64(1)).astype(np.int64)
-        found.append(_summed(keys[new] >> np.uint64(1), times))
-    return found
-
-
-def _text_and_learned(shard: pa.Table) -> tuple[pa.Array, np.ndarray]:
-    text = pa.concat_arrays([c.cast(pa.large_string()) for c in shard["text"].chunks])
-    return text, shard["learned"].to_numpy().astype(np.uint64)
-
-
-def run_probabilities(runs: DataFrame, scratch: Scratch) -> DataFrame:
+        marked = _run_keys(runs) << np.uint64(8) | of.astype(np.uint64)
+        marked.sort()
+        own = marked >> np.uint64(8)
+        new = _changes(own)
+        found = np.repeat(values[np.searchsorted(keys, own[new])], np.diff(new, append=len(own)))
+        sums += np.bincount((marked & np.uint64(255)).astype(np.int64), found, texts.n)
+    return sums
+
+
+def run_probabilities(runs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Add ``value`` to ``runs``: log10 probability of the last byte of each ``run``, given the bytes before.
 
     ``n`` says how often a run was learned. Runs that were not learned at all
-    may be among them; each run has one row.
+    may be among them; each run has one row. The second table is one of
+    ``scratch`` that the first still reads.
     """
     def last(count: int) -> DataFrame:
         """The runs cut to their last ``count`` bytes."""
@@ -234,8 +248,10 @@ def run_probabilities(runs: DataFrame, scratch: Scratch) -> DataFrame:
         value = (F.when(learned, F.log10((F.col("n") - 0.5) / F.col("total")))
                  .when(F.col("kinds") > 0, leave + F.col("shorter")).otherwise(F.col("shorter")))
         if order < ORDER:
-            shorter = scratch.save(cut.select(F.col("run").alias("tail"), value.alias("shorter")))
-    return cut.select(*runs.columns, value.alias("value"))
+            read, shorter = shorter, scratch.save(cut.select(F.col("run").alias("tail"), value.alias("shorter")))
+            if order > 2:
+                scratch.drop(read)
+    return cut.select(*runs.columns, value.alias("value")), shorter
 
 
 def score_texts(docs: DataFrame, learn: DataFrame | Column) -> DataFrame:
@@ -266,16 +282,15 @@ def score_texts(docs: DataFrame, learn: DataFrame | Column) -> DataFrame:
 
     def ask(shard: pa.Table) -> pa.Table:
         rows = []
-        for kind, (keys, n) in enumerate(distinct_keys(*_text_and_learned(shard))):
-            cuts = np.searchsorted(keys, edges[kind]).tolist()
-            rows += [(kind, part, shard["shard"][0].as_py(), packed(keys[a:b]), packed(n[a:b]))
-                     for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+        for kind, part, keys, n in distinct_keys(shard, edges):
+            if len(keys):
+                rows.append((kind, part, shard["shard"][0].as_py(), packed(keys), packed(n)))
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
                         ["kind", "part", "shard", "keys", "n"])
 
     def add_up(asked: pa.Table) -> pa.Table:
-        keys, n = np.concatenate(unpacked(asked["keys"], np.uint64)), np.concatenate(unpacked(asked["n"], np.int64))
-        order = np.argsort(keys)
+        keys, n = np.concatenate(unpacked(asked["keys"], np.uint64)), np.concatenate(unpacked(asked["n"], np.uint32)).astype(np.int64)
+        order = np.argsort(keys, kind="stable")  # quick for the rising keys of each shard
         keys, n = _summed(keys[order], n[order])
         kind, part = asked["kind"][0].as_py(), asked["part"][0].as_py()
         return pa.table({"kind": np.full(len(keys), kind, np.int32), "part": np.full(len(keys), part),
@@ -291,20 +306,20 @@ def score_texts(docs: DataFrame, learn: DataFrame | Column) -> DataFrame:
         return asked.select(["kind", "part", "shard"]).append_column("answers", pa.array(answers, pa.binary()))
 
     def score(shard: pa.Table, answered: pa.Table) -> pa.Table:
-        text, learned = _text_and_learned(shard)
         answered = answered.sort_by([("kind", "ascending"), ("part", "ascending")])
-        logs, counts = (
-            Table(keys, np.concatenate([np.empty(0, ANSWER[kind]), *unpacked(answered.filter(pc.field("kind") == kind)["answers"], ANSWER[kind])]), KEY_BITS[kind])
-            for kind, (keys, _) in enumerate(distinct_keys(text, learned)))
-        sums, at = np.zeros((4, len(text))), 0
-        for chunk in chunks([pa.RecordBatch.from_arrays([text], ["text"])]):
-            texts, own = texts_of(chunk.column(0)), slice(at, at + len(chunk))
-            for runs, of in byte_runs(texts):
-                sums[0, own] += np.bincount(of, logs.find(_run_keys(runs)), texts.n)
+        values = [np.concatenate([np.empty(0, ANSWER[kind]), *unpacked(answered.filter(pc.field("kind") == kind)["answers"], ANSWER[kind])])
+                  for kind in (RUNS, WORDS)]
+        found = [(kind, keys) for kind, _, keys, _ in distinct_keys(shard, edges)]
+        keys = [np.concatenate([k for kind, k in found if kind == wanted]) for wanted in (RUNS, WORDS)]
+        counts = Table(keys[WORDS], values[WORDS], KEY_BITS[WORDS])
+        sums, at = np.zeros((4, len(shard))), 0
+        for chunk in chunks(shard.to_batches(MOST_TEXTS), most=POSITIONS):
+            texts, own = texts_of(chunk["text"]), slice(at, at + len(chunk))
+            sums[0, own] = run_sums(texts, keys[RUNS], values[RUNS])
             words = words_of(texts)
             count = counts.find(_word_keys(words.hashes))
-            for i, values in enumerate((np.log10(count + 1), count > 0, None), 1):
-                sums[i, own] = np.bincount(words.text, values, texts.n)
+            for i, weights in enumerate((np.log10(count + 1), count > 0, None), 1):
+                sums[i, own] = np.bincount(words.text, weights, texts.n)
             at += len(chunk)
         return pa.table({"doc_id": shard["doc_id"], "score": sums[0], "logs": sums[1],
                          "known": sums[2].astype(np.int64), "words": sums[3].astype(np.int64)}).filter(shard["scored"])
@@ -316,9 +331,10 @@ def score_texts(docs: DataFrame, learn: DataFrame | Column) -> DataFrame:
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).head()
     n_all, n_distinct = n_words + n_learned, distinct + (n_learned > 0)
 
-    known = run_probabilities(counts.filter(F.col("kind") == RUNS), scratch)
+    known, read = run_probabilities(counts.filter(F.col("kind") == RUNS), scratch)
     known = scratch.save(known.unionByName(words.withColumn("value", F.col("n").cast("double"))).drop("n"))
     scratch.drop(counts)
+    scratch.drop(read)
     answered = asked.drop("n").groupBy("kind", "part").cogroup(known.groupBy("kind", "part")).applyInArrow(
         answer, "kind int, part long, shard long, answers binary")
     result = T.StructType([docs.schema["doc_id"]]).add("score", "double").add("logs", "double").add("known", "long").add("words", "long")

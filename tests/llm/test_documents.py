@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,6 +183,23 @@ def test_code_lengths_use_every_continuation(spark):
     assert got == {i: pytest.approx(trie.score(runs(t)).sum(), rel=1e-6) for i, t in enumerate(texts)}
 
 
+def test_keys_of_a_shard_need_little_memory():
+    rng = np.random.default_rng(3)  # made-up text
+    texts = [*ODD, *(rng.choice(list(b"abcd efgh"), 300_000).astype(np.uint8).tobytes().decode() for _ in range(10))]
+    shard = pa.table({"text": texts, "learned": [i % 3 > 0 for i in range(len(texts))]})
+    edges = [np.array([(i << bits) // 5 for i in range(6)], np.uint64) for bits in ppm.KEY_BITS]
+    tracemalloc.start()
+    found = list(ppm.distinct_keys(shard, edges))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    size = [len((t or "").encode()) for t in texts]
+    kept = sum(keys.nbytes + n.nbytes for _, _, keys, n in found)
+    assert peak < 8 * sum(size) + 1.5 * kept + 12e6
+    positions, words = (sum(int(n.sum()) for k, _, _, n in found if k == kind) for kind in (ppm.RUNS, ppm.WORDS))
+    assert positions == sum(n + 1 for i, n in enumerate(size) if i % 3)
+    assert words == sum(len((t or "").encode().split()) for i, t in enumerate(texts) if i % 3)
+
+
 def test_quality_and_toxicity_learn_and_score_odd_texts(spark):
     rng = random.Random(1)
     good = [prose(i, 60) for i in range(60)]
